@@ -1,0 +1,39 @@
+"""Equi-joins that stay balanced when one key holds a large share of the rows.
+
+``salted_join`` counts the rows of each key on the left side, salts the keys
+above ``hot_rows`` into ``buckets`` sub-keys on the left and replicates only
+those keys' right-side rows once per bucket.  Cold keys join as usual, so the
+right side grows by ``buckets`` times the rows of the hot keys only.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_HOT_ROWS = 20_000
+DEFAULT_BUCKETS = 32
+
+
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", *,
+                hot_rows: int = DEFAULT_HOT_ROWS, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """``left.join(right, keys, how)`` with hot keys split across ``buckets`` tasks.
+
+    ``how`` is ``inner`` or ``left``; the result equals the plain join.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("salted_join supports inner and left joins")
+    keys = list(keys)
+    hot = (left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+           .where(F.col("_n") > hot_rows).select(*keys, F.lit(True).alias("_hot")))
+    salt_src = F.xxhash64(*[F.col(c) for c in left.columns])
+    l2 = (left.join(hot, keys, "left")
+          .withColumn("_salt", F.when(F.col("_hot"), F.pmod(salt_src, F.lit(buckets))).otherwise(F.lit(0)))
+          .drop("_hot"))
+    r2 = (right.join(hot, keys, "left")
+          .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1)))
+                                         .otherwise(F.array(F.lit(0)))))
+          .drop("_hot"))
+    return l2.join(r2, keys + ["_salt"], how).drop("_salt")
