@@ -15,13 +15,18 @@ from pyspark.sql import functions as F
 
 
 def pivot_mean(df: DataFrame, index: Sequence[str], pivot_col: str, values: Sequence[str],
-               value_col: str, *, fill: float | None = None, weight: str | None = None) -> DataFrame:
+               value_col: str, *, fill: float | None = None, weight: str | None = None,
+               grid: int | None = None) -> DataFrame:
     """Mean of ``value_col`` per ``index`` and pivot value, one column per value.
 
     ``weight`` counts each row that many times (for pre-aggregated repeats).
+    ``grid`` = n says values lie on a 10^-n grid: the mean is then summed over
+    scaled integers and does not depend on the order of summation.
     """
     index = list(index)
     v = F.col(value_col).cast("double")
+    if grid is not None:
+        v = F.rint(v * float(10**grid))
     w = F.col(weight).cast("double") if weight else F.lit(1.0)
     base = df.where(F.col(value_col).isNotNull() & F.col(pivot_col).isin(list(values)))
     for k in index:
@@ -30,6 +35,8 @@ def pivot_mean(df: DataFrame, index: Sequence[str], pivot_col: str, values: Sequ
     for p in values:
         hit = F.col(pivot_col) == F.lit(p)
         mean = F.sum(F.when(hit, w * v)) / F.sum(F.when(hit, w))
+        if grid is not None:
+            mean = mean / F.lit(float(10**grid))
         if fill is not None:
             mean = F.coalesce(mean, F.lit(float(fill)))
         aggs.append(mean.alias(p))

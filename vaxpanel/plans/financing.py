@@ -141,7 +141,7 @@ def _spend_ratio_rows(financing: DataFrame, population: DataFrame) -> DataFrame:
 def spend_per_infant_by_name(financing: DataFrame, population: DataFrame) -> DataFrame:
     """Per (name, year): mean TEV and TERI ratios; name-years without any ratio are dropped."""
     rows = _spend_ratio_rows(financing, population)
-    return pivot_mean(rows, ["country", "year"], "vaccine", ["TERI", "TEV"], "ratio", weight="_w")
+    return pivot_mean(rows, ["country", "year"], "vaccine", ["TERI", "TEV"], "ratio", weight="_w", grid=3)
 
 
 def _gni_weights(gni_current: DataFrame | None, gni_constant: DataFrame | None) -> DataFrame | None:
