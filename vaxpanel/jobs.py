@@ -162,3 +162,42 @@ def fiscal_band(spark: SparkSession, source_dir: str) -> DataFrame:
 def fiscal_band_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     return macro.fiscal_band_distribution(macro.fiscal_band(src.financing, indicators_of(src)))
+
+
+# --- revisions ----------------------------------------------------------------------
+
+from vaxpanel.plans import revisions as rev  # noqa: E402
+
+
+def financing_latest_revision(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _write_table(rev.financing_latest_revision(Sources(spark, source_dir).financing), "financing_current",
+                        ["YEAR"]).select(*rev.FINANCING_KEY, "NAMEWORKEN", "WHOREGIONC", "GAVI_INCOME_STATUS",
+                                         "VALUE_TRANSFORMED", "UPDATED_AT", "n_versions")
+
+
+def financing_snapshot_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rev.financing_snapshot_as_of(Sources(spark, source_dir).financing)
+
+
+def financing_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rev.financing_change_log(Sources(spark, source_dir).financing)
+
+
+def financing_late_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rev.financing_late_rows(Sources(spark, source_dir).financing)
+
+
+def income_group_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rev.income_group_history(Sources(spark, source_dir).financing)
+
+
+def revision_heavy_hitters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rev.revision_heavy_hitters(Sources(spark, source_dir).financing)
+
+
+def year_over_year_spend_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rev.year_over_year_spend_change(Sources(spark, source_dir).financing)
+
+
+def fin_sus_ratio_of_sums(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rev.fin_sus_ratio_of_sums(Sources(spark, source_dir).financing)

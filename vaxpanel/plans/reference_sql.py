@@ -299,7 +299,84 @@ d AS (SELECT DISTINCT q.country, f.country_code, f.region, f.GAVI, q.year, q.g
       FROM q JOIN fan f ON f.country = q.country AND f.year = q.year)
 SELECT country, region, GAVI, year, g AS v, 1 AS w FROM d""", 2018, 2021, grid=True)
 
+_LATEST_ORDER = ("UPDATED_AT DESC, VALUE_TRANSFORMED DESC NULLS LAST, NAMEWORKEN ASC NULLS LAST, "
+                 "WHOREGIONC ASC NULLS LAST, GAVI_INCOME_STATUS ASC NULLS LAST")
+
+
+def latest_sql(where: str = "TRUE") -> str:
+    return f"""
+SELECT COUNTRY, YEAR, TYPE, NAMEWORKEN, WHOREGIONC, GAVI_INCOME_STATUS, VALUE_TRANSFORMED, UPDATED_AT, n_versions
+FROM (SELECT *, COUNT(*) OVER (PARTITION BY COUNTRY, YEAR, TYPE) AS n_versions,
+        ROW_NUMBER() OVER (PARTITION BY COUNTRY, YEAR, TYPE ORDER BY {_LATEST_ORDER}) AS rn
+      FROM financing WHERE {where})
+WHERE rn = 1"""
+
+
+FINANCING_LATEST_REVISION_SQL = latest_sql()
+FINANCING_SNAPSHOT_AS_OF_SQL = latest_sql("UPDATED_AT <= TIMESTAMPTZ '2022-01-01 00:00:00+00'")
+
+FINANCING_CHANGE_LOG_SQL = """
+WITH d AS (SELECT DISTINCT * FROM financing),
+v AS (SELECT *, ROW_NUMBER() OVER w AS version, LAG(VALUE_TRANSFORMED) OVER w AS previous_value FROM d
+      WINDOW w AS (PARTITION BY COUNTRY, YEAR, TYPE ORDER BY UPDATED_AT ASC, VALUE_TRANSFORMED ASC NULLS FIRST,
+                   NAMEWORKEN DESC NULLS FIRST, WHOREGIONC DESC NULLS FIRST, GAVI_INCOME_STATUS DESC NULLS FIRST))
+SELECT COUNTRY, YEAR, TYPE, version::INTEGER AS version, UPDATED_AT, VALUE_TRANSFORMED AS value, previous_value,
+  (version = 1 OR VALUE_TRANSFORMED IS DISTINCT FROM previous_value) AS changed
+FROM v"""
+
+FINANCING_LATE_ROWS_SQL = """
+SELECT COUNTRY, NAMEWORKEN, WHOREGIONC, GAVI_INCOME_STATUS, YEAR, TYPE, VALUE_TRANSFORMED, UPDATED_AT,
+  floor((epoch_us(UPDATED_AT) - epoch_us(make_timestamptz(YEAR + 1, 1, 1, 0, 0, 0.0, 'UTC'))) / 86400000000)::INTEGER
+    AS days_late
+FROM financing WHERE UPDATED_AT >= make_timestamptz(YEAR + 2, 1, 1, 0, 0, 0.0, 'UTC')"""
+
+INCOME_GROUP_HISTORY_SQL = f"""
+WITH c AS (SELECT COUNTRY, YEAR, GAVI_INCOME_STATUS AS label, COUNT(*) AS n FROM financing
+           WHERE GAVI_INCOME_STATUS IS NOT NULL GROUP BY ALL),
+l AS (SELECT COUNTRY, YEAR, label FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY COUNTRY, YEAR
+        ORDER BY n DESC, label ASC) AS rn FROM c) WHERE rn = 1),
+r AS (SELECT *, SUM(CASE WHEN prev IS NOT DISTINCT FROM label THEN 0 ELSE 1 END)
+        OVER (PARTITION BY COUNTRY ORDER BY YEAR ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+      FROM (SELECT *, LAG(label) OVER (PARTITION BY COUNTRY ORDER BY YEAR) AS prev FROM l))
+SELECT COUNTRY AS country_code, {lab('label')} AS gavi, MIN(YEAR)::INTEGER AS from_year, MAX(YEAR)::INTEGER AS to_year
+FROM r GROUP BY COUNTRY, run, label"""
+
+REVISION_HEAVY_HITTERS_SQL = """
+WITH k AS (SELECT COUNTRY, COUNT(DISTINCT VALUE_TRANSFORMED) + MAX(CASE WHEN VALUE_TRANSFORMED IS NULL THEN 1 ELSE 0 END)
+             AS nv, COUNT(*) AS n FROM financing GROUP BY COUNTRY, YEAR, TYPE),
+c AS (SELECT COUNTRY AS country_code, COUNT(*) FILTER (WHERE nv >= 2) AS n_revised_keys, SUM(n) AS n_rows
+      FROM k GROUP BY COUNTRY)
+SELECT country_code, n_revised_keys, n_rows FROM (
+  SELECT *, RANK() OVER (ORDER BY n_revised_keys DESC) AS rk FROM c WHERE n_revised_keys > 0) WHERE rk <= 10"""
+
+YEAR_OVER_YEAR_SPEND_CHANGE_SQL = f"""
+WITH v AS (SELECT COUNTRY AS country_code, YEAR AS year, VALUE_TRANSFORMED AS value
+           FROM ({latest_sql("TYPE = 'TEV'")}) WHERE VALUE_TRANSFORMED IS NOT NULL),
+p AS (SELECT *, LAG(year) OVER w AS previous_year, LAG(value) OVER w AS pv FROM v
+      WINDOW w AS (PARTITION BY country_code ORDER BY year))
+SELECT country_code, year, value, previous_year, value - pv AS change,
+  CASE WHEN pv <> 0 THEN 100 * (value - pv) / pv END AS pct_change FROM p"""
+
+FIN_SUS_RATIO_OF_SUMS_SQL = f"""
+WITH l AS ({latest_sql("TYPE IN ('TEV', 'GEV') AND YEAR BETWEEN 2018 AND 2023")}),
+p AS (SELECT t.YEAR AS year, {lab('t.WHOREGIONC')} AS region, {lab('t.GAVI_INCOME_STATUS')} AS GAVI,
+        t.VALUE_TRANSFORMED AS tev, g.VALUE_TRANSFORMED AS gev
+      FROM l t JOIN l g ON t.COUNTRY = g.COUNTRY AND t.YEAR = g.YEAR AND t.TYPE = 'TEV' AND g.TYPE = 'GEV'
+      WHERE t.VALUE_TRANSFORMED IS NOT NULL AND g.VALUE_TRANSFORMED IS NOT NULL),
+e AS (SELECT 'region' AS level, region AS entity, year, tev, gev FROM p
+      UNION ALL SELECT 'gavi', GAVI, year, tev, gev FROM p)
+SELECT level, entity, year, CASE WHEN SUM(tev) <> 0 THEN 100 * SUM(gev) / SUM(tev) END AS share_pct,
+  COUNT(*) AS n_countries FROM e WHERE entity IS NOT NULL GROUP BY level, entity, year"""
+
 SQL = {
+    "financing_latest_revision": FINANCING_LATEST_REVISION_SQL,
+    "financing_snapshot_as_of": FINANCING_SNAPSHOT_AS_OF_SQL,
+    "financing_change_log": FINANCING_CHANGE_LOG_SQL,
+    "financing_late_rows": FINANCING_LATE_ROWS_SQL,
+    "income_group_history": INCOME_GROUP_HISTORY_SQL,
+    "revision_heavy_hitters": REVISION_HEAVY_HITTERS_SQL,
+    "year_over_year_spend_change": YEAR_OVER_YEAR_SPEND_CHANGE_SQL,
+    "fin_sus_ratio_of_sums": FIN_SUS_RATIO_OF_SUMS_SQL,
     "fin_sus_comparator": FIN_SUS_COMPARATOR_SQL,
     "government_share_detail": GOVERNMENT_SHARE_DETAIL_SQL,
     "financing_entity_dimension": FINANCING_ENTITY_DIMENSION_SQL,
