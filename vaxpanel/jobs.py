@@ -9,6 +9,7 @@ the stored table read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vaxpanel import session
 from vaxpanel.plans import financing as fin
@@ -201,3 +202,106 @@ def year_over_year_spend_change(spark: SparkSession, source_dir: str) -> DataFra
 
 def fin_sus_ratio_of_sums(spark: SparkSession, source_dir: str) -> DataFrame:
     return rev.fin_sus_ratio_of_sums(Sources(spark, source_dir).financing)
+
+
+# --- data quality and monitors ----------------------------------------------------------
+
+from vaxpanel.plans import publish, quality  # noqa: E402
+
+
+def protection_name_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return quality.protection_name_mismatches(src.protection, src.financing)
+
+
+def bop_comparator_relaxed_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return quality.bop_comparator_relaxed_names(src.financing, src.protection)
+
+
+def income_group_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.income_group_changes(Sources(spark, source_dir).financing)
+
+
+def missing_infant_denominators(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return quality.missing_infant_denominators(src.financing, src.population)
+
+
+def name_code_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.name_code_conflicts(Sources(spark, source_dir).financing)
+
+
+def gni_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return quality.gni_panel(src.gni_current, src.gni_constant)
+
+
+def coverage_estimate_vs_admin(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.coverage_estimate_vs_admin(Sources(spark, source_dir).coverage)
+
+
+def coverage_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.coverage_outliers(Sources(spark, source_dir).coverage)
+
+
+def zero_dose_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return quality.zero_dose_by_region(src.coverage, src.financing)
+
+
+def source_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    tables = {n: src.table(n) for n in ["financing", "population", "health_finance", "protection", "coverage"]}
+    for name, df in tables.items():
+        if df.isEmpty():
+            raise ValueError(f"source table {name} is empty")
+    summary, quarantine = quality.source_validation(tables)
+    _write_table(quarantine, "quarantine", ["table_name", "rule"])
+    return summary
+
+
+def approx_spend_per_infant_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return quality.approx_spend_per_infant_quantiles(src.financing, src.population)
+
+
+def approx_distinct_reporting_countries(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.approx_distinct_reporting_countries(Sources(spark, source_dir).financing)
+
+
+def approx_bop_median_by_income(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return quality.approx_bop_median_by_income(src.financing, src.protection)
+
+
+def spend_rank_within_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return quality.spend_rank_within_region(src.financing, src.population, src.gni_current, src.gni_constant)
+
+
+def government_share_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.government_share_trend(Sources(spark, source_dir).financing)
+
+
+def macro_gap_interpolation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.macro_gap_interpolation(macro.cells_long(Sources(spark, source_dir).weo_release))
+
+
+# --- publication ----------------------------------------------------------------------
+
+def publish_chart_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    series = publish.chart_series(Sources(spark, source_dir))
+    path = session.table_path(spark, "chart_series")
+    publish.write_series(series, path)
+    stored = spark.read.schema("entity string, series map<string,double>, metric string, level string").json(path)
+    return stored.select("metric", "level", "entity",
+                         F.map_from_entries(F.array_sort(F.map_entries("series"))).alias("series"))
+
+
+def published_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return publish.published_completeness(publish.metric_comparators(Sources(spark, source_dir)))
+
+
+def country_metric_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return publish.country_metric_panel(publish.metric_comparators(Sources(spark, source_dir)))
