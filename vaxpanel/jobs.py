@@ -305,3 +305,59 @@ def published_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def country_metric_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish.country_metric_panel(publish.metric_comparators(Sources(spark, source_dir)))
+
+
+# --- landing the paged API --------------------------------------------------------------
+
+from vaxpanel.plans import landing  # noqa: E402
+
+
+def land_tables(pages: DataFrame, out_root: str) -> DataFrame:
+    """Write every API table's records under ``out_root/<table>`` by YEAR; return the summary.
+
+    A table is rewritten only when its counted pages changed since the last
+    landing into ``out_root`` (recorded in ``out_root/_manifest``), so a
+    restarted landing does not rewrite finished tables.
+    """
+    spark = pages.sparkSession
+    counted = landing.api.counted_pages(pages)
+    done = _read_manifest(spark, f"{out_root}/_manifest")
+    for api_table, table in landing.api_table_names().items():
+        mine = counted.where(F.col("table_name") == api_table)
+        mark = mine.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("run_id", "year", "skip", "body")).alias("h"))
+        n, h = mark.first()
+        fingerprint = f"{n}:{h}"
+        if not n or done.get(table) == fingerprint:
+            continue
+        recs = landing.landed_records(pages, api_table)
+        landing.write_landed(recs, f"{out_root}/{table}")
+        done[table] = fingerprint
+        spark.createDataFrame([(t, f) for t, f in done.items()], "table string, fingerprint string") \
+            .coalesce(1).write.mode("overwrite").json(f"{out_root}/_manifest")
+    landing.extraction_audit(pages).write.mode("overwrite").parquet(f"{out_root}/_audit")
+    return landing.landing_summary(pages)
+
+
+def _read_manifest(spark: SparkSession, path: str) -> dict[str, str]:
+    try:
+        return {r["table"]: r["fingerprint"] for r in
+                spark.read.schema("table string, fingerprint string").json(path).collect()}
+    except Exception:
+        return {}
+
+
+def land_api_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    pages = Sources(spark, source_dir).api_pages
+    return land_tables(pages, session.table_path(spark, "landed"))
+
+
+def api_extraction_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landing.extraction_audit(Sources(spark, source_dir).api_pages)
+
+
+def financing_merge_api_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    merged = landing.merge_api_batch(src.financing, src.api_pages)
+    return _write_table(merged, "financing_merged", ["YEAR"]).select(
+        "COUNTRY", "YEAR", "TYPE", "NAMEWORKEN", "WHOREGIONC", "GAVI_INCOME_STATUS", "VALUE_TRANSFORMED",
+        "UPDATED_AT", "source")
