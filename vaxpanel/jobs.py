@@ -361,3 +361,70 @@ def financing_merge_api_batch(spark: SparkSession, source_dir: str) -> DataFrame
     return _write_table(merged, "financing_merged", ["YEAR"]).select(
         "COUNTRY", "YEAR", "TYPE", "NAMEWORKEN", "WHOREGIONC", "GAVI_INCOME_STATUS", "VALUE_TRANSFORMED",
         "UPDATED_AT", "source")
+
+
+# --- end-to-end refresh -----------------------------------------------------------------
+
+from vaxpanel.sources.landed import LandedTables  # noqa: E402
+
+REFRESH_STAGES = ["land", "macro_panel", "fiscal_indicators", "publish"]
+
+
+def refresh(spark: SparkSession, source_dir: str, out_root: str, *, resume: bool = True) -> DataFrame:
+    """Land API pages, parse the release, derive indicators and republish the five metrics.
+
+    Each finished stage leaves a marker under ``out_root/_stages``; with
+    ``resume`` a restarted refresh skips the stages already finished.
+    """
+    src = Sources(spark, source_dir)
+    landed_root, panel_path = f"{out_root}/landed", f"{out_root}/macro_panel"
+    indicators_path, series_path = f"{out_root}/fiscal_indicators", f"{out_root}/chart_series"
+    finished = _stages_done(spark, out_root) if resume else set()
+
+    def stage(name, work):
+        if name in finished:
+            return
+        work()
+        spark.createDataFrame([(name,)], "stage string").write.mode("overwrite").json(f"{out_root}/_stages/{name}")
+        finished.add(name)
+
+    stage("land", lambda: land_tables(src.api_pages, landed_root))
+    stage("macro_panel", lambda: macro.macro_panel(src.weo_release).write.mode("overwrite").parquet(panel_path))
+    landed = LandedTables(spark, landed_root, source_dir)
+    stage("fiscal_indicators", lambda: macro.fiscal_indicators(spark.read.parquet(panel_path), landed.coverage)
+          .write.mode("overwrite").parquet(indicators_path))
+    stage("publish", lambda: publish.write_series(
+        publish.chart_series(landed, spark.read.parquet(indicators_path)), series_path))
+    stored = spark.read.schema("entity string, series map<string,double>, metric string, level string").json(series_path)
+    return stored.select("metric", "level", "entity",
+                         F.map_from_entries(F.array_sort(F.map_entries("series"))).alias("series"))
+
+
+def _stages_done(spark: SparkSession, out_root: str) -> set[str]:
+    done = set()
+    for name in REFRESH_STAGES:
+        try:
+            if spark.read.schema("stage string").json(f"{out_root}/_stages/{name}").count() > 0:
+                done.add(name)
+        except Exception:
+            pass
+    return done
+
+
+def end_to_end_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refresh(spark, source_dir, session.new_run_dir(spark, "refresh"))
+
+
+# --- model-based views ------------------------------------------------------------------
+
+from vaxpanel.plans import analytics  # noqa: E402
+
+
+def fiscal_peer_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return analytics.fiscal_peer_clusters(src.weo_release, src.health_finance)
+
+
+def gghed_gge_imputation(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return analytics.gghed_gge_imputation(src.health_finance, src.weo_release)
