@@ -25,25 +25,32 @@ def group_size(keys: list[str]):
     return F.count(F.lit(1)).over(Window.partitionBy(*keys))
 
 
-def fill_from_next_key(anchors: DataFrame, key: str, value: str, out: str, *, bucket_len: int = 2) -> DataFrame:
-    """For one row per ``key``: the ``value`` of the smallest key >= this one with a non-null value.
+def fill_from_next_key(anchors: DataFrame, key: str, value: str | list[str], out: str | list[str], *,
+                       bucket_len: int = 2) -> DataFrame:
+    """For one row per ``key``: each ``value`` of the smallest key >= this one where it is non-null.
 
     Keys are compared in code-point order.  Work is split into buckets by key
     prefix (``bucket_len`` characters), which preserve that order; the bucket
     summary (one row per prefix) is the only data that meets in one place.
-    Returns ``(key, out)``.
+    Several value columns are filled independently in the same pass.
+    Returns ``(key, *out)``.
     """
-    b = anchors.select(F.col(key), F.col(value), F.substring(F.col(key), 1, bucket_len).alias("_b"))
+    values = [value] if isinstance(value, str) else list(value)
+    outs = [out] if isinstance(out, str) else list(out)
+    b = anchors.select(F.col(key), *[F.col(v) for v in values], F.substring(F.col(key), 1, bucket_len).alias("_b"))
     down = Window.partitionBy("_b").orderBy(F.col(key).desc()).rowsBetween(Window.unboundedPreceding, 0)
-    local = b.withColumn("_local", F.last(F.col(value), ignorenulls=True).over(down))
-    firsts = (b.where(F.col(value).isNotNull()).groupBy("_b")
-              .agg(F.min_by(F.col(value), F.col(key)).alias("_first")))
-    buckets = b.select("_b").distinct().join(firsts, "_b", "left")
-    # The bucket table holds one row per distinct key prefix, a bounded, small table.
+    local = b.select(key, "_b", *[F.last(F.col(v), ignorenulls=True).over(down).alias(f"_local{i}")
+                                  for i, v in enumerate(values)])
+    firsts = b.groupBy("_b").agg(*[
+        F.min(F.when(F.col(v).isNotNull(), F.struct(F.col(key).alias("k"), F.col(v).alias("v")))).alias(f"_first{i}")
+        for i, v in enumerate(values)])
+    # One row per distinct key prefix: a small table bounded by the number of prefixes.
     after = Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    carry = buckets.select("_b", F.last(F.col("_first"), ignorenulls=True).over(after).alias("_carry"))
-    return (local.join(F.broadcast(carry), "_b", "left")
-            .select(F.col(key), F.coalesce(F.col("_local"), F.col("_carry")).alias(out)))
+    carry = firsts.select("_b", *[F.last(F.col(f"_first{i}.v"), ignorenulls=True).over(after).alias(f"_carry{i}")
+                                  for i in range(len(values))])
+    joined = local.join(F.broadcast(carry), "_b", "left")
+    return joined.select(F.col(key), *[F.coalesce(F.col(f"_local{i}"), F.col(f"_carry{i}")).alias(o)
+                                       for i, o in enumerate(outs)])
 
 
 def previous_non_null(value: str, key: list[str], order: str):

@@ -9,7 +9,7 @@ ordered cross-country anchor fill of :func:`fill_from_next_key`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaxpanel.functions.cells import cell_class, parse_cell, parse_whole_number
@@ -17,7 +17,7 @@ from vaxpanel.functions.labels import recode_columns
 from vaxpanel.functions.numeric import band, divide, round_half_even
 from vaxpanel.operators.comparator import comparator
 from vaxpanel.operators.reshape import pivot_mean, unpivot_columns
-from vaxpanel.operators.windows import fill_from_next_key, first_in_order
+from vaxpanel.operators.windows import fill_from_next_key
 from vaxpanel.schemas import MACRO_SUBJECTS, WEO_YEARS
 
 PANEL_FIRST_YEAR = 2011
@@ -63,42 +63,82 @@ def cell_quality(weo_release: DataFrame) -> DataFrame:
         *[F.count(F.when(cls == F.lit(k), 1)).alias(f"n_{k}") for k in ("number", "zero_token", "missing_token", "junk")])
 
 
+def _spend_columns():
+    p = F.col("GGX_NGDP") - (F.col("GGXONLB_NGDP") - F.col("GGXCNL_NGDP"))
+    return {
+        "primary_spend_pct_gdp": p,
+        "real_per_head": (p / F.lit(100.0)) * F.col("NGDPRPC"),
+        "nominal_per_head": (p / F.lit(100.0)) * F.col("NGDPPC"),
+    }
+
+
 def primary_spend(panel: DataFrame) -> DataFrame:
     """Spending net of interest: % of GDP, real and nominal per head."""
-    p = F.col("GGX_NGDP") - (F.col("GGXONLB_NGDP") - F.col("GGXCNL_NGDP"))
+    return panel.select("country_code", "year", *[c.alias(n) for n, c in _spend_columns().items()])
+
+
+def panel_measures(panel: DataFrame, base_year: int = INDEX_BASE_YEAR, rebase_year: int = REBASE_YEAR) -> DataFrame:
+    """Panel rows with spend per head, exchange rate and each country's own anchors.
+
+    One window pass partitioned by country adds the index base (real spend of
+    the first row from ``base_year`` on, even when NULL) and the country's own
+    ``rebase_year`` deflator and exchange rate.
+    """
+    spend = _spend_columns()
+    fx = divide("NGDPDPC", "NGDPPC", "keep")
+    w = Window.partitionBy("country_code")
+    ordered = w.orderBy("year").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    base = F.first(F.when(F.col("year") >= base_year, F.struct(spend["real_per_head"].alias("v"))),
+                   ignorenulls=True).over(ordered)
     return panel.select(
-        "country_code", "year", p.alias("primary_spend_pct_gdp"),
-        ((p / F.lit(100.0)) * F.col("NGDPRPC")).alias("real_per_head"),
-        ((p / F.lit(100.0)) * F.col("NGDPPC")).alias("nominal_per_head"),
+        "country_code", "year", "NGDP_D", *[c.alias(n) for n, c in spend.items()], fx.alias("fx"),
+        base["v"].alias("index_base"),
+        F.max(F.when(F.col("year") == rebase_year, F.col("NGDP_D"))).over(w).alias("own_deflator"),
+        F.max(F.when(F.col("year") == rebase_year, fx)).over(w).alias("own_fx"),
     )
 
 
+def with_anchors(measures: DataFrame, fill: str = "next") -> DataFrame:
+    """Add ``anchor_deflator`` and ``anchor_fx``.
+
+    ``fill='own'`` keeps each country's own anchor year values; ``fill='next'``
+    borrows a missing one from the next country in code order that has it
+    (deflator and exchange rate independently).
+    """
+    if fill == "own":
+        return measures.withColumnsRenamed({"own_deflator": "anchor_deflator", "own_fx": "anchor_fx"})
+    if fill != "next":
+        raise ValueError(f"unknown fill {fill!r}")
+    per_country = measures.groupBy("country_code").agg(F.first("own_deflator").alias("own_deflator"),
+                                                       F.first("own_fx").alias("own_fx"))
+    filled = fill_from_next_key(per_country, "country_code", ["own_deflator", "own_fx"],
+                                ["anchor_deflator", "anchor_fx"])
+    return measures.drop("own_deflator", "own_fx").join(filled, "country_code", "left")
+
+
+def _index(measures: DataFrame):
+    return F.lit(100.0) * divide(F.col("real_per_head"), F.col("index_base"), "keep")
+
+
 def real_spend_index(panel: DataFrame, base_year: int = INDEX_BASE_YEAR) -> DataFrame:
     """Real spend per head, 100 at each country's first panel row from ``base_year`` on."""
-    ps = primary_spend(panel).where(F.col("year") >= base_year)
-    base = first_in_order("real_per_head", "country_code", "year")
-    return ps.select("country_code", "year",
-                     (F.lit(100.0) * divide(F.col("real_per_head"), base, "keep")).alias(
-                         "GGX_MinusInterestPayments_LCU_index"))
-
-
-def _anchor(panel: DataFrame, value, name: str, year: int, fill: str) -> DataFrame:
-    """Per country, ``value`` on its ``year`` row; ``fill='next'`` borrows from the next country."""
-    per_country = panel.groupBy("country_code").agg(F.max(F.when(F.col("year") == year, value)).alias(name))
-    if fill == "next":
-        return fill_from_next_key(per_country, "country_code", name, name)
-    if fill == "own":
-        return per_country
-    raise ValueError(f"unknown fill {fill!r}")
+    m = panel_measures(panel, base_year)
+    return m.where(F.col("year") >= base_year).select(
+        "country_code", "year", _index(m).alias("GGX_MinusInterestPayments_LCU_index"))
+
+
+def _rebase_columns():
+    coefficient = divide("anchor_deflator", "NGDP_D", "keep")
+    rebased = F.col("nominal_per_head") * coefficient
+    return coefficient, rebased
 
 
 def rebase_deflator(panel: DataFrame, rebase_year: int = REBASE_YEAR, fill: str = "next") -> DataFrame:
     """Nominal spend per head at ``rebase_year`` prices (deflator anchor filled as ``fill``)."""
-    anchors = _anchor(panel, F.col("NGDP_D"), "anchor_deflator", rebase_year, fill)
-    rows = panel.join(anchors, "country_code", "left").join(primary_spend(panel), ["country_code", "year"], "left")
-    coefficient = divide("anchor_deflator", "NGDP_D", "keep")
+    rows = with_anchors(panel_measures(panel, rebase_year=rebase_year), fill)
+    coefficient, rebased = _rebase_columns()
     return rows.select("country_code", "year", "anchor_deflator", coefficient.alias("rebase_coefficient"),
-                       (F.col("nominal_per_head") * coefficient).alias("rebased_per_head"))
+                       rebased.alias("rebased_per_head"))
 
 
 def constant_usd_per_capita(panel: DataFrame, rebase_year: int = REBASE_YEAR, fill: str = "next") -> DataFrame:
@@ -108,12 +148,10 @@ def constant_usd_per_capita(panel: DataFrame, rebase_year: int = REBASE_YEAR, fi
     order (deflator and exchange rate independently); ``fill='own'`` uses only
     the country's own anchor year.
     """
-    fx = divide("NGDPDPC", "NGDPPC", "keep")
-    fx_anchor = _anchor(panel, fx, "_fx_anchor", rebase_year, fill)
-    rebased = rebase_deflator(panel, rebase_year, fill)
-    return rebased.join(fx_anchor, "country_code", "left").select(
-        "country_code", "year",
-        (F.col("rebased_per_head") * F.col("_fx_anchor")).alias("GGX_MinusInterestPayments_ConstantUSD_percapita_rebased"))
+    rows = with_anchors(panel_measures(panel, rebase_year=rebase_year), fill)
+    _, rebased = _rebase_columns()
+    return rows.select("country_code", "year",
+                       (rebased * F.col("anchor_fx")).alias("GGX_MinusInterestPayments_ConstantUSD_percapita_rebased"))
 
 
 def constant_usd_per_capita_in_country(panel: DataFrame, rebase_year: int = REBASE_YEAR) -> DataFrame:
@@ -132,10 +170,15 @@ def zero_dose(coverage: DataFrame, year: int = ZERO_DOSE_YEAR) -> DataFrame:
 
 def fiscal_indicators(panel: DataFrame, coverage: DataFrame, *, fill: str = "next") -> DataFrame:
     """Full outer combination of the spending index, constant-dollar spend and zero-dose rows."""
-    lcu = real_spend_index(panel)
-    usd = constant_usd_per_capita(panel, fill=fill)
-    zd = zero_dose(coverage)
-    out = lcu.join(usd, ["country_code", "year"], "full").join(zd, ["country_code", "year"], "full")
+    # The index covers the rows from the base year on and the dollar series all
+    # rows, so their full outer combination is the panel itself.
+    rows = with_anchors(panel_measures(panel), fill)
+    _, rebased = _rebase_columns()
+    lcu_usd = rows.select(
+        "country_code", "year",
+        F.when(F.col("year") >= INDEX_BASE_YEAR, _index(rows)).alias("GGX_MinusInterestPayments_LCU_index"),
+        (rebased * F.col("anchor_fx")).alias("GGX_MinusInterestPayments_ConstantUSD_percapita_rebased"))
+    out = lcu_usd.join(zero_dose(coverage), ["country_code", "year"], "full")
     return out.select("country_code", F.col("year").cast("int"), "GGX_MinusInterestPayments_LCU_index",
                       "GGX_MinusInterestPayments_ConstantUSD_percapita_rebased", "TARGETNUMBER", "DTPCV1", "zerodose")
 
