@@ -368,7 +368,150 @@ e AS (SELECT 'region' AS level, region AS entity, year, tev, gev FROM p
 SELECT level, entity, year, CASE WHEN SUM(tev) <> 0 THEN 100 * SUM(gev) / SUM(tev) END AS share_pct,
   COUNT(*) AS n_countries FROM e WHERE entity IS NOT NULL GROUP BY level, entity, year"""
 
+GNI_PANEL_SQL = """
+WITH a AS (SELECT country_code, year, CASE WHEN COUNT(*) = 1 THEN MAX(current_gni_usd) END AS current_gni_usd,
+             COUNT(*) > 1 AS ca FROM gni_current GROUP BY country_code, year),
+b AS (SELECT country_code, year, CASE WHEN COUNT(*) = 1 THEN MAX(constant_gni_2015_usd) END AS constant_gni_2015_usd,
+             COUNT(*) > 1 AS cb FROM gni_constant GROUP BY country_code, year)
+SELECT COALESCE(a.country_code, b.country_code) AS country_code, COALESCE(a.year, b.year)::INTEGER AS year,
+  a.current_gni_usd, b.constant_gni_2015_usd, COALESCE(ca, false) OR COALESCE(cb, false) AS conflict
+FROM a FULL JOIN b ON a.country_code = b.country_code AND a.year = b.year"""
+
+COVERAGE_ESTIMATE_VS_ADMIN_SQL = """
+SELECT COUNTRY AS country_code, YEAR::INTEGER AS year, VACCINECODE AS vaccine, w AS wuenic, a AS admin, a - w AS gap,
+  a > 100 AS admin_over_100
+FROM (SELECT COUNTRY, YEAR, VACCINECODE, AVG(CASE WHEN COVERAGE_CATEGORY = 'WUENIC' THEN PERCENTAGE END) AS w,
+        AVG(CASE WHEN COVERAGE_CATEGORY = 'ADMIN' THEN PERCENTAGE END) AS a FROM coverage GROUP BY ALL)
+WHERE w IS NOT NULL AND a IS NOT NULL"""
+
+COVERAGE_OUTLIERS_SQL = """
+WITH r AS (SELECT * FROM coverage WHERE PERCENTAGE IS NOT NULL),
+m AS (SELECT COUNTRY, VACCINECODE, COVERAGE_CATEGORY, median(PERCENTAGE) AS med, COUNT(*) AS n FROM r GROUP BY ALL),
+d AS (SELECT r.*, m.med, m.n, abs(r.PERCENTAGE - m.med) AS dev FROM r JOIN m USING (COUNTRY, VACCINECODE, COVERAGE_CATEGORY)),
+a AS (SELECT COUNTRY, VACCINECODE, COVERAGE_CATEGORY, median(dev) AS mad FROM d GROUP BY ALL)
+SELECT COUNTRY AS country_code, YEAR::INTEGER AS year, VACCINECODE AS vaccine, COVERAGE_CATEGORY AS category,
+  PERCENTAGE AS percentage, med AS median, (PERCENTAGE - med) / mad AS score
+FROM d JOIN a USING (COUNTRY, VACCINECODE, COVERAGE_CATEGORY)
+WHERE n >= 3 AND mad > 0 AND dev > 3 * mad"""
+
+NAME_CODE_CONFLICTS_SQL = """
+WITH p AS (SELECT DISTINCT COUNTRY, NAMEWORKEN FROM financing WHERE COUNTRY IS NOT NULL AND NAMEWORKEN IS NOT NULL)
+SELECT 'code' AS kind, COUNTRY AS value, list_sort(list(NAMEWORKEN)) AS others FROM p GROUP BY COUNTRY
+  HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'name', NAMEWORKEN, list_sort(list(COUNTRY)) FROM p GROUP BY NAMEWORKEN HAVING COUNT(*) > 1"""
+
+INCOME_GROUP_CHANGES_SQL = """
+WITH r AS (SELECT COUNTRY, YEAR, GAVI_INCOME_STATUS AS g FROM financing
+           WHERE TYPE IN ('TEV', 'TERI') AND COUNTRY IS NOT NULL AND GAVI_INCOME_STATUS IS NOT NULL),
+y AS (SELECT COUNTRY, YEAR, MIN(g) AS lo, MAX(g) AS hi FROM r GROUP BY ALL),
+f AS (SELECT COUNTRY, arg_min(lo, YEAR) AS lo0, arg_min(hi, YEAR) AS hi0 FROM y GROUP BY COUNTRY),
+c AS (SELECT y.COUNTRY, MIN(y.YEAR) AS first_year_changed FROM y JOIN f USING (COUNTRY)
+      WHERE f.lo0 = f.hi0 AND (y.lo <> f.lo0 OR y.hi <> f.lo0) GROUP BY y.COUNTRY),
+g AS (SELECT COUNTRY, list_sort(list(DISTINCT g)) AS groups FROM r GROUP BY COUNTRY)
+SELECT g.COUNTRY AS country_code, groups, first_year_changed::INTEGER AS first_year_changed
+FROM g LEFT JOIN c USING (COUNTRY) WHERE len(groups) > 1"""
+
+MISSING_INFANT_DENOMINATORS_SQL = f"""
+WITH k AS (SELECT DISTINCT COUNTRY AS country_code, YEAR AS year FROM financing
+           WHERE TYPE IN ('TEV', 'TERI') AND YEAR BETWEEN 2018 AND 2023),
+i AS (SELECT country_code, year, COUNT(*) AS n, COUNT(infants) AS nv, COUNT(*) FILTER (WHERE infants > 0) AS np,
+        COUNT(*) FILTER (WHERE infants = 0) AS nz FROM ({INFANTS}) GROUP BY ALL),
+r AS (SELECT k.country_code, k.year::INTEGER AS year,
+        CASE WHEN i.n IS NULL THEN 'absent' WHEN i.nv = 0 THEN 'null' WHEN i.nz > 0 AND i.np = 0 THEN 'zero'
+             WHEN i.nv > 1 THEN 'duplicate' END AS reason
+      FROM k LEFT JOIN i USING (country_code, year))
+SELECT * FROM r WHERE reason IS NOT NULL"""
+
+ZERO_DOSE_BY_REGION_SQL = f"""
+WITH z AS (SELECT country_code, AVG(zerodose) AS zerodose FROM ({ZERO_DOSE_SQL}) GROUP BY country_code),
+f AS (SELECT * FROM ({FACTS}) WHERE year = 2022),
+reg AS (SELECT country_code, region AS label FROM (SELECT country_code, region, ROW_NUMBER() OVER (
+          PARTITION BY country_code ORDER BY COUNT(*) DESC, region) AS rn FROM f WHERE region IS NOT NULL
+          GROUP BY country_code, region) WHERE rn = 1),
+gav AS (SELECT country_code, GAVI AS label FROM (SELECT country_code, GAVI, ROW_NUMBER() OVER (
+          PARTITION BY country_code ORDER BY COUNT(*) DESC, GAVI) AS rn FROM f WHERE GAVI IS NOT NULL
+          GROUP BY country_code, GAVI) WHERE rn = 1)
+SELECT 'region' AS level, label AS entity, SUM(zerodose) AS total, COUNT(*) AS n_countries
+FROM z JOIN reg USING (country_code) GROUP BY label
+UNION ALL
+SELECT 'gavi', label, SUM(zerodose), COUNT(*) FROM z JOIN gav USING (country_code) GROUP BY label"""
+
+APPROX_DISTINCT_REPORTING_COUNTRIES_SQL = """
+SELECT TYPE, YEAR, COUNT(DISTINCT CASE WHEN VALUE_TRANSFORMED IS NOT NULL THEN COUNTRY END) AS n_countries,
+  COUNT(*) AS n_rows FROM financing GROUP BY TYPE, YEAR"""
+
+BOP_COMPARATOR_ENTITY_WEIGHTED_SQL = comparator_sql(f"""
+SELECT country, region, GAVI, year, AVG(BOP) AS v, 1 AS w FROM ({_PROTECTION_ROWS}) WHERE n_group > 1
+GROUP BY country, region, GAVI, year""", 2018, 2023, grid=False)
+
+VACCINE_SPENT_COMPARATOR_YEARLY_DIMENSION_SQL = comparator_sql(f"""
+SELECT d.country, d.region, d.GAVI, p.year, p.TEV AS v, 1 AS w
+FROM ({_SPEND_BY_NAME}) p
+JOIN (SELECT DISTINCT country_code, country, region, GAVI, year FROM ({FACTS})
+      WHERE vaccine IN ('TEV', 'TERI') AND country IS NOT NULL) d ON d.country = p.country AND d.year = p.year
+WHERE p.TEV IS DISTINCT FROM 0 AND p.TERI IS DISTINCT FROM 0""", 2018, 2023, grid=False)
+
+GOVERNMENT_SHARE_TREND_SQL = f"""
+WITH p AS (SELECT entity AS country, year, value FROM ({FIN_SUS_COMPARATOR_SQL})
+           WHERE level = 'country' AND value IS NOT NULL)
+SELECT country, COUNT(*)::INTEGER AS n_points, regr_slope(value, year) AS slope,
+  regr_intercept(value, year) AS intercept FROM p GROUP BY country HAVING COUNT(*) >= 2"""
+
+MACRO_GAP_INTERPOLATION_SQL = f"""
+WITH v AS (SELECT country_code, subject, year, AVG(value) AS value FROM ({WEO_CELLS_LONG_SQL}) GROUP BY ALL),
+k AS (SELECT *, MAX(CASE WHEN value IS NOT NULL THEN year END) OVER (PARTITION BY country_code, subject ORDER BY year
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS y0,
+      MIN(CASE WHEN value IS NOT NULL THEN year END) OVER (PARTITION BY country_code, subject ORDER BY year
+        ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS y1 FROM v),
+j AS (SELECT k.*, a.value AS v0, b.value AS v1 FROM k
+      LEFT JOIN v a ON a.country_code = k.country_code AND a.subject IS NOT DISTINCT FROM k.subject AND a.year = k.y0
+      LEFT JOIN v b ON b.country_code = k.country_code AND b.subject IS NOT DISTINCT FROM k.subject AND b.year = k.y1)
+SELECT country_code, subject, year,
+  CASE WHEN value IS NULL AND y0 IS NOT NULL AND y1 IS NOT NULL THEN v0 + (v1 - v0) * (year - y0) / (y1 - y0)
+       ELSE value END AS value,
+  (value IS NULL AND y0 IS NOT NULL AND y1 IS NOT NULL) AS filled
+FROM j"""
+
+_COUNTED_PAGES = """
+SELECT run_id, table_name, year, skip, arg_max(body, fetched_at) AS body
+FROM api_pages WHERE status = 200 AND body IS NOT NULL GROUP BY run_id, table_name, year, skip"""
+
+LAND_API_TABLES_SQL = f"""
+WITH c AS (SELECT *, json_array_length(body, '$.value') AS n FROM ({_COUNTED_PAGES}))
+SELECT table_name, year::INTEGER AS year, SUM(n)::BIGINT AS n_records, COUNT(*) FILTER (WHERE n > 0) AS n_pages,
+  bool_or(COALESCE(n = 0, false)) AS complete
+FROM c GROUP BY table_name, year HAVING SUM(n) > 0"""
+
+API_EXTRACTION_AUDIT_SQL = f"""
+WITH b AS (SELECT run_id, table_name, year, COUNT(*) AS n_requests,
+             COUNT(*) FILTER (WHERE status <> 200 OR body IS NULL) AS n_failed,
+             COALESCE(bool_or(status = 200 AND body IS NOT NULL AND json_array_length(body, '$.value') = 0), false)
+               AS ended, MIN(fetched_at) AS first_fetch, MAX(fetched_at) AS last_fetch
+           FROM api_pages GROUP BY ALL),
+r AS (SELECT run_id, table_name, year, COUNT(*) FILTER (WHERE n > 1) AS n_refetched
+      FROM (SELECT run_id, table_name, year, skip, COUNT(*) AS n FROM api_pages GROUP BY ALL) GROUP BY ALL),
+c AS (SELECT run_id, table_name, year, SUM(json_array_length(body, '$.value')) AS n_records
+      FROM ({_COUNTED_PAGES}) GROUP BY ALL)
+SELECT b.run_id, b.table_name, b.year, n_requests, n_failed, COALESCE(n_refetched, 0) AS n_refetched,
+  COALESCE(n_records, 0)::BIGINT AS n_records, ended, first_fetch, last_fetch
+FROM b LEFT JOIN r USING (run_id, table_name, year) LEFT JOIN c USING (run_id, table_name, year)"""
+
 SQL = {
+    "gni_panel": GNI_PANEL_SQL,
+    "coverage_estimate_vs_admin": COVERAGE_ESTIMATE_VS_ADMIN_SQL,
+    "coverage_outliers": COVERAGE_OUTLIERS_SQL,
+    "name_code_conflicts": NAME_CODE_CONFLICTS_SQL,
+    "income_group_changes": INCOME_GROUP_CHANGES_SQL,
+    "missing_infant_denominators": MISSING_INFANT_DENOMINATORS_SQL,
+    "zero_dose_by_region": ZERO_DOSE_BY_REGION_SQL,
+    "approx_distinct_reporting_countries": APPROX_DISTINCT_REPORTING_COUNTRIES_SQL,
+    "bop_comparator_entity_weighted": BOP_COMPARATOR_ENTITY_WEIGHTED_SQL,
+    "vaccine_spent_comparator_yearly_dimension": VACCINE_SPENT_COMPARATOR_YEARLY_DIMENSION_SQL,
+    "government_share_trend": GOVERNMENT_SHARE_TREND_SQL,
+    "macro_gap_interpolation": MACRO_GAP_INTERPOLATION_SQL,
+    "land_api_tables": LAND_API_TABLES_SQL,
+    "api_extraction_audit": API_EXTRACTION_AUDIT_SQL,
     "financing_latest_revision": FINANCING_LATEST_REVISION_SQL,
     "financing_snapshot_as_of": FINANCING_SNAPSHOT_AS_OF_SQL,
     "financing_change_log": FINANCING_CHANGE_LOG_SQL,
