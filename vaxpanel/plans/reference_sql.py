@@ -497,7 +497,135 @@ SELECT b.run_id, b.table_name, b.year, n_requests, n_failed, COALESCE(n_refetche
   COALESCE(n_records, 0)::BIGINT AS n_records, ended, first_fetch, last_fetch
 FROM b LEFT JOIN r USING (run_id, table_name, year) LEFT JOIN c USING (run_id, table_name, year)"""
 
+USD_COMPARATOR_IN_COUNTRY_FILL_SQL = comparator_sql(f"""
+SELECT t.country, {lab('t.region')} AS region, {lab('t.GAVI')} AS GAVI, u.year, {r3('u.usd_per_capita_2024')} AS v, 1 AS w
+FROM (SELECT DISTINCT COUNTRY AS country_code, NAMEWORKEN AS country, WHOREGIONC AS region,
+        GAVI_INCOME_STATUS AS GAVI FROM financing) t
+LEFT JOIN ({CONSTANT_USD_PER_CAPITA_IN_COUNTRY_SQL}) u ON u.country_code = t.country_code""", 2023, 2029, grid=True)
+
+METRIC_COMPARATORS_SQL = f"""
+SELECT 'vaccine_spent' AS metric, * FROM ({VACCINE_SPENT_COMPARATOR_SQL})
+UNION ALL SELECT 'bop', * FROM ({BOP_COMPARATOR_SQL})
+UNION ALL SELECT 'usd', * FROM ({USD_COMPARATOR_SQL})
+UNION ALL SELECT 'gghed_gge', * FROM ({GGHED_GGE_COMPARATOR_SQL})
+UNION ALL SELECT 'fin_sus', * FROM ({FIN_SUS_COMPARATOR_SQL})"""
+
+PUBLISHED_COMPLETENESS_SQL = f"""
+SELECT metric, level, year, COUNT(*) AS n_cells, COUNT(*) FILTER (WHERE value IS NULL) AS n_missing,
+  COUNT(*) FILTER (WHERE isinf(value)) AS n_infinite
+FROM ({METRIC_COMPARATORS_SQL}) GROUP BY metric, level, year"""
+
+COUNTRY_METRIC_PANEL_SQL = f"""
+SELECT entity AS country, year,
+  MAX(CASE WHEN metric = 'vaccine_spent' THEN value END) AS vaccine_spent,
+  MAX(CASE WHEN metric = 'bop' THEN value END) AS bop, MAX(CASE WHEN metric = 'usd' THEN value END) AS usd,
+  MAX(CASE WHEN metric = 'gghed_gge' THEN value END) AS gghed_gge,
+  MAX(CASE WHEN metric = 'fin_sus' THEN value END) AS fin_sus
+FROM ({METRIC_COMPARATORS_SQL}) WHERE level = 'country' GROUP BY entity, year"""
+
+SPEND_RANK_WITHIN_REGION_SQL = f"""
+WITH v AS (SELECT entity AS country, year, value FROM ({VACCINE_SPENT_COMPARATOR_SQL})
+           WHERE level = 'country' AND value IS NOT NULL),
+r AS (SELECT DISTINCT country, region FROM ({FACTS})
+      WHERE vaccine IN ('TEV', 'TERI') AND country IS NOT NULL AND region IS NOT NULL)
+SELECT region, year, country, value, (RANK() OVER w)::INTEGER AS rank, (COUNT(*) OVER (PARTITION BY region, year))::INTEGER
+  AS n_in_region
+FROM v JOIN r USING (country) WINDOW w AS (PARTITION BY region, year ORDER BY value DESC)"""
+
+_RELAXED = "lower(regexp_replace(trim(nfc_normalize({c})), '\\s+', ' ', 'g'))"
+
+PROTECTION_NAME_MISMATCHES_SQL = f"""
+WITH f AS (SELECT DISTINCT NAMEWORKEN AS fname FROM financing WHERE NAMEWORKEN IS NOT NULL),
+p AS (SELECT NAME AS name, COUNT(*) AS n_rows FROM protection GROUP BY NAME),
+u AS (SELECT * FROM p WHERE name NOT IN (SELECT fname FROM f)),
+k AS (SELECT {_RELAXED.format(c='fname')} AS key, MIN(fname) AS relaxed_match FROM f GROUP BY key)
+SELECT u.name, k.relaxed_match, u.n_rows FROM u LEFT JOIN k ON k.key = {_RELAXED.format(c='u.name')}"""
+
+BOP_COMPARATOR_RELAXED_NAMES_SQL = comparator_sql(f"""
+SELECT country, region, GAVI, year, BOP AS v, 1 AS w FROM (
+  SELECT f.country, f.region, f.GAVI, f.year, {r3('p.BOP')} AS BOP,
+    COUNT(*) OVER (PARTITION BY f.country, f.year) AS n_group
+  FROM ({FACTS}) f LEFT JOIN protection p
+    ON {_RELAXED.format(c='p.NAME')} = {_RELAXED.format(c='f.country')} AND p.YEAR = f.year
+  WHERE f.country IS NOT NULL)
+WHERE n_group > 1""", 2018, 2023, grid=True)
+
+SOURCE_VALIDATION_SQL = """
+WITH fin AS (SELECT * FROM financing),
+rep AS (SELECT SUM(n - 1) AS n FROM (SELECT COUNT(*) AS n FROM financing GROUP BY COUNTRY, NAMEWORKEN, WHOREGIONC,
+  GAVI_INCOME_STATUS, YEAR, TYPE, VALUE_TRANSFORMED, UPDATED_AT)),
+c AS (
+  SELECT 'financing' AS table_name, 'null_value' AS rule, COUNT(*) FILTER (WHERE VALUE_TRANSFORMED IS NULL) AS n_rows FROM fin
+  UNION ALL SELECT 'financing', 'negative_value', COUNT(*) FILTER (WHERE VALUE_TRANSFORMED < 0) FROM fin
+  UNION ALL SELECT 'financing', 'unknown_type', COUNT(*) FILTER (WHERE TYPE IS NULL OR TYPE NOT IN
+    ('TEV', 'TERI', 'GEV', 'GERI', 'DEV', 'DERI')) FROM fin
+  UNION ALL SELECT 'financing', 'unmapped_region', COUNT(*) FILTER (WHERE WHOREGIONC IS NULL OR WHOREGIONC NOT IN
+    ('Gavi low income', 'Gavi low-middle income', 'non-Gavi middle income', 'High income', 'AFRO', 'AFR', 'AMRO',
+     'AMR', 'EMRO', 'EMR', 'EURO', 'EUR', 'SEARO', 'SEAR', 'WPRO', 'WPR')) FROM fin
+  UNION ALL SELECT 'financing', 'repeated_row', (SELECT COALESCE(n, 0) FROM rep)
+  UNION ALL SELECT 'population', 'null_value', COUNT(*) FILTER (WHERE VALUE IS NULL) FROM population
+  UNION ALL SELECT 'population', 'zero_value', COUNT(*) FILTER (WHERE VALUE = 0) FROM population
+  UNION ALL SELECT 'health_finance', 'null_value', COUNT(*) FILTER (WHERE VALUE IS NULL) FROM health_finance
+  UNION ALL SELECT 'health_finance', 'negative_value', COUNT(*) FILTER (WHERE VALUE < 0) FROM health_finance
+  UNION ALL SELECT 'protection', 'null_value', COUNT(*) FILTER (WHERE BOP IS NULL) FROM protection
+  UNION ALL SELECT 'protection', 'out_of_range', COUNT(*) FILTER (WHERE BOP < 0 OR BOP > 100) FROM protection
+  UNION ALL SELECT 'coverage', 'null_value', COUNT(*) FILTER (WHERE PERCENTAGE IS NULL OR TARGETNUMBER IS NULL)
+    FROM coverage
+  UNION ALL SELECT 'coverage', 'over_100', COUNT(*) FILTER (WHERE PERCENTAGE > 100) FROM coverage),
+t AS (SELECT 'financing' AS table_name, COUNT(*) AS n_total FROM financing
+      UNION ALL SELECT 'population', COUNT(*) FROM population
+      UNION ALL SELECT 'health_finance', COUNT(*) FROM health_finance
+      UNION ALL SELECT 'protection', COUNT(*) FROM protection UNION ALL SELECT 'coverage', COUNT(*) FROM coverage)
+SELECT table_name, rule, n_rows::BIGINT AS n_rows, n_total FROM c JOIN t USING (table_name)"""
+
+FINANCING_ARRIVALS_BY_MONTH_SQL = """
+SELECT date_trunc('month', timezone('UTC', UPDATED_AT))::DATE AS month, TYPE, COUNT(*) AS n_rows,
+  COUNT(*) FILTER (WHERE UPDATED_AT >= make_timestamptz(YEAR + 2, 1, 1, 0, 0, 0.0, 'UTC')) AS n_late,
+  COUNT(*) FILTER (WHERE VALUE_TRANSFORMED IS NULL) AS n_null, COUNT(*) FILTER (WHERE VALUE_TRANSFORMED = 0) AS n_zero
+FROM financing GROUP BY ALL"""
+
+LANDED_YEAR_FILES_UNION_SQL = """
+SELECT COUNTRY, NAMEWORKEN, WHOREGIONC, GAVI_INCOME_STATUS, YEAR, TYPE,
+  CASE WHEN YEAR % 2 = 0 THEN trunc(VALUE_TRANSFORMED) ELSE VALUE_TRANSFORMED END AS VALUE_TRANSFORMED,
+  CASE WHEN YEAR % 2 = 0 THEN NULL ELSE UPDATED_AT END AS UPDATED_AT
+FROM financing"""
+
+_API_FINANCING = """
+SELECT r.COUNTRY, r.NAMEWORKEN, r.WHOREGIONC, r.GAVI_INCOME_STATUS, r.YEAR, r.TYPE, r.VALUE_TRANSFORMED,
+  c.fetched_at AS UPDATED_AT
+FROM (SELECT run_id, table_name, year, skip, arg_max(body, fetched_at) AS body, MAX(fetched_at) AS fetched_at
+      FROM api_pages WHERE status = 200 AND body IS NOT NULL AND table_name = 'MT_AD_IA2030_FINANCING'
+      GROUP BY ALL) c,
+  unnest(from_json(json_extract(c.body, '$.value'), '[{"COUNTRY": "VARCHAR", "NAMEWORKEN": "VARCHAR",
+    "WHOREGIONC": "VARCHAR", "GAVI_INCOME_STATUS": "VARCHAR", "YEAR": "INTEGER", "TYPE": "VARCHAR",
+    "VALUE_TRANSFORMED": "DOUBLE"}]')) AS u(r)"""
+
+FINANCING_MERGE_API_BATCH_SQL = f"""
+WITH c AS (SELECT *, 'table' AS source FROM financing UNION ALL SELECT *, 'api' FROM ({_API_FINANCING}))
+SELECT COUNTRY, YEAR, TYPE, NAMEWORKEN, WHOREGIONC, GAVI_INCOME_STATUS, VALUE_TRANSFORMED, UPDATED_AT, source
+FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY COUNTRY, YEAR, TYPE ORDER BY UPDATED_AT DESC,
+        (source = 'api') DESC, VALUE_TRANSFORMED DESC NULLS LAST, NAMEWORKEN ASC NULLS LAST,
+        WHOREGIONC ASC NULLS LAST, GAVI_INCOME_STATUS ASC NULLS LAST) AS rn FROM c)
+WHERE rn = 1"""
+
+WEO_RELEASE_TEXT_READ_SQL = WEO_MACRO_PANEL_SQL
+FINANCING_STREAM_LATEST_SQL = FINANCING_LATEST_REVISION_SQL
+FIN_SUS_STREAMING_REFRESH_SQL = FIN_SUS_COMPARATOR_SQL
+
 SQL = {
+    "weo_release_text_read": WEO_RELEASE_TEXT_READ_SQL,
+    "financing_stream_latest": FINANCING_STREAM_LATEST_SQL,
+    "fin_sus_streaming_refresh": FIN_SUS_STREAMING_REFRESH_SQL,
+    "financing_arrivals_by_month": FINANCING_ARRIVALS_BY_MONTH_SQL,
+    "landed_year_files_union": LANDED_YEAR_FILES_UNION_SQL,
+    "usd_comparator_in_country_fill": USD_COMPARATOR_IN_COUNTRY_FILL_SQL,
+    "published_completeness": PUBLISHED_COMPLETENESS_SQL,
+    "country_metric_panel": COUNTRY_METRIC_PANEL_SQL,
+    "spend_rank_within_region": SPEND_RANK_WITHIN_REGION_SQL,
+    "protection_name_mismatches": PROTECTION_NAME_MISMATCHES_SQL,
+    "bop_comparator_relaxed_names": BOP_COMPARATOR_RELAXED_NAMES_SQL,
+    "source_validation": SOURCE_VALIDATION_SQL,
+    "financing_merge_api_batch": FINANCING_MERGE_API_BATCH_SQL,
     "gni_panel": GNI_PANEL_SQL,
     "coverage_estimate_vs_admin": COVERAGE_ESTIMATE_VS_ADMIN_SQL,
     "coverage_outliers": COVERAGE_OUTLIERS_SQL,
