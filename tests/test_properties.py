@@ -35,3 +35,25 @@ def test_comparator_ignores_partitioning(spark, rows):
     one = sorted(tuple(r) for r in comparator(df.coalesce(1), "v", range(2018, 2024), grid=3).collect())
     many = sorted(tuple(r) for r in comparator(df.repartition(7), "v", range(2018, 2024), grid=3).collect())
     assert one == many
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["R1", "R2", "R3"]), st.integers(0, 20)), min_size=1, max_size=120))
+def test_rank_within_matches_brute_force(spark, rows):
+    from vaxpanel.operators.windows import rank_within
+    data = [(g, f"c{i}", float(v)) for i, (g, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "g string, c string, v double")
+    got = {r.c: (r.rank, r.n) for r in rank_within(df, ["g"], "v", size_col="n", partitions=5).collect()}
+    for g, c, v in data:
+        same = [w for h, _, w in data if h == g]
+        assert got[c] == (1 + sum(w > v for w in same), len(same))
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 9)), min_size=1, max_size=80))
+def test_exact_median_matches_numpy(spark, rows):
+    from vaxpanel.operators.windows import exact_median
+    df = spark.createDataFrame([(k, float(v)) for k, v in rows], "k string, v double")
+    got = {r.k: r.m for r in exact_median(df, ["k"], "v", "m").collect()}
+    for k in {k for k, _ in rows}:
+        assert got[k] == float(np.median([v for kk, v in rows if kk == k]))

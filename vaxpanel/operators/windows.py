@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaxpanel.session import cut_lineage
+
 
 def first_in_order(value: str, key: str, order: str):
     """Value of the first row of each ``key`` in ``order``, even when it is NULL."""
@@ -26,7 +28,7 @@ def group_size(keys: list[str]):
 
 
 def fill_from_next_key(anchors: DataFrame, key: str, value: str | list[str], out: str | list[str], *,
-                       bucket_len: int = 2) -> DataFrame:
+                       bucket_len: int = 4) -> DataFrame:
     """For one row per ``key``: each ``value`` of the smallest key >= this one where it is non-null.
 
     Keys are compared in code-point order.  Work is split into buckets by key
@@ -44,7 +46,8 @@ def fill_from_next_key(anchors: DataFrame, key: str, value: str | list[str], out
     firsts = b.groupBy("_b").agg(*[
         F.min(F.when(F.col(v).isNotNull(), F.struct(F.col(key).alias("k"), F.col(v).alias("v")))).alias(f"_first{i}")
         for i, v in enumerate(values)])
-    # One row per distinct key prefix: a small table bounded by the number of prefixes.
+    # One row per distinct key prefix: for codes of three letters and four digits at most
+    # 26**3 * 10 rows of a prefix and two doubles, a few megabytes at most.
     after = Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
     carry = firsts.select("_b", *[F.last(F.col(f"_first{i}.v"), ignorenulls=True).over(after).alias(f"_carry{i}")
                                   for i in range(len(values))])
@@ -57,3 +60,52 @@ def previous_non_null(value: str, key: list[str], order: str):
     """Last non-null ``value`` strictly before this row within ``key`` ordered by ``order``."""
     w = Window.partitionBy(*key).orderBy(F.col(order).asc()).rowsBetween(Window.unboundedPreceding, -1)
     return F.last(F.col(value), ignorenulls=True).over(w)
+
+
+def rank_within(df: DataFrame, group: list[str], order_col: str, *, rank_col: str = "rank",
+                size_col: str | None = None, partitions: int | None = None) -> DataFrame:
+    """``1 +`` the number of rows of the same group with a strictly greater ``order_col``.
+
+    A group may be large (a region holding a third of the countries), so the
+    rows are range-partitioned on (group, value descending) instead of
+    gathered per group: each range partition ranks its own rows, and a small
+    table of per-partition group counts (at most one row per partition and
+    group) supplies the rows that precede it.  Equal sort keys always fall in
+    the same range partition, so ties share a rank.  The range-partitioned rows
+    are checkpointed to the shared checkpoint folder, so that the local ranks
+    and the partition counts see the same partition numbers.
+    """
+    spark = df.sparkSession
+    n = partitions or max(spark.sparkContext.defaultParallelism, 1)
+    order = F.col(order_col).desc()
+    ranged = cut_lineage(
+        df.repartitionByRange(n, *[F.col(g) for g in group], order).withColumn("_pid", F.spark_partition_id()))
+    local = ranged.withColumn("_local", F.rank().over(Window.partitionBy("_pid", *group).orderBy(order)))
+    counts = ranged.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", *group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+                            F.sum("_n").over(Window.partitionBy(*group)).alias("_size"))
+    out = local.join(offsets, ["_pid", *group]).withColumn(rank_col, (F.col("_local") + F.col("_offset")).cast("int"))
+    if size_col:
+        out = out.withColumn(size_col, F.col("_size").cast("int"))
+    return out.drop("_pid", "_local", "_offset", "_size")
+
+
+def exact_median(df: DataFrame, keys: list[str], value: str, out: str = "median") -> DataFrame:
+    """Exact median per ``keys`` (mean of the two middle values for an even count).
+
+    Works on the histogram of distinct values per key, so a key with many
+    repeated values never has all its rows gathered and sorted in one task.
+    """
+    hist = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(*keys).orderBy(value)
+    cum = hist.select(*keys, value, "_c", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_cum"),
+                      F.sum("_c").over(Window.partitionBy(*keys)).alias("_total"))
+    lo = F.floor((F.col("_total") + 1) / 2)
+    hi = F.floor(F.col("_total") / 2) + 1
+    def covers(rank):
+        return (F.col("_cum") >= rank) & (F.col("_cum") - F.col("_c") < rank)
+
+    return cum.groupBy(*keys).agg(
+        ((F.max(F.when(covers(lo), F.col(value))) + F.max(F.when(covers(hi), F.col(value)))) / 2).alias(out),
+        F.first("_total").alias("_n"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from vaxpanel.functions.labels import LABEL_MAP
 from vaxpanel.functions.names import relaxed_name_udf
 from vaxpanel.functions.numeric import is_finite
+from vaxpanel.operators.windows import exact_median, rank_within
 from vaxpanel.plans import financing as fin
 
 QUANTILE_ACCURACY = 10_000
@@ -114,9 +115,9 @@ def coverage_outliers(coverage: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Coverage values more than ``threshold`` median absolute deviations from the series median."""
     key = ["COUNTRY", "VACCINECODE", "COVERAGE_CATEGORY"]
     rows = coverage.where(F.col("PERCENTAGE").isNotNull())
-    med = rows.groupBy(*key).agg(F.median("PERCENTAGE").alias("med"), F.count(F.lit(1)).alias("n"))
+    med = exact_median(rows, key, "PERCENTAGE", "med").withColumnRenamed("_n", "n")
     dev = rows.join(med, key).withColumn("_d", F.abs(F.col("PERCENTAGE") - F.col("med")))
-    mad = dev.groupBy(*key).agg(F.median("_d").alias("mad"))
+    mad = exact_median(dev, key, "_d", "mad").drop("_n")
     out = dev.join(mad, key).where((F.col("n") >= 3) & (F.col("mad") > 0)
                                    & (F.col("_d") > F.lit(threshold) * F.col("mad")))
     return out.select(F.col("COUNTRY").alias("country_code"), F.col("YEAR").cast("int").alias("year"),
@@ -247,10 +248,8 @@ def spend_rank_within_region(financing: DataFrame, population: DataFrame, gni_cu
     regions = (fin.facts(financing, ["TEV", "TERI"]).where(F.col("country").isNotNull() & F.col("region").isNotNull())
                .select("country", "region").distinct())
     rows = values.join(regions, "country")
-    w = Window.partitionBy("region", "year")
-    return rows.select("region", "year", "country", "value",
-                       F.rank().over(w.orderBy(F.col("value").desc())).cast("int").alias("rank"),
-                       F.count(F.lit(1)).over(w).cast("int").alias("n_in_region"))
+    ranked = rank_within(rows, ["region", "year"], "value", rank_col="rank", size_col="n_in_region")
+    return ranked.select("region", "year", "country", "value", "rank", "n_in_region")
 
 
 def government_share_trend(financing: DataFrame) -> DataFrame:
