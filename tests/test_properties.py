@@ -57,3 +57,18 @@ def test_exact_median_matches_numpy(spark, rows):
     got = {r.k: r.m for r in exact_median(df, ["k"], "v", "m").collect()}
     for k in {k for k, _ in rows}:
         assert got[k] == float(np.median([v for kk, v in rows if kk == k]))
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "x", "y"]), st.integers(0, 10_000),
+                          st.one_of(st.none(), st.integers(0, 5))), min_size=1, max_size=150, unique_by=lambda t: (t[0], t[1])))
+def test_sequence_within_spans_partitions(spark, rows):
+    from vaxpanel.operators.windows import sequence_within
+    df = spark.createDataFrame([(k, t, None if v is None else float(v)) for k, t, v in rows], "k string, t long, v double")
+    got = {(r.k, r.t): (r.version, r.previous_value)
+           for r in sequence_within(df, ["k"], [F.col("t").asc()], "v", partitions=7).collect()}
+    for k in {k for k, _, _ in rows}:
+        series = sorted((t, v) for kk, t, v in rows if kk == k)
+        for i, (t, v) in enumerate(series):
+            prev = series[i - 1][1] if i else None
+            assert got[(k, t)] == (i + 1, None if prev is None else float(prev))

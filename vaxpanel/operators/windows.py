@@ -109,3 +109,32 @@ def exact_median(df: DataFrame, keys: list[str], value: str, out: str = "median"
     return cum.groupBy(*keys).agg(
         ((F.max(F.when(covers(lo), F.col(value))) + F.max(F.when(covers(hi), F.col(value)))) / 2).alias(out),
         F.first("_total").alias("_n"))
+
+
+def sequence_within(df: DataFrame, key: list[str], order: list, value: str, *, partitions: int | None = None,
+                    number_col: str = "version", previous_col: str = "previous_value") -> DataFrame:
+    """Row number and previous ``value`` of each row within ``key`` in ``order``.
+
+    As in :func:`rank_within`, rows are range-partitioned on (key, order) and
+    checkpointed rather than gathered per key, so a key holding a large share
+    of the rows is spread over many tasks; a table with one row per partition
+    and key carries the row counts and last values across partition borders.
+    """
+    spark = df.sparkSession
+    n = partitions or max(spark.sparkContext.defaultParallelism, 1)
+    ranged = cut_lineage(df.repartitionByRange(n, *[F.col(k) for k in key], *order)
+                         .withColumn("_pid", F.spark_partition_id()))
+    w = Window.partitionBy("_pid", *key).orderBy(*order)
+    local = ranged.withColumn("_local", F.row_number().over(w)).withColumn("_lag", F.lag(value).over(w))
+    stats = local.groupBy("_pid", *key).agg(F.count(F.lit(1)).alias("_n"),
+                                           F.max_by(F.col(value), F.col("_local")).alias("_last"))
+    before = Window.partitionBy(*key).orderBy("_pid")
+    stats = stats.select("_pid", *key,
+                         F.coalesce(F.sum("_n").over(before.rowsBetween(Window.unboundedPreceding, -1)),
+                                    F.lit(0)).alias("_offset"),
+                         F.lag("_last").over(before).alias("_prev_last"))
+    out = local.join(stats, ["_pid", *key])
+    return out.withColumns({
+        number_col: (F.col("_local") + F.col("_offset")).cast("int"),
+        previous_col: F.when(F.col("_local") == 1, F.col("_prev_last")).otherwise(F.col("_lag")),
+    }).drop("_pid", "_local", "_lag", "_offset", "_prev_last")

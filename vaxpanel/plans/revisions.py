@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vaxpanel.functions.labels import recode
 from vaxpanel.operators.revisions import FINANCING_KEY, FINANCING_PAYLOAD, latest_revision
+from vaxpanel.operators.windows import sequence_within
 
 FINANCING_COLUMNS = ["COUNTRY", "NAMEWORKEN", "WHOREGIONC", "GAVI_INCOME_STATUS", "YEAR", "TYPE",
                      "VALUE_TRANSFORMED", "UPDATED_AT"]
@@ -48,12 +49,9 @@ def financing_change_log(financing: DataFrame) -> DataFrame:
         F.col("WHOREGIONC").desc_nulls_first(),
         F.col("GAVI_INCOME_STATUS").desc_nulls_first(),
     ]
-    w = Window.partitionBy(*FINANCING_KEY).orderBy(*order)
-    prev = F.lag("VALUE_TRANSFORMED").over(w)
-    version = F.row_number().over(w)
-    return rows.select(
-        *FINANCING_KEY, version.cast("int").alias("version"), "UPDATED_AT",
-        F.col("VALUE_TRANSFORMED").alias("value"), prev.alias("previous_value"),
+    seq = sequence_within(rows, FINANCING_KEY, order, "VALUE_TRANSFORMED")
+    return seq.select(
+        *FINANCING_KEY, "version", "UPDATED_AT", F.col("VALUE_TRANSFORMED").alias("value"), "previous_value",
     ).withColumn("changed", (F.col("version") == 1) | ~F.col("value").eqNullSafe(F.col("previous_value")))
 
 
