@@ -82,3 +82,20 @@ class LandedTables:
     weo_release = property(lambda self: self._source("weo_release"))
     gni_current = property(lambda self: self._source("gni_current"))
     gni_constant = property(lambda self: self._source("gni_constant"))
+
+
+def read_prefix(spark: SparkSession, folder: str, prefix: str, schema: T.StructType) -> DataFrame:
+    """All ``<folder>/<prefix>*.parquet`` files as one table aligned by column name.
+
+    The prefix may be partial (``REF_POPULATION`` finds ``REF_POPULATIONS_2018``).
+    Files are read one by one, since their column types may differ; no match is
+    an error.
+    """
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{prefix}*.parquet")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern) or []
+    paths = sorted(str(s.getPath().toString()) for s in found)
+    if not paths:
+        raise FileNotFoundError(f"no files matching {prefix}*.parquet in {folder}")
+    return read_drifting(spark, paths, schema)
