@@ -291,7 +291,7 @@ def macro_gap_interpolation(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- publication ----------------------------------------------------------------------
 
 def publish_chart_series(spark: SparkSession, source_dir: str) -> DataFrame:
-    series = publish.chart_series(Sources(spark, source_dir))
+    series = publish.chart_series(publish.SharedFinancing(Sources(spark, source_dir)))
     path = session.table_path(spark, "chart_series")
     publish.write_series(series, path)
     stored = spark.read.schema("entity string, series map<string,double>, metric string, level string").json(path)
@@ -300,11 +300,13 @@ def publish_chart_series(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def published_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
-    return publish.published_completeness(publish.metric_comparators(Sources(spark, source_dir)))
+    return publish.published_completeness(
+        publish.metric_comparators(publish.SharedFinancing(Sources(spark, source_dir))))
 
 
 def country_metric_panel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return publish.country_metric_panel(publish.metric_comparators(Sources(spark, source_dir)))
+    return publish.country_metric_panel(
+        publish.metric_comparators(publish.SharedFinancing(Sources(spark, source_dir))))
 
 
 # --- landing the paged API --------------------------------------------------------------
@@ -394,7 +396,7 @@ def refresh(spark: SparkSession, source_dir: str, out_root: str, *, resume: bool
     stage("fiscal_indicators", lambda: macro.fiscal_indicators(spark.read.parquet(panel_path), landed.coverage)
           .write.mode("overwrite").parquet(indicators_path))
     stage("publish", lambda: publish.write_series(
-        publish.chart_series(landed, spark.read.parquet(indicators_path)), series_path))
+        publish.chart_series(publish.SharedFinancing(landed), spark.read.parquet(indicators_path)), series_path))
     stored = spark.read.schema("entity string, series map<string,double>, metric string, level string").json(series_path)
     return stored.select("metric", "level", "entity",
                          F.map_from_entries(F.array_sort(F.map_entries("series"))).alias("series"))

@@ -30,8 +30,31 @@ HEALTH_INDICATORS = ["LP", "NGDPD", "CHE_USD", "PHC_USD", "GGHED_USD", "EXT_USD"
 DIMS = ["country_code", "country", "region", "GAVI"]
 
 
+ROW_WEIGHT = "_row_weight"
+FINANCING_ROW_COLUMNS = ["COUNTRY", "NAMEWORKEN", "WHOREGIONC", "GAVI_INCOME_STATUS", "YEAR", "TYPE",
+                         "VALUE_TRANSFORMED"]
+
+
+def row_weight(df: DataFrame):
+    """How many source rows a row stands for: its ``_row_weight`` column, or 1."""
+    return F.col(ROW_WEIGHT) if ROW_WEIGHT in df.columns else F.lit(1).cast("long")
+
+
+def collapse_financing(financing: DataFrame) -> DataFrame:
+    """Financing rows that agree on every column the metrics read, as one row with a weight.
+
+    The metrics never read the update time, so repeats and revisions to the
+    same value collapse; the result can stand in for the financing table in
+    every metric plan and is much smaller than the raw rows.
+    """
+    return financing.groupBy(*FINANCING_ROW_COLUMNS).agg(F.sum(row_weight(financing)).alias(ROW_WEIGHT))
+
+
 def facts(financing: DataFrame, types: list[str] | None = None, *, recoded: bool = True) -> DataFrame:
-    """Financing rows with canonical column names, optionally limited to ``types``."""
+    """Financing rows with canonical column names, optionally limited to ``types``.
+
+    The row weight (1 for raw rows) travels along as ``_row_weight``.
+    """
     df = financing
     if types is not None:
         df = df.where(F.col("TYPE").isin(types))
@@ -43,18 +66,19 @@ def facts(financing: DataFrame, types: list[str] | None = None, *, recoded: bool
         F.col("YEAR").alias("year"),
         F.col("TYPE").alias("vaccine"),
         F.col("VALUE_TRANSFORMED").alias("expenditure"),
+        row_weight(financing).alias(ROW_WEIGHT),
     )
     return recode_columns(df, ["region", "GAVI"]) if recoded else df
 
 
 def collapse(df: DataFrame, cols: list[str], weight: str = "_w") -> DataFrame:
-    """Identical rows of ``cols`` become one row carrying their count in ``weight``."""
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(weight))
+    """Identical rows of ``cols`` become one row carrying their count (or summed row weights) in ``weight``."""
+    return df.groupBy(*cols).agg(F.sum(row_weight(df)).alias(weight))
 
 
 def entity_dimension(financing: DataFrame) -> DataFrame:
     """Distinct (code, name, region, income) tuples in published labels with their row counts."""
-    return facts(financing).groupBy(*DIMS).agg(F.count(F.lit(1)).alias("n_rows"))
+    return facts(financing).groupBy(*DIMS).agg(F.sum(ROW_WEIGHT).alias("n_rows"))
 
 
 # --- government share of vaccine spending ----------------------------------------------
@@ -82,10 +106,10 @@ def government_share_detail(financing: DataFrame) -> DataFrame:
 def government_share_pairs(financing: DataFrame) -> DataFrame:
     """TEV-GEV pairs of distinct values, weighted by how many row pairs they stand for."""
     f = facts(financing, ["TEV", "GEV"])
-    tev = collapse(f.where(F.col("vaccine") == "TEV").select(*DIMS, "year", F.col("expenditure").alias("tev")),
-                   [*DIMS, "year", "tev"], "_wt")
-    gev = collapse(f.where(F.col("vaccine") == "GEV").select("country_code", "year", F.col("expenditure").alias("gev")),
-                   ["country_code", "year", "gev"], "_wg")
+    tev = collapse(f.where(F.col("vaccine") == "TEV").select(*DIMS, "year", F.col("expenditure").alias("tev"),
+                                                              ROW_WEIGHT), [*DIMS, "year", "tev"], "_wt")
+    gev = collapse(f.where(F.col("vaccine") == "GEV").select("country_code", "year", F.col("expenditure").alias("gev"),
+                                                              ROW_WEIGHT), ["country_code", "year", "gev"], "_wg")
     pairs = salted_join(tev, gev, ["country_code", "year"])
     ratio = divide("gev", "tev", on_infinity="zero")
     return pairs.select(*DIMS, "year", (F.col("_wt") * F.col("_wg")).alias("_w"),
