@@ -72,3 +72,15 @@ def test_sequence_within_spans_partitions(spark, rows):
         for i, (t, v) in enumerate(series):
             prev = series[i - 1][1] if i else None
             assert got[(k, t)] == (i + 1, None if prev is None else float(prev))
+
+
+def test_salted_join_equals_plain_join(spark):
+    from vaxpanel.operators.skew import salted_join
+    left = spark.createDataFrame([("hot", i % 7, float(i)) for i in range(500)] + [("cold", 1, 1.0), ("lone", 2, 2.0)],
+                                 "k string, y int, v double")
+    right = spark.createDataFrame([("hot", 3, "a"), ("hot", 3, "b"), ("hot", 5, "c"), ("cold", 1, "d")],
+                                  "k string, y int, r string")
+    for how in ("inner", "left"):
+        plain = sorted(tuple(r) for r in left.join(right, ["k", "y"], how).collect())
+        salted = sorted(tuple(r) for r in salted_join(left, right, ["k", "y"], how, hot_rows=10, buckets=4).collect())
+        assert plain == salted

@@ -1,9 +1,10 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-``salted_join`` counts the rows of each key on the left side, salts the keys
-above ``hot_rows`` into ``buckets`` sub-keys on the left and replicates only
-those keys' right-side rows once per bucket.  Cold keys join as usual, so the
-right side grows by ``buckets`` times the rows of the hot keys only.
+``salted_join`` counts the rows of each key on the left side and splits each
+key above ``hot_rows`` into ``ceil(rows / hot_rows)`` sub-keys (at most
+``buckets``) on the left, replicating only that key's right-side rows once per
+sub-key.  Cold keys join as usual, so each task sees at most about
+``hot_rows`` left rows of a key and the right side grows only for hot keys.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_HOT_ROWS = 20_000
-DEFAULT_BUCKETS = 32
+DEFAULT_BUCKETS = 1024
 
 
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", *,
@@ -26,14 +27,18 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
     keys = list(keys)
+    # One row per hot key: bounded by (left rows / hot_rows), and joined, not broadcast.
     hot = (left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-           .where(F.col("_n") > hot_rows).select(*keys, F.lit(True).alias("_hot")))
+           .where(F.col("_n") > hot_rows)
+           .select(*keys, F.least(F.ceil(F.col("_n") / F.lit(hot_rows)), F.lit(buckets)).cast("int").alias("_salts")))
     salt_src = F.xxhash64(*[F.col(c) for c in left.columns])
     l2 = (left.join(hot, keys, "left")
-          .withColumn("_salt", F.when(F.col("_hot"), F.pmod(salt_src, F.lit(buckets))).otherwise(F.lit(0)))
-          .drop("_hot"))
+          .withColumn("_salt", F.when(F.col("_salts").isNotNull(), F.pmod(salt_src, F.col("_salts")))
+                      .otherwise(F.lit(0)))
+          .drop("_salts"))
     r2 = (right.join(hot, keys, "left")
-          .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1)))
+          .withColumn("_salt", F.explode(F.when(F.col("_salts").isNotNull(),
+                                                F.sequence(F.lit(0), F.col("_salts") - 1))
                                          .otherwise(F.array(F.lit(0)))))
-          .drop("_hot"))
+          .drop("_salts"))
     return l2.join(r2, keys + ["_salt"], how).drop("_salt")
