@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from vaxpanel import jobs
 from vaxpanel.plans import landing
+from vaxpanel.sources.landed import read_landed
+from vaxpanel.storage import read_latest_loads
 
 T0 = dt.datetime(2025, 1, 1, 0, 0, 0)
 
@@ -70,21 +72,21 @@ def test_landing_replaces_only_years_with_records(spark):
     second = frame(spark, "api_pages", _pages("REF_POPULATIONS", 2021, 2, run="r2", start_id=20)
                    + _pages("REF_POPULATIONS", 2022, 0, run="r2", start_id=30))
     jobs.land_tables(second, out)
-    landed = spark.read.parquet(os.path.join(out, "population"))
+    raw = read_latest_loads(spark, os.path.join(out, "population"), "YEAR")
+    landed = read_landed(spark, out, "population")
     counts = {r.YEAR: r["count"] for r in landed.groupBy("YEAR").count().collect()}
     assert counts == {2020: 3, 2021: 2}
-    assert "META.SOURCE" in landed.columns and "META.REVISION" in landed.columns
+    assert "META.SOURCE" in raw.columns and "META.REVISION" in raw.columns
 
 
 def test_landing_resumes_without_rewriting(spark):
     out = tempfile.mkdtemp(prefix="landing-")
     pages = frame(spark, "api_pages", _pages("REF_POPULATIONS", 2020, 3))
     jobs.land_tables(pages, out)
-    part = os.path.join(out, "population", "YEAR=2020")
-    before = {f: os.path.getmtime(os.path.join(part, f)) for f in os.listdir(part)}
+    table = os.path.join(out, "population")
+    before = sorted(os.listdir(table))
     jobs.land_tables(pages, out)
-    after = {f: os.path.getmtime(os.path.join(part, f)) for f in os.listdir(part)}
-    assert before == after
+    assert sorted(os.listdir(table)) == before and len(before) == 1
 
 
 def test_api_record_wins_time_tie(spark):

@@ -11,20 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaxpanel import session
+from vaxpanel import session, storage
 from vaxpanel.plans import financing as fin
 from vaxpanel.plans import macro
 from vaxpanel.sources.tables import Sources
 
 
 def _write_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace stored table ``name`` with ``df`` and return the stored rows."""
+    """Store ``df`` as the new current version of table ``name`` and return the stored rows."""
     spark = df.sparkSession
-    path = session.table_path(spark, name)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    root = session.table_path(spark, name)
+    path = storage.write_version(df, root, partition_by=partition_by)
     return spark.read.parquet(path)
 
 
@@ -292,9 +289,8 @@ def macro_gap_interpolation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def publish_chart_series(spark: SparkSession, source_dir: str) -> DataFrame:
     series = publish.chart_series(publish.SharedFinancing(Sources(spark, source_dir)))
-    path = session.table_path(spark, "chart_series")
-    publish.write_series(series, path)
-    stored = spark.read.schema("entity string, series map<string,double>, metric string, level string").json(path)
+    path = publish.write_series(series, session.table_path(spark, "chart_series"))
+    stored = spark.read.schema(publish.SERIES_SCHEMA).json(path)
     return stored.select("metric", "level", "entity",
                          F.map_from_entries(F.array_sort(F.map_entries("series"))).alias("series"))
 
@@ -315,15 +311,19 @@ from vaxpanel.plans import landing  # noqa: E402
 
 
 def land_tables(pages: DataFrame, out_root: str) -> DataFrame:
-    """Write every API table's records under ``out_root/<table>`` by YEAR; return the summary.
-
-    A table is rewritten only when its counted pages changed since the last
-    landing into ``out_root`` (recorded in ``out_root/_manifest``), so a
-    restarted landing does not rewrite finished tables.
+    """Land every API table's records under ``out_root/<table>`` by YEAR; return the summary.
+
+    Each landing appends a new load; readers take, per year, the newest load
+    that has that year (:func:`vaxpanel.storage.read_latest_loads`), so years
+    without records keep their earlier data.  A table whose counted pages did
+    not change since its last landing into ``out_root`` (recorded in
+    ``out_root/_manifest``) is not written again, so a restarted landing does
+    not rewrite finished tables.
     """
     spark = pages.sparkSession
     counted = landing.api.counted_pages(pages)
-    done = _read_manifest(spark, f"{out_root}/_manifest")
+    manifest_root = f"{out_root}/_manifest"
+    done = _read_manifest(spark, manifest_root)
     for api_table, table in landing.api_table_names().items():
         mine = counted.where(F.col("table_name") == api_table)
         mark = mine.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("run_id", "year", "skip", "body")).alias("h"))
@@ -332,20 +332,23 @@ def land_tables(pages: DataFrame, out_root: str) -> DataFrame:
         if not n or done.get(table) == fingerprint:
             continue
         recs = landing.landed_records(pages, api_table)
-        landing.write_landed(recs, f"{out_root}/{table}")
+        if recs.isEmpty():
+            continue
+        storage.write_loads(recs.repartition("YEAR"), f"{out_root}/{table}", "YEAR")
         done[table] = fingerprint
-        spark.createDataFrame([(t, f) for t, f in done.items()], "table string, fingerprint string") \
-            .coalesce(1).write.mode("overwrite").json(f"{out_root}/_manifest")
-    landing.extraction_audit(pages).write.mode("overwrite").parquet(f"{out_root}/_audit")
+        storage.write_version(
+            spark.createDataFrame(sorted(done.items()), "table string, fingerprint string").coalesce(1),
+            manifest_root, fmt="json")
+    storage.write_version(landing.extraction_audit(pages), f"{out_root}/_audit")
     return landing.landing_summary(pages)
 
 
 def _read_manifest(spark: SparkSession, path: str) -> dict[str, str]:
     try:
-        return {r["table"]: r["fingerprint"] for r in
-                spark.read.schema("table string, fingerprint string").json(path).collect()}
-    except Exception:
+        df = storage.read_latest(spark, path, fmt="json", schema="table string, fingerprint string")
+    except FileNotFoundError:
         return {}
+    return {r["table"]: r["fingerprint"] for r in df.collect()}
 
 
 def land_api_tables(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -387,30 +390,25 @@ def refresh(spark: SparkSession, source_dir: str, out_root: str, *, resume: bool
         if name in finished:
             return
         work()
-        spark.createDataFrame([(name,)], "stage string").write.mode("overwrite").json(f"{out_root}/_stages/{name}")
+        storage.write_version(spark.createDataFrame([(name,)], "stage string"), f"{out_root}/_stages/{name}",
+                              fmt="json")
         finished.add(name)
 
     stage("land", lambda: land_tables(src.api_pages, landed_root))
-    stage("macro_panel", lambda: macro.macro_panel(src.weo_release).write.mode("overwrite").parquet(panel_path))
+    stage("macro_panel", lambda: storage.write_version(macro.macro_panel(src.weo_release), panel_path))
     landed = LandedTables(spark, landed_root, source_dir)
-    stage("fiscal_indicators", lambda: macro.fiscal_indicators(spark.read.parquet(panel_path), landed.coverage)
-          .write.mode("overwrite").parquet(indicators_path))
+    stage("fiscal_indicators", lambda: storage.write_version(
+        macro.fiscal_indicators(storage.read_latest(spark, panel_path), landed.coverage), indicators_path))
     stage("publish", lambda: publish.write_series(
-        publish.chart_series(publish.SharedFinancing(landed), spark.read.parquet(indicators_path)), series_path))
-    stored = spark.read.schema("entity string, series map<string,double>, metric string, level string").json(series_path)
+        publish.chart_series(publish.SharedFinancing(landed), storage.read_latest(spark, indicators_path)),
+        series_path))
+    stored = storage.read_latest(spark, series_path, fmt="json", schema=publish.SERIES_SCHEMA)
     return stored.select("metric", "level", "entity",
                          F.map_from_entries(F.array_sort(F.map_entries("series"))).alias("series"))
 
 
 def _stages_done(spark: SparkSession, out_root: str) -> set[str]:
-    done = set()
-    for name in REFRESH_STAGES:
-        try:
-            if spark.read.schema("stage string").json(f"{out_root}/_stages/{name}").count() > 0:
-                done.add(name)
-        except Exception:
-            pass
-    return done
+    return {name for name in REFRESH_STAGES if storage.latest_version(spark, f"{out_root}/_stages/{name}")}
 
 
 def end_to_end_refresh(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -27,12 +27,6 @@ def landed_records(pages: DataFrame, api_table: str) -> DataFrame:
     return rows.withColumn("YEAR", F.coalesce(F.col("YEAR"), F.col("page_year"))).drop("page_year")
 
 
-def write_landed(records: DataFrame, path: str) -> None:
-    """Replace only the years present in ``records``; other years' files stay untouched."""
-    (records.repartition("YEAR").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("YEAR").parquet(path))
-
-
 def extraction_audit(pages: DataFrame) -> DataFrame:
     """Per run, table and year: requests, failures, re-fetched offsets, records, clean end, times."""
     key = ["run_id", "table_name", "year"]

@@ -37,8 +37,9 @@ def read_drifting(spark: SparkSession, paths: Sequence[str], schema: T.StructTyp
 
 
 def read_landed(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """A table written by the API landing, in its declared source schema (extra columns dropped)."""
-    return conform(spark.read.parquet(f"{root.rstrip('/')}/{table}"), schemas.SOURCES[table])
+    """A table written by the API landing (newest load per year), in its declared source schema."""
+    from vaxpanel.storage import read_latest_loads
+    return conform(read_latest_loads(spark, f"{root.rstrip('/')}/{table}", "YEAR"), schemas.SOURCES[table])
 
 
 def read_release_text(spark: SparkSession, path: str) -> DataFrame:
@@ -56,7 +57,7 @@ def read_release_text(spark: SparkSession, path: str) -> DataFrame:
 
 def write_release_text(release: DataFrame, path: str, files: int = 4) -> None:
     """Write a release table as tab-separated UTF-16LE text with a header, in ``files`` parts."""
-    (release.repartition(files).write.mode("overwrite")
+    (release.repartition(files).write
      .option("sep", "\t").option("header", True).option("encoding", "UTF-16LE")
      .csv(path))
 

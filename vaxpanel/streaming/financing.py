@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaxpanel import storage
 from vaxpanel.operators.revisions import FINANCING_KEY, FINANCING_PAYLOAD, winner_order
 from vaxpanel.plans import financing as fin
 from vaxpanel.plans import revisions as rev
@@ -73,10 +74,10 @@ def fin_sus_stream(rows: DataFrame, root: str, checkpoint: str) -> None:
         sums = fin.fin_sus_partial_sums(affected)
         sinks.write_batch(sums, sums_path, batch_id)
         current = sinks.current_rows(spark, sums_path, [], group=["country_code", "year"])
-        fin.fin_sus_from_partial_sums(current).write.mode("overwrite").parquet(out_path)
+        storage.write_version(fin.fin_sus_from_partial_sums(current), out_path)
 
     _run(rows.select("*"), checkpoint, handle, output_mode="append")
 
 
 def read_fin_sus(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/comparator")
+    return storage.read_latest(spark, f"{root}/comparator")

@@ -1,10 +1,10 @@
 """An idempotent upsert sink for ``foreachBatch``.
 
-Each micro-batch's rows are written as partition ``batch_id=<n>`` of a Parquet
-table with dynamic partition overwrite, so a batch replayed after a failure
-replaces its own partition and is never applied twice.  The current table is
-the newest batch's row per key.  ``compact`` folds the log into one batch to
-keep reads short.
+Each micro-batch's rows are appended as partition ``batch_id=<n>/attempt=<id>``
+of a Parquet table; nothing is overwritten or deleted.  A batch replayed after
+a failure writes a second attempt, and readers take only the newest committed
+attempt of each batch, so no batch is applied twice.  The current table is the
+newest batch's row per key.
 """
 
 from __future__ import annotations
@@ -14,14 +14,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vaxpanel.storage import list_paths, new_version_id
+
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch_id", F.lit(int(batch_id)).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+    attempt = new_version_id()
+    (df.withColumn("batch_id", F.lit(int(batch_id)).cast("long")).withColumn("attempt", F.lit(attempt))
+     .write.mode("append").partitionBy("batch_id", "attempt").parquet(path))
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """All batches, each from its newest committed attempt."""
+    newest: dict[str, str] = {}
+    for part in list_paths(spark, f"{path.rstrip('/')}/batch_id=*/attempt=*"):
+        batch, attempt = part.rsplit("/", 2)[-2:]
+        if batch not in newest or attempt > newest[batch].rsplit("/", 1)[-1]:
+            newest[batch] = part
+    if not newest:
+        raise FileNotFoundError(f"no batches under {path}")
+    return (spark.read.option("basePath", path.rstrip("/")).parquet(*sorted(newest.values()))
+            .drop("attempt"))
 
 
 def current_rows(spark: SparkSession, path: str, key: Sequence[str], *, group: Sequence[str] | None = None) -> DataFrame:
