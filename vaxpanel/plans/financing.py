@@ -254,9 +254,10 @@ def bop_comparator(financing: DataFrame, protection: DataFrame, years: list[int]
 def bop_entity_rows(financing: DataFrame, protection: DataFrame) -> DataFrame:
     """One row per (name, region, income, year) with the mean of its BOP values."""
     rows = protection_rows(financing, protection).where(F.col("n_group") > 1)
+    scaled = F.rint(F.col("BOP") * F.lit(1000.0))
     return rows.groupBy("country", "region", "GAVI", "year").agg(
-        (F.sum(F.when(F.col("BOP").isNotNull(), F.col("_w") * F.col("BOP")))
-         / F.sum(F.when(F.col("BOP").isNotNull(), F.col("_w")))).alias("BOP"))
+        (F.sum(F.when(F.col("BOP").isNotNull(), F.col("_w") * scaled))
+         / F.sum(F.when(F.col("BOP").isNotNull(), F.col("_w"))) / F.lit(1000.0)).alias("BOP"))
 
 
 def bop_comparator_entity_weighted(financing: DataFrame, protection: DataFrame,

@@ -45,9 +45,13 @@ def div(a: str, b: str, inf: str = "keep") -> str:
 
 
 def comparator_sql(rows: str, first: int, last: int, grid: bool) -> str:
-    """Comparator over a CTE text ``rows`` with columns country, region, GAVI, year, v, w."""
-    s = "w * round_even(v * 1000, 0)" if grid else "w * v"
-    unscale = "/ 1000" if grid else ""
+    """Comparator over a CTE text ``rows`` with columns country, region, GAVI, year, v, w.
+
+    Means are summed in integer units of 10^-3 (``grid``) or 10^-6.
+    """
+    unit = 1000 if grid else 1000000
+    s = f"w * round_even(v * {unit}, 0)"
+    unscale = f"/ {unit}"
     return f"""
 WITH rows AS ({rows}),
 le AS (
@@ -442,7 +446,8 @@ SELECT TYPE, YEAR, COUNT(DISTINCT CASE WHEN VALUE_TRANSFORMED IS NOT NULL THEN C
   COUNT(*) AS n_rows FROM financing GROUP BY TYPE, YEAR"""
 
 BOP_COMPARATOR_ENTITY_WEIGHTED_SQL = comparator_sql(f"""
-SELECT country, region, GAVI, year, AVG(BOP) AS v, 1 AS w FROM ({_PROTECTION_ROWS}) WHERE n_group > 1
+SELECT country, region, GAVI, year, SUM(round_even(BOP * 1000, 0)) / COUNT(BOP) / 1000 AS v, 1 AS w
+FROM ({_PROTECTION_ROWS}) WHERE n_group > 1
 GROUP BY country, region, GAVI, year""", 2018, 2023, grid=False)
 
 VACCINE_SPENT_COMPARATOR_YEARLY_DIMENSION_SQL = comparator_sql(f"""
