@@ -324,16 +324,14 @@ def land_tables(pages: DataFrame, out_root: str) -> DataFrame:
     counted = landing.api.counted_pages(pages)
     manifest_root = f"{out_root}/_manifest"
     done = _read_manifest(spark, manifest_root)
+    # One small aggregate fingerprints the counted pages of every table.
+    marks = {r.table_name: f"{r.n}:{r.h}" for r in counted.groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("run_id", "year", "skip", "body")).alias("h")).collect()}
     for api_table, table in landing.api_table_names().items():
-        mine = counted.where(F.col("table_name") == api_table)
-        mark = mine.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("run_id", "year", "skip", "body")).alias("h"))
-        n, h = mark.first()
-        fingerprint = f"{n}:{h}"
-        if not n or done.get(table) == fingerprint:
+        fingerprint = marks.get(api_table)
+        if fingerprint is None or done.get(table) == fingerprint:
             continue
         recs = landing.landed_records(pages, api_table)
-        if recs.isEmpty():
-            continue
         storage.write_loads(recs.repartition("YEAR"), f"{out_root}/{table}", "YEAR")
         done[table] = fingerprint
         storage.write_version(
