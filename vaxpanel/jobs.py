@@ -426,3 +426,7 @@ def fiscal_peer_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 def gghed_gge_imputation(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     return analytics.gghed_gge_imputation(src.health_finance, src.weo_release)
+
+
+def fin_sus_revision_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rev.fin_sus_revision_impact(Sources(spark, source_dir).financing)

@@ -617,7 +617,15 @@ WEO_RELEASE_TEXT_READ_SQL = WEO_MACRO_PANEL_SQL
 FINANCING_STREAM_LATEST_SQL = FINANCING_LATEST_REVISION_SQL
 FIN_SUS_STREAMING_REFRESH_SQL = FIN_SUS_COMPARATOR_SQL
 
+FIN_SUS_REVISION_IMPACT_SQL = f"""
+WITH cur AS ({FIN_SUS_COMPARATOR_SQL}),
+past AS ({FIN_SUS_COMPARATOR_SQL.replace("FROM financing", "FROM (SELECT * FROM financing WHERE UPDATED_AT <= TIMESTAMPTZ '2022-01-01 00:00:00+00')")})
+SELECT COALESCE(t.level, n.level) AS level, COALESCE(t.entity, n.entity) AS entity, COALESCE(t.year, n.year) AS year,
+  t.value AS value_then, n.value AS value_now, n.value - t.value AS change
+FROM past t FULL JOIN cur n ON t.level = n.level AND t.entity = n.entity AND t.year = n.year"""
+
 SQL = {
+    "fin_sus_revision_impact": FIN_SUS_REVISION_IMPACT_SQL,
     "weo_release_text_read": WEO_RELEASE_TEXT_READ_SQL,
     "financing_stream_latest": FINANCING_STREAM_LATEST_SQL,
     "fin_sus_streaming_refresh": FIN_SUS_STREAMING_REFRESH_SQL,

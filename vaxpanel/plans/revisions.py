@@ -158,3 +158,19 @@ def fin_sus_ratio_of_sums(financing: DataFrame, years: list[int] = RATIO_YEARS)
     return rows.where(F.col("entity").isNotNull()).groupBy("level", "entity", F.col("YEAR").alias("year")).agg(
         F.when(F.sum("tev") != 0, F.lit(100.0) * F.sum("gev") / F.sum("tev")).alias("share_pct"),
         F.count(F.lit(1)).alias("n_countries"))
+
+
+def fin_sus_revision_impact(financing: DataFrame, as_of: dt.datetime = SNAPSHOT_AS_OF) -> DataFrame:
+    """How the published government-share comparator moved since ``as_of`` (UTC).
+
+    ``value_then`` is the comparator over the rows that had arrived by
+    ``as_of``, ``value_now`` over all rows; ``change`` is their difference.
+    Cells present at only one moment keep NULL on the other side.
+    """
+    from vaxpanel.plans.financing import fin_sus_comparator
+    then = fin_sus_comparator(financing.where(F.col("UPDATED_AT") <= utc_timestamp(as_of)))
+    now = fin_sus_comparator(financing)
+    keys = ["level", "entity", "year"]
+    return then.withColumnRenamed("value", "value_then").join(
+        now.withColumnRenamed("value", "value_now"), keys, "full").withColumn(
+        "change", F.col("value_now") - F.col("value_then"))
