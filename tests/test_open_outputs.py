@@ -6,7 +6,6 @@ import codecs
 import os
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from vaxpanel import jobs

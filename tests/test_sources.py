@@ -5,7 +5,6 @@ Pages and files here are made up for the tests.
 
 from __future__ import annotations
 
-import json
 import os
 import tempfile
 

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaxpanel import session, storage
+from vaxpanel.plans import analytics, landing, macro, publish, quality
 from vaxpanel.plans import financing as fin
-from vaxpanel.plans import macro
+from vaxpanel.plans import revisions as rev
+from vaxpanel.sources.landed import LandedTables
 from vaxpanel.sources.tables import Sources
 
 
@@ -164,7 +166,6 @@ def fiscal_band_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- revisions ----------------------------------------------------------------------
 
-from vaxpanel.plans import revisions as rev  # noqa: E402
 
 
 def financing_latest_revision(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -203,7 +204,6 @@ def fin_sus_ratio_of_sums(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- data quality and monitors ----------------------------------------------------------
 
-from vaxpanel.plans import publish, quality  # noqa: E402
 
 
 def protection_name_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -307,7 +307,6 @@ def country_metric_panel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- landing the paged API --------------------------------------------------------------
 
-from vaxpanel.plans import landing  # noqa: E402
 
 
 def land_tables(pages: DataFrame, out_root: str) -> DataFrame:
@@ -368,7 +367,6 @@ def financing_merge_api_batch(spark: SparkSession, source_dir: str) -> DataFrame
 
 # --- end-to-end refresh -----------------------------------------------------------------
 
-from vaxpanel.sources.landed import LandedTables  # noqa: E402
 
 REFRESH_STAGES = ["land", "macro_panel", "fiscal_indicators", "publish"]
 
@@ -415,7 +413,6 @@ def end_to_end_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- model-based views ------------------------------------------------------------------
 
-from vaxpanel.plans import analytics  # noqa: E402
 
 
 def fiscal_peer_clusters(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaxpanel.functions.labels import recode
-from vaxpanel.operators.revisions import FINANCING_KEY, FINANCING_PAYLOAD, latest_revision
+from vaxpanel.operators.revisions import FINANCING_KEY, latest_revision
 from vaxpanel.operators.windows import sequence_within
 
 FINANCING_COLUMNS = ["COUNTRY", "NAMEWORKEN", "WHOREGIONC", "GAVI_INCOME_STATUS", "YEAR", "TYPE",
