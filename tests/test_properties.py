@@ -82,5 +82,9 @@ def test_salted_join_equals_plain_join(spark):
                                   "k string, y int, r string")
     for how in ("inner", "left"):
         plain = sorted(tuple(r) for r in left.join(right, ["k", "y"], how).collect())
-        salted = sorted(tuple(r) for r in salted_join(left, right, ["k", "y"], how, hot_rows=10, buckets=4).collect())
+        salted = sorted(tuple(r) for r in salted_join(left, right, ["k", "y"], how, hot_rows=10, buckets=4,
+                                                      sample_fraction=1.0).collect())
+        sampled = sorted(tuple(r) for r in salted_join(left, right, ["k", "y"], how, hot_rows=10, buckets=4,
+                                                       sample_fraction=0.3).collect())
+        assert plain == sampled
         assert plain == salted

@@ -16,10 +16,16 @@ from pyspark.sql import functions as F
 
 DEFAULT_HOT_ROWS = 20_000
 DEFAULT_BUCKETS = 1024
+# Hot keys are found on a sample: a key at the threshold shows up about
+# hot_rows * SAMPLE_FRACTION = 200 times, so it is not missed, while the
+# detection pass shuffles only a hundredth of the rows.  Salt counts need not
+# be exact: any split gives the same join result.
+SAMPLE_FRACTION = 0.01
 
 
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", *,
-                hot_rows: int = DEFAULT_HOT_ROWS, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                hot_rows: int = DEFAULT_HOT_ROWS, buckets: int = DEFAULT_BUCKETS,
+                sample_fraction: float = SAMPLE_FRACTION) -> DataFrame:
     """``left.join(right, keys, how)`` with hot keys split across ``buckets`` tasks.
 
     ``how`` is ``inner`` or ``left``; the result equals the plain join.
@@ -28,7 +34,9 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
         raise ValueError("salted_join supports inner and left joins")
     keys = list(keys)
     # One row per hot key: bounded by (left rows / hot_rows), and joined, not broadcast.
-    hot = (left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    fraction = min(1.0, max(sample_fraction, 0.0)) or 1.0
+    sampled = left.sample(withReplacement=False, fraction=fraction, seed=17) if fraction < 1.0 else left
+    hot = (sampled.groupBy(*keys).agg((F.count(F.lit(1)) / F.lit(fraction)).alias("_n"))
            .where(F.col("_n") > hot_rows)
            .select(*keys, F.least(F.ceil(F.col("_n") / F.lit(hot_rows)), F.lit(buckets)).cast("int").alias("_salts")))
     salt_src = F.xxhash64(*[F.col(c) for c in left.columns])
