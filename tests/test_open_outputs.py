@@ -69,3 +69,66 @@ def test_release_text_with_byte_order_mark(spark):
     df = read_release_text(spark, folder)
     got = sorted((r.iso, r.y2020, r.y2021) for r in df.collect())
     assert got == [("XYZ", "1,234.5", "--"), ("ÅÉÜ", "1,234.5", "--")]
+
+
+def _rank_ok(sorted_vals, q, p, n):
+    """``q`` is a group value whose rank is within 0.01 n of ceil(p n), or lies between the bound values."""
+    import math
+    target = math.ceil(p * n)
+    slack = 0.01 * n
+    lo_rank, hi_rank = max(1, math.floor(target - slack)), min(n, math.ceil(target + slack))
+    return sorted_vals[lo_rank - 1] - 1e-9 <= q <= sorted_vals[hi_rank - 1] + 1e-9
+
+
+def test_approx_quartiles_are_within_rank_bounds(spark, sf001):
+    from vaxpanel.functions.numeric import is_finite
+    from vaxpanel.plans import financing as fin
+    src = Sources(spark, sf001)
+    d = fin.spend_per_infant_detail(src.financing, src.population)
+    r = F.col("expenditure_per_infant")
+    d = d.where((F.col("vaccine") == "TEV") & is_finite(r) & F.col("region").isNotNull()
+                & F.col("year").between(2018, 2023))
+    groups = {}
+    for row in d.select("region", "year", "expenditure_per_infant").collect():
+        groups.setdefault((row.region, row.year), []).append(row.expenditure_per_infant)
+    out = jobs.approx_spend_per_infant_quantiles(spark, sf001).collect()
+    assert {(o.region, o.year) for o in out} == set(groups)
+    for o in out:
+        vals = sorted(groups[(o.region, o.year)])
+        assert o.n == len(vals)
+        for q, p in ((o.q1, 0.25), (o.median, 0.5), (o.q3, 0.75)):
+            assert _rank_ok(vals, q, p, len(vals))
+
+
+def test_approx_bop_median_within_rank_bounds(spark, sf001):
+    from vaxpanel.plans import financing as fin
+    src = Sources(spark, sf001)
+    rows = fin.protection_rows(src.financing, src.protection).where("n_group > 1 AND GAVI IS NOT NULL")
+    per = {}
+    for r in rows.where(F.col("year").between(2018, 2023)).collect():
+        if r.BOP is not None:
+            s, w = per.get((r.country, r.GAVI, r.year), (0.0, 0))
+            per[(r.country, r.GAVI, r.year)] = (s + r._w * r.BOP, w + r._w)
+    groups = {}
+    for (c, g, y), (s, w) in per.items():
+        groups.setdefault((g, y), []).append(s / w)
+    out = jobs.approx_bop_median_by_income(spark, sf001).collect()
+    assert {(o.GAVI, o.year) for o in out} == set(groups)
+    for o in out:
+        vals = sorted(groups[(o.GAVI, o.year)])
+        assert o.n == len(vals) and _rank_ok(vals, o.median, 0.5, len(vals))
+
+
+def test_refresh_equals_publication_over_landed_tables_and_resumes(spark, sf001):
+    from vaxpanel import session, storage
+    from vaxpanel.sources.landed import LandedTables
+    out = session.new_run_dir(spark, "refresh-test")
+    got = {(r.metric, r.level, r.entity): r.series for r in jobs.refresh(spark, sf001, out).collect()}
+    landed = LandedTables(spark, f"{out}/landed", sf001)
+    want = {(r.metric, r.level, r.entity): r.series for r in publish.chart_series(landed).collect()}
+    assert got == want
+    stages = sorted(os.listdir(f"{out}/_stages"))
+    before = storage.latest_version(spark, f"{out}/chart_series")
+    jobs.refresh(spark, sf001, out)
+    assert storage.latest_version(spark, f"{out}/chart_series") == before
+    assert sorted(os.listdir(f"{out}/_stages")) == stages
