@@ -147,30 +147,28 @@ def zero_dose_by_region(coverage: DataFrame, financing: DataFrame, year: int = 2
         F.sum("zerodose").alias("total"), F.count(F.lit(1)).alias("n_countries"))
 
 
-def source_rules(tables: dict[str, DataFrame]) -> list[tuple[str, str, DataFrame]]:
-    """(table, rule, violating rows) for each validation rule."""
-    out = []
-    f = tables["financing"]
+def source_rules() -> dict[str, list[tuple[str, object]]]:
+    """Per table, (rule, predicate marking a violating row) in reporting order."""
     v = F.col("VALUE_TRANSFORMED")
-    out += [("financing", "null_value", f.where(v.isNull())),
-            ("financing", "negative_value", f.where(v < 0)),
-            ("financing", "unknown_type", f.where(~F.coalesce(F.col("TYPE").isin(fin.EXPENDITURE_TYPES), F.lit(False)))),
-            ("financing", "unmapped_region",
-             f.where(F.col("WHOREGIONC").isNull() | ~F.col("WHOREGIONC").isin(list(LABEL_MAP)))),
-            ("financing", "repeated_row", repeated_copies(f))]
-    p = tables["population"]
-    out += [("population", "null_value", p.where(F.col("VALUE").isNull())),
-            ("population", "zero_value", p.where(F.col("VALUE") == 0))]
-    h = tables["health_finance"]
-    out += [("health_finance", "null_value", h.where(F.col("VALUE").isNull())),
-            ("health_finance", "negative_value", h.where(F.col("VALUE") < 0))]
-    pr = tables["protection"]
-    out += [("protection", "null_value", pr.where(F.col("BOP").isNull())),
-            ("protection", "out_of_range", pr.where((F.col("BOP") < 0) | (F.col("BOP") > 100)))]
-    c = tables["coverage"]
-    out += [("coverage", "null_value", c.where(F.col("PERCENTAGE").isNull() | F.col("TARGETNUMBER").isNull())),
-            ("coverage", "over_100", c.where(F.col("PERCENTAGE") > 100))]
-    return out
+    return {
+        "financing": [
+            ("null_value", v.isNull()),
+            ("negative_value", F.coalesce(v < 0, F.lit(False))),
+            ("unknown_type", ~F.coalesce(F.col("TYPE").isin(fin.EXPENDITURE_TYPES), F.lit(False))),
+            ("unmapped_region", ~F.coalesce(F.col("WHOREGIONC").isin(list(LABEL_MAP)), F.lit(False))),
+        ],
+        "population": [("null_value", F.col("VALUE").isNull()),
+                       ("zero_value", F.coalesce(F.col("VALUE") == 0, F.lit(False)))],
+        "health_finance": [("null_value", F.col("VALUE").isNull()),
+                           ("negative_value", F.coalesce(F.col("VALUE") < 0, F.lit(False)))],
+        "protection": [("null_value", F.col("BOP").isNull()),
+                       ("out_of_range", F.coalesce((F.col("BOP") < 0) | (F.col("BOP") > 100), F.lit(False)))],
+        "coverage": [("null_value", F.col("PERCENTAGE").isNull() | F.col("TARGETNUMBER").isNull()),
+                     ("over_100", F.coalesce(F.col("PERCENTAGE") > 100, F.lit(False)))],
+    }
+
+
+REPEATED_ROW_TABLES = ["financing"]
 
 
 def repeated_copies(df: DataFrame) -> DataFrame:
@@ -180,22 +178,40 @@ def repeated_copies(df: DataFrame) -> DataFrame:
 
 
 def source_validation(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """Violation counts per (table, rule) and the quarantined rows as JSON text."""
-    rules = source_rules(tables)
-    totals = None
-    for name, df in tables.items():
-        t = df.agg(F.count(F.lit(1)).alias("n_total")).select(F.lit(name).alias("table_name"), "n_total")
-        totals = t if totals is None else totals.unionByName(t)
-    counts = None
-    quarantine = None
-    for table, rule, bad in rules:
-        c = bad.agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "n_rows")
-        counts = c if counts is None else counts.unionByName(c)
-        q = bad.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                       F.to_json(F.struct(*bad.columns)).alias("row"))
-        quarantine = q if quarantine is None else quarantine.unionByName(q)
-    summary = counts.join(F.broadcast(totals), "table_name", "left").select("table_name", "rule", "n_rows", "n_total")
+    """Violation counts per (table, rule) with table sizes, and the quarantined rows as JSON text.
+
+    Each table is tagged with the rules its rows break in one projection, so
+    the counts and the table size come from one aggregation per table.
+    """
+    rules = source_rules()
+    summaries, quarantines = [], []
+    for table, df in tables.items():
+        table_rules = rules.get(table, [])
+        names = [r for r, _ in table_rules]
+        tags = F.filter(F.array(*[F.when(cond, F.lit(rule)) for rule, cond in table_rules]), lambda x: x.isNotNull()) \
+            if table_rules else F.array().cast("array<string>")
+        tagged = df.select(F.to_json(F.struct(*df.columns)).alias("row"), tags.alias("_rules"))
+        counts = tagged.agg(F.count(F.lit(1)).alias("n_total"),
+                            *[F.count(F.when(F.array_contains("_rules", r), 1)).alias(r) for r in names])
+        per_rule = [F.struct(F.lit(r).alias("rule"), F.col(r).alias("n_rows")) for r in names]
+        rows = counts.select(F.lit(table).alias("table_name"), F.explode(F.array(*per_rule)).alias("_r"),
+                             "n_total").select("table_name", "_r.rule", "_r.n_rows", "n_total")
+        if table in REPEATED_ROW_TABLES:
+            copies = repeated_copies(df)
+            repeated = copies.agg(F.count(F.lit(1)).alias("n_rows")).select(
+                F.lit(table).alias("table_name"), F.lit("repeated_row").alias("rule"), "n_rows")
+            totals = rows.select("table_name", "n_total").distinct()
+            rows = rows.unionByName(repeated.join(totals, "table_name"))
+            quarantines.append(copies.select(F.lit(table).alias("table_name"), F.lit("repeated_row").alias("rule"),
+                                             F.to_json(F.struct(*df.columns)).alias("row")))
+        summaries.append(rows)
+        quarantines.append(tagged.select(F.lit(table).alias("table_name"), F.explode("_rules").alias("rule"), "row"))
+    summary = summaries[0]
+    for x in summaries[1:]:
+        summary = summary.unionByName(x)
+    quarantine = quarantines[0]
+    for x in quarantines[1:]:
+        quarantine = quarantine.unionByName(x)
     return summary, quarantine
 
 
