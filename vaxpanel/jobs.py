@@ -320,7 +320,8 @@ def land_tables(pages: DataFrame, out_root: str) -> DataFrame:
     not rewrite finished tables.
     """
     spark = pages.sparkSession
-    counted = landing.api.counted_pages(pages)
+    # The counted pages feed five tables, the audit and the summary: compute them once.
+    counted = session.cut_lineage(landing.api.counted_pages(pages))
     manifest_root = f"{out_root}/_manifest"
     done = _read_manifest(spark, manifest_root)
     # One small aggregate fingerprints the counted pages of every table.
@@ -330,14 +331,14 @@ def land_tables(pages: DataFrame, out_root: str) -> DataFrame:
         fingerprint = marks.get(api_table)
         if fingerprint is None or done.get(table) == fingerprint:
             continue
-        recs = landing.landed_records(pages, api_table)
+        recs = landing.landed_records(pages, api_table, counted)
         storage.write_loads(recs.repartition("YEAR"), f"{out_root}/{table}", "YEAR")
         done[table] = fingerprint
         storage.write_version(
             spark.createDataFrame(sorted(done.items()), "table string, fingerprint string").coalesce(1),
             manifest_root, fmt="json")
-    storage.write_version(landing.extraction_audit(pages), f"{out_root}/_audit")
-    return landing.landing_summary(pages)
+    storage.write_version(landing.extraction_audit(pages, counted), f"{out_root}/_audit")
+    return landing.landing_summary(pages, counted)
 
 
 def _read_manifest(spark: SparkSession, path: str) -> dict[str, str]:

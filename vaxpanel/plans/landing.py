@@ -10,9 +10,12 @@ from vaxpanel.schemas import API_TABLES, FINANCING
 from vaxpanel.sources import api_pages as api
 
 
-def landing_summary(pages: DataFrame) -> DataFrame:
-    """Per (table, year) with records: records, non-empty counted pages, and whether a run ended."""
-    counted = api.counted_pages(pages)
+def landing_summary(pages: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+    """Per (table, year) with records: records, non-empty counted pages, and whether a run ended.
+
+    ``counted`` may pass in the already computed counted pages of ``pages``.
+    """
+    counted = api.counted_pages(pages) if counted is None else counted
     per = counted.groupBy("table_name", "year").agg(
         F.sum("n_records").alias("n_records"),
         F.count(F.when(F.col("n_records") > 0, 1)).alias("n_pages"),
@@ -21,13 +24,13 @@ def landing_summary(pages: DataFrame) -> DataFrame:
         "table_name", F.col("year").cast("int"), F.col("n_records").cast("long"), "n_pages", "complete")
 
 
-def landed_records(pages: DataFrame, api_table: str) -> DataFrame:
+def landed_records(pages: DataFrame, api_table: str, counted: DataFrame | None = None) -> DataFrame:
     """Flattened records of one API table, with ``YEAR`` from the record (or its page)."""
-    rows = api.records(api.counted_pages(pages), api_table, keep=["year"])
+    rows = api.records(api.counted_pages(pages) if counted is None else counted, api_table, keep=["year"])
     return rows.withColumn("YEAR", F.coalesce(F.col("YEAR"), F.col("page_year"))).drop("page_year")
 
 
-def extraction_audit(pages: DataFrame) -> DataFrame:
+def extraction_audit(pages: DataFrame, counted: DataFrame | None = None) -> DataFrame:
     """Per run, table and year: requests, failures, re-fetched offsets, records, clean end, times."""
     key = ["run_id", "table_name", "year"]
     ok = api.usable(pages)
@@ -38,7 +41,8 @@ def extraction_audit(pages: DataFrame) -> DataFrame:
         F.min("fetched_at").alias("first_fetch"), F.max("fetched_at").alias("last_fetch"))
     refetched = pages.groupBy(*key, "skip").agg(F.count(F.lit(1)).alias("n")).groupBy(*key).agg(
         F.count(F.when(F.col("n") > 1, 1)).alias("n_refetched"))
-    recs = api.counted_pages(pages).groupBy(*key).agg(F.sum("n_records").alias("n_records"))
+    counted = api.counted_pages(pages) if counted is None else counted
+    recs = counted.groupBy(*key).agg(F.sum("n_records").alias("n_records"))
     return base.join(refetched, key, "left").join(recs, key, "left").select(
         *key, "n_requests", "n_failed", F.coalesce("n_refetched", F.lit(0)).alias("n_refetched"),
         F.coalesce(F.col("n_records"), F.lit(0)).cast("long").alias("n_records"),
