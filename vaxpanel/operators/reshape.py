@@ -53,15 +53,3 @@ def unpivot_columns(df: DataFrame, ids: Sequence[str], columns: dict[str, object
                                 for c, label in columns.items()])).alias("_p")
     return df.select(*ids, pairs).select(*ids, f"_p.{name}", f"_p.{value}")
 
-
-def stack_pairs(df: DataFrame, ids: Sequence[str], groups: dict[str, dict[str, str]], tag: str) -> DataFrame:
-    """Turn column groups into rows: ``{"TERI": {"GE": "GERI", "TE": "TERI"}, ...}``."""
-    fields = sorted({k for g in groups.values() for k in g})
-    structs = [F.struct(F.lit(t).alias(tag), *[F.col(g[f]).alias(f) for f in fields]) for t, g in groups.items()]
-    return df.select(*ids, F.explode(F.array(*structs)).alias("_s")).select(
-        *ids, f"_s.{tag}", *[f"_s.{f}" for f in fields])
-
-
-def with_years(df: DataFrame, years: Sequence[int], name: str = "year") -> DataFrame:
-    """Every row once per listed year (a generator, not a join)."""
-    return df.withColumn(name, F.explode(F.array(*[F.lit(int(y)) for y in years])))

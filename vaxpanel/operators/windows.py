@@ -1,10 +1,10 @@
-"""Per-entity panel windows and the ordered cross-entity fill.
+"""Ordered computations over groups that may be large, without gathering a group in one task.
 
-Every window here is partitioned by an entity key, so a country's few years
-sort in one task.  The cross-entity fill (``fill_from_next_key``) never runs an
-unpartitioned window over the facts: the panel is first reduced to one row per
-key, filled inside ordered key buckets, and one carried value per bucket
-bridges the buckets.
+* ``fill_from_next_key``: the value of the next key in code-point order, filled
+  inside ordered key-prefix buckets with one carried value per bucket.
+* ``rank_within`` / ``sequence_within``: ranks and running row numbers with the
+  previous value, over range partitions with a small per-partition carry table.
+* ``exact_median``: medians from the histogram of distinct values.
 """
 
 from __future__ import annotations
@@ -15,16 +15,8 @@ from pyspark.sql import functions as F
 from vaxpanel.session import cut_lineage
 
 
-def first_in_order(value: str, key: str, order: str):
-    """Value of the first row of each ``key`` in ``order``, even when it is NULL."""
-    w = Window.partitionBy(key).orderBy(F.col(order).asc()).rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing)
-    return F.first(F.col(value), ignorenulls=False).over(w)
 
 
-def group_size(keys: list[str]):
-    """Number of rows of each group of ``keys``."""
-    return F.count(F.lit(1)).over(Window.partitionBy(*keys))
 
 
 def fill_from_next_key(anchors: DataFrame, key: str, value: str | list[str], out: str | list[str], *,
@@ -56,10 +48,6 @@ def fill_from_next_key(anchors: DataFrame, key: str, value: str | list[str], out
                                        for i, o in enumerate(outs)])
 
 
-def previous_non_null(value: str, key: list[str], order: str):
-    """Last non-null ``value`` strictly before this row within ``key`` ordered by ``order``."""
-    w = Window.partitionBy(*key).orderBy(F.col(order).asc()).rowsBetween(Window.unboundedPreceding, -1)
-    return F.last(F.col(value), ignorenulls=True).over(w)
 
 
 def rank_within(df: DataFrame, group: list[str], order_col: str, *, rank_col: str = "rank",

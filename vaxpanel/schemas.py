@@ -121,4 +121,3 @@ MACRO_SUBJECTS = [
     "PCPIPCH",
 ]
 
-COMPARATOR = _struct(("level", S), ("entity", S), ("year", I), ("value", D))

@@ -9,7 +9,6 @@ tests and single-machine runs.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -63,11 +62,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python-side file helpers can use the path."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
