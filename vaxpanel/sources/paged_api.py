@@ -17,6 +17,7 @@ importable on the executors; options named ``fetch.<name>`` are passed to it as
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import importlib
 import json
 
@@ -53,7 +54,9 @@ class PagedApiReader(DataSourceReader):
     def read(self, partition: TableYear):
         fetch = _load(self.fetch)
         skip, request = 0, 0
-        base = abs(hash((self.run_id, partition.table, partition.year))) % (1 << 40) << 16
+        # Request ids: a stable hash of (run, table, year) in the high bits, the request number below.
+        digest = hashlib.blake2b(f"{self.run_id}|{partition.table}|{partition.year}".encode(), digest_size=5)
+        base = int.from_bytes(digest.digest(), "big") << 16
         while True:
             status, body = fetch(partition.table, partition.year, skip, self.page_size, **self.fetch_args)
             if status != 200 or body is None:
