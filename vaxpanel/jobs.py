@@ -428,3 +428,7 @@ def gghed_gge_imputation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fin_sus_revision_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     return rev.fin_sus_revision_impact(Sources(spark, source_dir).financing)
+
+
+def coverage_trend_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.coverage_trend_breaks(Sources(spark, source_dir).coverage)

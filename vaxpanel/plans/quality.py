@@ -293,3 +293,24 @@ def macro_gap_interpolation(cells: DataFrame) -> DataFrame:
     fill = F.col("value").isNull() & F.col("p").isNotNull() & F.col("q").isNotNull()
     return s.select("country_code", "subject", "year",
                     F.when(fill, interp).otherwise(F.col("value")).alias("value"), fill.alias("filled"))
+
+
+def coverage_trend_breaks(coverage: DataFrame, drop_points: float = 10.0) -> DataFrame:
+    """Coverage series whose yearly mean falls by more than ``drop_points`` against the previous reported year.
+
+    Per (country, vaccine, category) and year the mean of the non-null
+    percentages is taken (repeats averaged); a break is a year whose mean is
+    below the previous reported year's mean by more than ``drop_points``.
+    Each series holds a handful of years, so the window per series is small.
+    """
+    yearly = coverage.where(F.col("PERCENTAGE").isNotNull()).groupBy(
+        F.col("COUNTRY").alias("country_code"), F.col("VACCINECODE").alias("vaccine"),
+        F.col("COVERAGE_CATEGORY").alias("category"), F.col("YEAR").alias("year")).agg(
+        F.avg("PERCENTAGE").alias("percentage"))
+    w = Window.partitionBy("country_code", "vaccine", "category").orderBy("year")
+    prev = yearly.select("*", F.lag("year").over(w).alias("previous_year"),
+                         F.lag("percentage").over(w).alias("previous_percentage"))
+    drop = F.col("previous_percentage") - F.col("percentage")
+    return prev.where(drop > drop_points).select(
+        "country_code", "vaccine", "category", F.col("year").cast("int"), "percentage",
+        F.col("previous_year").cast("int"), "previous_percentage", drop.alias("drop"))

@@ -624,7 +624,17 @@ SELECT COALESCE(t.level, n.level) AS level, COALESCE(t.entity, n.entity) AS enti
   t.value AS value_then, n.value AS value_now, n.value - t.value AS change
 FROM past t FULL JOIN cur n ON t.level = n.level AND t.entity = n.entity AND t.year = n.year"""
 
+COVERAGE_TREND_BREAKS_SQL = """
+WITH y AS (SELECT COUNTRY AS country_code, VACCINECODE AS vaccine, COVERAGE_CATEGORY AS category, YEAR AS year,
+             AVG(PERCENTAGE) AS percentage FROM coverage WHERE PERCENTAGE IS NOT NULL GROUP BY ALL),
+p AS (SELECT *, LAG(year) OVER w AS previous_year, LAG(percentage) OVER w AS previous_percentage FROM y
+      WINDOW w AS (PARTITION BY country_code, vaccine, category ORDER BY year))
+SELECT country_code, vaccine, category, year::INTEGER AS year, percentage, previous_year::INTEGER AS previous_year,
+  previous_percentage, previous_percentage - percentage AS drop
+FROM p WHERE previous_percentage - percentage > 10"""
+
 SQL = {
+    "coverage_trend_breaks": COVERAGE_TREND_BREAKS_SQL,
     "fin_sus_revision_impact": FIN_SUS_REVISION_IMPACT_SQL,
     "weo_release_text_read": WEO_RELEASE_TEXT_READ_SQL,
     "financing_stream_latest": FINANCING_STREAM_LATEST_SQL,
