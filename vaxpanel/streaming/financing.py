@@ -67,10 +67,13 @@ def fin_sus_stream(rows: DataFrame, root: str, checkpoint: str) -> None:
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         mine = batch.where(F.col("TYPE").isin("TEV", "GEV")).select(*[f.name for f in batch.schema.fields])
-        sinks.write_batch(mine, facts_path, batch_id)
+        # The fact log is partitioned by YEAR, so the rereading below can skip years the batch did not touch.
+        sinks.write_batch(mine, facts_path, batch_id, partition_by=["YEAR"])
         touched = mine.select("COUNTRY", "YEAR").distinct()
         stored = sinks.read_log(spark, facts_path).drop("batch_id")
-        affected = stored.join(touched, ["COUNTRY", "YEAR"], "left_semi")
+        years = touched.select("YEAR").distinct()  # one row per reporting year: a few dozen at most
+        affected = (stored.join(F.broadcast(years), "YEAR", "left_semi")
+                    .join(touched, ["COUNTRY", "YEAR"], "left_semi"))
         sums = fin.fin_sus_partial_sums(affected)
         sinks.write_batch(sums, sums_path, batch_id)
         current = sinks.current_rows(spark, sums_path, [], group=["country_code", "year"])

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from vaxpanel.storage import list_paths, new_version_id
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+    """Append one micro-batch; ``partition_by`` adds partition columns below the batch and attempt."""
     attempt = new_version_id()
     (df.withColumn("batch_id", F.lit(int(batch_id)).cast("long")).withColumn("attempt", F.lit(attempt))
-     .write.mode("append").partitionBy("batch_id", "attempt").parquet(path))
+     .write.mode("append").partitionBy("batch_id", "attempt", *(partition_by or [])).parquet(path))
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
