@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vaxpanel import schemas
-from vaxpanel.sources.tables import nan_to_null
+from vaxpanel.sources.tables import nan_to_null, read_source
+from vaxpanel.storage import read_latest_loads
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -38,7 +39,6 @@ def read_drifting(spark: SparkSession, paths: Sequence[str], schema: T.StructTyp
 
 def read_landed(spark: SparkSession, root: str, table: str) -> DataFrame:
     """A table written by the API landing (newest load per year), in its declared source schema."""
-    from vaxpanel.storage import read_latest_loads
     return conform(read_latest_loads(spark, f"{root.rstrip('/')}/{table}", "YEAR"), schemas.SOURCES[table])
 
 
@@ -72,7 +72,6 @@ class LandedTables:
         return read_landed(self.spark, self.landed_root, table)
 
     def _source(self, table: str) -> DataFrame:
-        from vaxpanel.sources.tables import read_source
         return read_source(self.spark, self.source_dir, table)
 
     financing = property(lambda self: self._landed("financing"))
