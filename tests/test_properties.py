@@ -88,3 +88,17 @@ def test_salted_join_equals_plain_join(spark):
                                                        sample_fraction=0.3).collect())
         assert plain == sampled
         assert plain == salted
+
+
+def test_metrics_unchanged_when_hot_keys_are_salted(spark, sf001, monkeypatch):
+    # Lower the threshold so the country holding a tenth of the rows is split across tasks.
+    from vaxpanel import jobs
+    from vaxpanel.operators import skew
+    plain = {n: sorted((tuple(r) for r in getattr(jobs, n)(spark, sf001).collect()), key=repr)
+             for n in ("fin_sus_comparator", "spend_per_infant_detail")}
+    monkeypatch.setattr(skew, "DEFAULT_HOT_ROWS", 50)
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    for n, rows in plain.items():
+        df = getattr(jobs, n)(spark, sf001)
+        assert "_salt" in df._jdf.queryExecution().analyzed().toString()
+        assert sorted((tuple(r) for r in df.collect()), key=repr) == rows, n

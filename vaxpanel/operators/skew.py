@@ -24,14 +24,17 @@ SAMPLE_FRACTION = 0.01
 
 
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", *,
-                hot_rows: int = DEFAULT_HOT_ROWS, buckets: int = DEFAULT_BUCKETS,
-                sample_fraction: float = SAMPLE_FRACTION) -> DataFrame:
+                hot_rows: int | None = None, buckets: int | None = None,
+                sample_fraction: float | None = None) -> DataFrame:
     """``left.join(right, keys, how)`` with hot keys split across ``buckets`` tasks.
 
     ``how`` is ``inner`` or ``left``; the result equals the plain join.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
+    hot_rows = DEFAULT_HOT_ROWS if hot_rows is None else hot_rows
+    buckets = DEFAULT_BUCKETS if buckets is None else buckets
+    sample_fraction = SAMPLE_FRACTION if sample_fraction is None else sample_fraction
     keys = list(keys)
     # One row per hot key: bounded by (left rows / hot_rows), and joined, not broadcast.
     fraction = min(1.0, max(sample_fraction, 0.0)) or 1.0
