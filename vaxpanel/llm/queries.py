@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaxpanel.llm import mixing, quality, search, secret_scan
+from vaxpanel.llm import extraction, language, mixing, near_dedup, packing, quality, search, secret_scan
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +46,31 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     sizes = mixing.document_sizes(_table(spark, folder, "documents"))
     mixed = mixing.with_copies(sizes, mixing.mixing_plan(sizes))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones.
+
+    The fifth whose id has a CRC-32 divisible by five is held out to measure accuracy.
+    """
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(True))
+    model = language.train(docs.where(~held_out))
+    return language.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each tokenized document lies in sequences of 2048 tokens."""
+    return packing.pack(_table(spark, folder, "documents"))
+
+
+def article_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    texts = extraction.extract(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word shingles; the least id of each is kept."""
+    groups = near_dedup.near_duplicates(_table(spark, folder, "documents"), words_per_shingle=3, percent=85)
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
