@@ -182,16 +182,17 @@ def train(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "te
 
 
 def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` after its own columns other than the text."""
-    others = [c for c in docs.columns if c != text_column]
-    schema = T.StructType([*[docs.schema[c] for c in others], T.StructField("lang_pred", T.StringType()),
+    """``docs`` with ``lang_pred`` and ``score``, which replace columns of these names."""
+    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    schema = T.StructType([*[docs.schema[c] for c in kept], T.StructField("lang_pred", T.StringType()),
                            T.StructField("score", T.DoubleType())])
+    at = kept.index(text_column)
 
     def identified(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [model.predict(text.as_py()) for text in batch.column(len(others))]
+            found = [model.predict(text.as_py()) for text in batch.column(at)]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array([f[0] for f in found], pa.string()),
+                [*batch.columns, pa.array([f[0] for f in found], pa.string()),
                  pa.array([f[1] for f in found], pa.float64())], names=schema.names)
 
-    return docs.select(*others, text_column).mapInArrow(identified, schema)
+    return docs.select(*kept).mapInArrow(identified, schema)

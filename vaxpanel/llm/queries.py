@@ -56,7 +56,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(True))
     model = language.train(docs.where(~held_out))
-    return language.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
+    return language.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
