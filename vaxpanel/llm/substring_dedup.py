@@ -109,12 +109,14 @@ class _Block:
         values, holders = np.unique(np.concatenate(own), return_counts=True)
         self.values = values
         wanted = np.union1d(values[holders > 1], repeated)
+        every = np.concatenate([anchor for _, _, anchor in found] or [wanted])
+        marks = np.split(np.isin(every, wanted), np.cumsum([len(anchor) for _, _, anchor in found])[:-1])
         #: Distinct passages in order of appearance: text -> (number, anchor, first document).
         self.passages: dict[bytes, tuple[int, int, int]] = {}
         #: Of each document the first windows and the numbers of its passages.
         self.held: list[tuple[np.ndarray, np.ndarray]] = []
-        for doc_id, data, (first, last, anchor) in zip(self.ids.tolist(), self.data, found, strict=True):
-            at = np.flatnonzero(np.isin(anchor, wanted))
+        for doc_id, data, (first, last, anchor), marked in zip(self.ids.tolist(), self.data, found, marks, strict=True):
+            at = np.flatnonzero(marked)
             numbers = [self.passages.setdefault(data[s:e + DEPTH], (len(self.passages), a, doc_id))[0]
                        for s, e, a in zip(first[at].tolist(), last[at].tolist(), anchor[at].tolist(), strict=True)]
             self.held.append((first[at], np.array(numbers, np.int64)))
