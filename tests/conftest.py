@@ -23,7 +23,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-        .config("vaxpanel.output.dir", os.path.join(scratch, "tables"))
+        .config("spark.vaxpanel.output.dir", os.path.join(scratch, "tables"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

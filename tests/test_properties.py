@@ -74,31 +74,10 @@ def test_sequence_within_spans_partitions(spark, rows):
             assert got[(k, t)] == (i + 1, None if prev is None else float(prev))
 
 
-def test_salted_join_equals_plain_join(spark):
-    from vaxpanel.operators.skew import salted_join
-    left = spark.createDataFrame([("hot", i % 7, float(i)) for i in range(500)] + [("cold", 1, 1.0), ("lone", 2, 2.0)],
-                                 "k string, y int, v double")
-    right = spark.createDataFrame([("hot", 3, "a"), ("hot", 3, "b"), ("hot", 5, "c"), ("cold", 1, "d")],
-                                  "k string, y int, r string")
-    for how in ("inner", "left"):
-        plain = sorted(tuple(r) for r in left.join(right, ["k", "y"], how).collect())
-        salted = sorted(tuple(r) for r in salted_join(left, right, ["k", "y"], how, hot_rows=10, buckets=4,
-                                                      sample_fraction=1.0).collect())
-        sampled = sorted(tuple(r) for r in salted_join(left, right, ["k", "y"], how, hot_rows=10, buckets=4,
-                                                       sample_fraction=0.3).collect())
-        assert plain == sampled
-        assert plain == salted
-
-
-def test_metrics_unchanged_when_hot_keys_are_salted(spark, sf001, monkeypatch):
-    # Lower the threshold so the country holding a tenth of the rows is split across tasks.
-    from vaxpanel import jobs
-    from vaxpanel.operators import skew
-    plain = {n: sorted((tuple(r) for r in getattr(jobs, n)(spark, sf001).collect()), key=repr)
-             for n in ("fin_sus_comparator", "spend_per_infant_detail")}
-    monkeypatch.setattr(skew, "DEFAULT_HOT_ROWS", 50)
-    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
-    for n, rows in plain.items():
-        df = getattr(jobs, n)(spark, sf001)
-        assert "_salt" in df._jdf.queryExecution().analyzed().toString()
-        assert sorted((tuple(r) for r in df.collect()), key=repr) == rows, n
+def test_means_are_rounded_once_on_their_exact_value(spark):
+    rows = [("A", "R", "G", 2020, 0.3749998), ("B", "S", "G", 2020, 0.125), ("C", "S", "H", 2020, 0.1250001)]
+    df = spark.createDataFrame(rows, "country string, region string, GAVI string, year int, v double")
+    got = {(r.level, r.entity): r.value for r in comparator(df, "v", [2020]).collect()}
+    assert got[("region", "R")] == 0.37
+    assert got[("country", "B")] == 0.12
+    assert got[("region", "S")] == 0.13

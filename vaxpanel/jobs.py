@@ -332,7 +332,7 @@ def land_tables(pages: DataFrame, out_root: str) -> DataFrame:
         if fingerprint is None or done.get(table) == fingerprint:
             continue
         recs = landing.landed_records(pages, api_table, counted)
-        storage.write_loads(recs.repartition("YEAR"), f"{out_root}/{table}", "YEAR")
+        storage.write_loads(recs.hint("rebalance", "YEAR"), f"{out_root}/{table}", "YEAR")
         done[table] = fingerprint
         storage.write_version(
             spark.createDataFrame(sorted(done.items()), "table string, fingerprint string").coalesce(1),

@@ -1 +1 @@
-"""DataFrame operators: comparator, reshaping, panel windows, skew-safe joins, revisions."""
+"""DataFrame operators: comparator, reshaping, panel windows, revisions."""

@@ -17,7 +17,6 @@ from vaxpanel.functions.labels import recode_columns
 from vaxpanel.functions.numeric import band, divide, round_half_even
 from vaxpanel.operators.comparator import comparator, comparator_from_sums, measure_sums
 from vaxpanel.operators.reshape import pivot_mean
-from vaxpanel.operators.skew import salted_join
 
 FIN_SUS_YEARS = list(range(2018, 2024))
 VACCINE_SPENT_YEARS = list(range(2018, 2024))
@@ -96,7 +95,7 @@ def government_share_detail(financing: DataFrame) -> DataFrame:
     tev = f.where(F.col("vaccine") == "TEV").select(*DIMS, "year", F.col("expenditure").alias("expenditure_tev"))
     gev = f.where(F.col("vaccine") == "GEV").select("country_code", "year",
                                                     F.col("expenditure").alias("expenditure_gev"))
-    pairs = salted_join(tev, gev, ["country_code", "year"])
+    pairs = tev.join(gev, ["country_code", "year"])
     ratio = divide("expenditure_gev", "expenditure_tev", on_infinity="zero")
     return pairs.withColumns(_share_columns(ratio)).select(
         "country_code", "country", "region", "GAVI", F.col("year").cast("int"),
@@ -110,7 +109,7 @@ def government_share_pairs(financing: DataFrame) -> DataFrame:
                                                               ROW_WEIGHT), [*DIMS, "year", "tev"], "_wt")
     gev = collapse(f.where(F.col("vaccine") == "GEV").select("country_code", "year", F.col("expenditure").alias("gev"),
                                                               ROW_WEIGHT), ["country_code", "year", "gev"], "_wg")
-    pairs = salted_join(tev, gev, ["country_code", "year"])
+    pairs = tev.join(gev, ["country_code", "year"])
     ratio = divide("gev", "tev", on_infinity="zero")
     return pairs.select(*DIMS, "year", (F.col("_wt") * F.col("_wg")).alias("_w"),
                         _share_columns(ratio)["share_pct"].alias("share_pct"))
@@ -146,7 +145,7 @@ def surviving_infants(population: DataFrame) -> DataFrame:
 def spend_per_infant_detail(financing: DataFrame, population: DataFrame) -> DataFrame:
     """Each TEV/TERI row joined to every infant row of its country-year, with the rounded ratio."""
     f = facts(financing, ["TEV", "TERI"])
-    joined = salted_join(f, surviving_infants(population), ["country_code", "year"], "left")
+    joined = f.join(surviving_infants(population), ["country_code", "year"], "left")
     ratio = round_half_even(divide("expenditure", "infants", on_infinity="keep"), 3)
     return joined.select("country_code", "country", "region", "GAVI", F.col("year").cast("int"), "vaccine",
                          "expenditure", "infants", ratio.alias("expenditure_per_infant"))
@@ -156,7 +155,7 @@ def _spend_ratio_rows(financing: DataFrame, population: DataFrame) -> DataFrame:
     """Collapsed TEV/TERI rows with their per-infant ratio and weight ``_w``."""
     f = collapse(facts(financing, ["TEV", "TERI"]), [*DIMS, "year", "vaccine", "expenditure"], "_wf")
     infants = collapse(surviving_infants(population), ["country_code", "year", "infants"], "_wi")
-    joined = salted_join(f, infants, ["country_code", "year"], "left")
+    joined = f.join(infants, ["country_code", "year"], "left")
     ratio = round_half_even(divide("expenditure", "infants", on_infinity="keep"), 3)
     return joined.select(*DIMS, "year", "vaccine", ratio.alias("ratio"),
                          (F.col("_wf") * F.coalesce(F.col("_wi"), F.lit(1))).alias("_w"))
@@ -349,7 +348,7 @@ def financing_ratios(financing: DataFrame, population: DataFrame, health_finance
     )).alias("_s")).select("country", "year", "TEV", "TERI", "_s.*")
     infants = surviving_infants(population).select("country_code", "year", F.col("infants").alias("surviving_infant"))
     dims = (base["fin"].where(F.col("country").isNotNull()).select(*DIMS, "year").distinct()
-            .join(infants, ["country_code", "year"], "left"))
+            .join(infants, ["country_code", "year"], "left").distinct())
     rows = stacked.join(base["indicators"], ["country", "year"], "inner").join(dims, ["country", "year"], "inner")
     te = F.col("TE")
     ratios = {

@@ -2,7 +2,7 @@
 
 Jobs write their stored tables under a shared folder that every executor can
 reach.  On a cluster that is the folder named by ``spark.checkpoint.dir``;
-``vaxpanel.output.dir`` overrides it for the published tables.  A local session
+``spark.vaxpanel.output.dir`` overrides it for the published tables.  A local session
 without either setting gets a fresh temporary folder, which is only meant for
 tests and single-machine runs.
 """
@@ -41,8 +41,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Folder for stored tables: ``vaxpanel.output.dir`` or ``<checkpoint>/vaxpanel``."""
-    root = spark.conf.get("vaxpanel.output.dir", None)
+    """Folder for stored tables: ``spark.vaxpanel.output.dir`` or ``<checkpoint>/vaxpanel``."""
+    root = spark.conf.get("spark.vaxpanel.output.dir", None)
     if root:
         return root.rstrip("/")
     return f"{checkpoint_root(spark)}/vaxpanel"

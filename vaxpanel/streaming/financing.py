@@ -67,6 +67,8 @@ def fin_sus_stream(rows: DataFrame, root: str, checkpoint: str) -> None:
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         mine = batch.where(F.col("TYPE").isin("TEV", "GEV")).select(*[f.name for f in batch.schema.fields])
+        if mine.isEmpty():
+            return  # nothing that the share is made of: the published result stays
         # The fact log is partitioned by YEAR, so the rereading below can skip years the batch did not touch.
         sinks.write_batch(mine, facts_path, batch_id, partition_by=["YEAR"])
         touched = mine.select("COUNTRY", "YEAR").distinct()
