@@ -12,7 +12,7 @@ levels:
 Values are rounded to two decimals on their exact binary value.  Means of
 measures that lie on a ``10**-grid`` grid are summed over integers of that unit,
 so the result does not depend on the order in which partial sums meet; other
-measures are averaged as they are.  All three
+measures use a unit of 10^-9, far below the two published places.  All three
 levels come from one aggregation keyed by (level, entity) with map-side partial
 aggregation, so a label that holds a large share of the rows never gathers its
 rows in one task.
@@ -27,11 +27,12 @@ from pyspark.sql import functions as F
 
 from vaxpanel.functions.numeric import null_if_nan, round_published
 
+FINE_GRID = 9
 LEVELS: tuple[tuple[str, str], ...] = (("region", "region"), ("gavi", "GAVI"), ("country", "country"))
 DENSE_LEVELS = ("country",)
 
 
-def measure_sums(df: DataFrame, measure: str, *, weight: str | None = None, grid: int | None = None) -> DataFrame:
+def measure_sums(df: DataFrame, measure: str, *, weight: str | None = None, grid: int | None = FINE_GRID) -> DataFrame:
     """Per-row partial sums ``_s`` (scaled value), ``_n`` (non-null count), ``_r`` (rows).
 
     Summing these columns over any grouping and dividing gives the mean, so the
@@ -89,7 +90,7 @@ def _cells(df: DataFrame, measure: str, years: Sequence[int], weight: str | None
     return _cells_from_sums(measure_sums(df, measure, weight=weight, grid=grid), years, grid)
 
 
-def comparator_from_sums(df: DataFrame, years: Sequence[int], *, grid: int | None = None) -> DataFrame:
+def comparator_from_sums(df: DataFrame, years: Sequence[int], *, grid: int | None = FINE_GRID) -> DataFrame:
     """Comparator rows from partial sums made by :func:`measure_sums` (summed per any finer key)."""
     cells = _cells_from_sums(df, list(years), grid)
     keep = F.col("has_rows") | F.col("level").isin(list(DENSE_LEVELS))
@@ -97,7 +98,7 @@ def comparator_from_sums(df: DataFrame, years: Sequence[int], *, grid: int | Non
 
 
 def comparator(df: DataFrame, measure: str, years: Sequence[int], *, weight: str | None = None,
-               grid: int | None = None) -> DataFrame:
+               grid: int | None = FINE_GRID) -> DataFrame:
     """Comparator rows ``(level, entity, year, value)`` for the window ``years``.
 
     ``grid`` = n says the measure lies on a 10^-n grid; the mean is then summed
@@ -109,7 +110,7 @@ def comparator(df: DataFrame, measure: str, years: Sequence[int], *, weight: str
 
 
 def comparator_series(df: DataFrame, measure: str, years: Sequence[int], *, weight: str | None = None,
-                      grid: int | None = None) -> DataFrame:
+                      grid: int | None = FINE_GRID) -> DataFrame:
     """One row per (level, entity) with a year-ordered ``series`` map (year as 4-digit text).
 
     Region and income entities whose rows all lie outside the window get an

@@ -47,10 +47,11 @@ def div(a: str, b: str, inf: str = "keep") -> str:
 def comparator_sql(rows: str, first: int, last: int, grid: bool) -> str:
     """Comparator over a CTE text ``rows`` with columns country, region, GAVI, year, v, w.
 
-    With ``grid`` means are summed in integer units of 10^-3.
+    Means are summed in integer units of 10^-3 (``grid``) or 10^-9.
     """
-    s = "w * round_even(v * 1000, 0)" if grid else "w * v"
-    unscale = "/ 1000" if grid else ""
+    unit = 1000 if grid else 1000000000
+    s = f"w * round_even(v * {unit}, 0)"
+    unscale = f"/ {unit}"
     return f"""
 WITH rows AS ({rows}),
 le AS (
