@@ -28,7 +28,7 @@ def test_fact_windows_are_partitioned(spark, sf001):
     for name in ["bop_comparator", "financing_change_log", "fin_sus_comparator"]:
         plan = _plan(getattr(jobs, name)(spark, sf001))
         assert "SinglePartition" not in plan, name
-    # The cross-country fill meets in one place only for its one-row-per-prefix carry table.
+    # The cross-country fill meets in one place only for its one-row-per-partition carry table.
     plan = _plan(jobs.usd_comparator(spark, sf001))
     assert plan.count("SinglePartition") <= 1
 

@@ -1,7 +1,7 @@
 """Ordered computations over groups that may be large, without gathering a group in one task.
 
 * ``fill_from_next_key``: the value of the next key in code-point order, filled
-  inside ordered key-prefix buckets with one carried value per bucket.
+  inside range partitions with one carried row per partition.
 * ``rank_within`` / ``sequence_within``: ranks and running row numbers with the
   previous value, over range partitions with a small per-partition carry table.
 * ``exact_median``: medians from the histogram of distinct values.
@@ -16,37 +16,30 @@ from vaxpanel.session import cut_lineage
 
 
 
-
-
-
-def fill_from_next_key(anchors: DataFrame, key: str, value: str | list[str], out: str | list[str], *,
-                       bucket_len: int = 4) -> DataFrame:
+def fill_from_next_key(anchors: DataFrame, key: str, value: str | list[str], out: str | list[str]) -> DataFrame:
     """For one row per ``key``: each ``value`` of the smallest key >= this one where it is non-null.
 
-    Keys are compared in code-point order.  Work is split into buckets by key
-    prefix (``bucket_len`` characters), which preserve that order; the bucket
-    summary (one row per prefix) is the only data that meets in one place.
+    Keys are compared in code-point order.  They are range-partitioned, so each
+    partition fills its own keys, and one row per partition carries what the
+    partitions after it start with.  As in :func:`rank_within`, the partitioned
+    rows are checkpointed so that both steps see the same partition numbers.
     Several value columns are filled independently in the same pass.
     Returns ``(key, *out)``.
     """
     values = [value] if isinstance(value, str) else list(value)
     outs = [out] if isinstance(out, str) else list(out)
-    b = anchors.select(F.col(key), *[F.col(v) for v in values], F.substring(F.col(key), 1, bucket_len).alias("_b"))
-    down = Window.partitionBy("_b").orderBy(F.col(key).desc()).rowsBetween(Window.unboundedPreceding, 0)
-    local = b.select(key, "_b", *[F.last(F.col(v), ignorenulls=True).over(down).alias(f"_local{i}")
-                                  for i, v in enumerate(values)])
-    firsts = b.groupBy("_b").agg(*[
-        F.min(F.when(F.col(v).isNotNull(), F.struct(F.col(key).alias("k"), F.col(v).alias("v")))).alias(f"_first{i}")
-        for i, v in enumerate(values)])
-    # One row per distinct key prefix: for codes of three letters and four digits at most
-    # 26**3 * 10 rows of a prefix and two doubles, a few megabytes at most.
-    after = Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    carry = firsts.select("_b", *[F.last(F.col(f"_first{i}.v"), ignorenulls=True).over(after).alias(f"_carry{i}")
-                                  for i in range(len(values))])
-    joined = local.join(F.broadcast(carry), "_b", "left")
-    return joined.select(F.col(key), *[F.coalesce(F.col(f"_local{i}"), F.col(f"_carry{i}")).alias(o)
-                                       for i, o in enumerate(outs)])
-
+    ranged = cut_lineage(anchors.select(key, *values).repartitionByRange(F.col(key))
+                         .withColumn("_pid", F.spark_partition_id()))
+    down = Window.partitionBy("_pid").orderBy(F.col(key).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.select(key, "_pid", *[F.last(F.col(v), ignorenulls=True).over(down).alias(f"_local{i}")
+                                         for i, v in enumerate(values)])
+    firsts = ranged.groupBy("_pid").agg(*[F.min_by(v, F.when(F.col(v).isNotNull(), F.col(key))).alias(f"_first{i}")
+                                          for i, v in enumerate(values)])
+    after = Window.orderBy(F.col("_pid").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    carry = firsts.select("_pid", *[F.last(f"_first{i}", ignorenulls=True).over(after).alias(f"_carry{i}")
+                                    for i in range(len(values))])
+    return local.join(carry, "_pid").select(key, *[F.coalesce(f"_local{i}", f"_carry{i}").alias(o)
+                                                   for i, o in enumerate(outs)])
 
 
 
