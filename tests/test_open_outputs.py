@@ -6,12 +6,13 @@ import codecs
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from vaxpanel import jobs
+from vaxpanel import jobs, session, storage
 from vaxpanel.operators.comparator import comparator
 from vaxpanel.plans import analytics, publish
-from vaxpanel.sources.landed import read_release_text
+from vaxpanel.sources.landed import LandedTables, read_release_text
 from vaxpanel.sources.tables import Sources
 
 
@@ -120,8 +121,6 @@ def test_approx_bop_median_within_rank_bounds(spark, sf001):
 
 
 def test_refresh_equals_publication_over_landed_tables_and_resumes(spark, sf001):
-    from vaxpanel import session, storage
-    from vaxpanel.sources.landed import LandedTables
     out = session.new_run_dir(spark, "refresh-test")
     got = {(r.metric, r.level, r.entity): r.series for r in jobs.refresh(spark, sf001, out).collect()}
     landed = LandedTables(spark, f"{out}/landed", sf001)
@@ -132,3 +131,27 @@ def test_refresh_equals_publication_over_landed_tables_and_resumes(spark, sf001)
     jobs.refresh(spark, sf001, out)
     assert storage.latest_version(spark, f"{out}/chart_series") == before
     assert sorted(os.listdir(f"{out}/_stages")) == stages
+
+
+def test_stopped_refresh_goes_on_and_new_input_starts_it_anew(spark, sf0001, tmp_path, monkeypatch):
+    source, out = str(tmp_path / "source"), str(tmp_path / "out")
+    for name in jobs.REFRESH_INPUTS:
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{source}/{name}.parquet")
+
+    def stop(*_):
+        raise RuntimeError("stopped before publishing")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="before publishing"):
+        patched.setattr(publish, "write_series", stop)
+        jobs.refresh(spark, source, out)
+    panel = storage.latest_version(spark, f"{out}/macro_panel")
+    assert panel and storage.latest_version(spark, f"{out}/chart_series") is None
+    jobs.refresh(spark, source, out)
+    published = storage.latest_version(spark, f"{out}/chart_series")
+    assert published and storage.latest_version(spark, f"{out}/macro_panel") == panel
+
+    release = spark.read.parquet(f"{source}/weo_release.parquet")
+    release.limit(0).write.mode("append").parquet(f"{source}/weo_release.parquet")
+    jobs.refresh(spark, source, out)
+    assert storage.latest_version(spark, f"{out}/macro_panel") > panel
+    assert storage.latest_version(spark, f"{out}/chart_series") > published

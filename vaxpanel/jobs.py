@@ -8,6 +8,8 @@ the stored table read back.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -369,28 +371,36 @@ def financing_merge_api_batch(spark: SparkSession, source_dir: str) -> DataFrame
 # --- end-to-end refresh -----------------------------------------------------------------
 
 
-REFRESH_STAGES = ["land", "macro_panel", "fiscal_indicators", "publish"]
+REFRESH_INPUTS = ["api_pages", "weo_release", "gni_current", "gni_constant"]
+STAGES_SCHEMA = "inputs string, finished array<string>"
 
 
 def refresh(spark: SparkSession, source_dir: str, out_root: str, *, resume: bool = True) -> DataFrame:
     """Land API pages, parse the release, derive indicators and republish the five metrics.
 
-    Each finished stage leaves a marker under ``out_root/_stages``; with
-    ``resume`` a restarted refresh skips the stages already finished.
+    ``out_root/_stages`` keeps the finished stages with a fingerprint of the source
+    files.  With ``resume`` a restarted refresh skips the stages already finished
+    over the same files; changed files start it anew.
     """
     src = Sources(spark, source_dir)
     landed_root, panel_path = f"{out_root}/landed", f"{out_root}/macro_panel"
     indicators_path, series_path = f"{out_root}/fiscal_indicators", f"{out_root}/chart_series"
-    finished = _stages_done(spark, out_root) if resume else set()
+    inputs = storage.fingerprint(spark, [f"{source_dir.rstrip('/')}/{t}.parquet" for t in REFRESH_INPUTS])
+    finished = _stages_done(spark, out_root, inputs) if resume else []
+
+    def note_stages():
+        storage.write_version(spark.createDataFrame([(inputs, finished)], STAGES_SCHEMA).coalesce(1),
+                              f"{out_root}/_stages", fmt="json")
 
     def stage(name, work):
         if name in finished:
             return
         work()
-        storage.write_version(spark.createDataFrame([(name,)], "stage string"), f"{out_root}/_stages/{name}",
-                              fmt="json")
-        finished.add(name)
+        finished.append(name)
+        note_stages()
 
+    if not finished:
+        note_stages()  # from here on, stages finished over other files no longer count
     stage("land", lambda: land_tables(src.api_pages, landed_root))
     stage("macro_panel", lambda: storage.write_version(macro.macro_panel(src.weo_release), panel_path))
     landed = LandedTables(spark, landed_root, source_dir)
@@ -404,12 +414,17 @@ def refresh(spark: SparkSession, source_dir: str, out_root: str, *, resume: bool
                          F.map_from_entries(F.array_sort(F.map_entries("series"))).alias("series"))
 
 
-def _stages_done(spark: SparkSession, out_root: str) -> set[str]:
-    return {name for name in REFRESH_STAGES if storage.latest_version(spark, f"{out_root}/_stages/{name}")}
+def _stages_done(spark: SparkSession, out_root: str, inputs: str) -> list[str]:
+    if storage.latest_version(spark, f"{out_root}/_stages") is None:
+        return []
+    last = storage.read_latest(spark, f"{out_root}/_stages", fmt="json", schema=STAGES_SCHEMA).first()
+    return list(last.finished) if last.inputs == inputs else []
 
 
 def end_to_end_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    return refresh(spark, source_dir, session.new_run_dir(spark, "refresh"))
+    """Refresh the tables kept for ``source_dir``, going on where a stopped refresh left off."""
+    folder = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    return refresh(spark, source_dir, session.table_path(spark, f"refresh/{folder}"))
 
 
 # --- model-based views ------------------------------------------------------------------
