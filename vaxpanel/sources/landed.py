@@ -55,9 +55,9 @@ def read_release_text(spark: SparkSession, path: str) -> DataFrame:
             .csv(path))
 
 
-def write_release_text(release: DataFrame, path: str, files: int = 4) -> None:
-    """Write a release table as tab-separated UTF-16LE text with a header, in ``files`` parts."""
-    (release.repartition(files).write
+def write_release_text(release: DataFrame, path: str) -> None:
+    """Write a release table as tab-separated UTF-16LE text with a header, one file for each of its partitions."""
+    (release.write
      .option("sep", "\t").option("header", True).option("encoding", "UTF-16LE")
      .csv(path))
 
