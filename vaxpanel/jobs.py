@@ -422,7 +422,10 @@ def _stages_done(spark: SparkSession, out_root: str, inputs: str) -> list[str]:
 
 
 def end_to_end_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Refresh the tables kept for ``source_dir``, going on where a stopped refresh left off."""
+    """Refresh the tables kept for ``source_dir``, going on where a stopped refresh left off.
+
+    Over unchanged files a finished refresh is not repeated: its stored publication is returned.
+    """
     folder = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
     return refresh(spark, source_dir, session.table_path(spark, f"refresh/{folder}"))
 
