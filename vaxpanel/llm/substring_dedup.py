@@ -29,6 +29,7 @@ empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -96,10 +97,22 @@ def repeated_windows(text: bytes, starts: np.ndarray, owners: np.ndarray) -> np.
     return repeated
 
 
+def _by_bucket(bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The positions that each bucket gets."""
+    order = np.argsort(bucket, kind="stable")
+    cuts = np.flatnonzero(np.diff(bucket[order])) + 1
+    for part in np.split(order, cuts) if len(order) else []:
+        yield int(bucket[part[0]]), part
+
+
 class _Block:
-    """The documents of a block, in the order of their ids, and the passages that may repeat."""
+    """The documents of a block, in the order of their ids, and the passages that may repeat.
 
-    def __init__(self, docs: pa.Table, repeated: np.ndarray):
+    ``received`` says which anchors other blocks have too; without it none counts as such.
+    """
+
+    def __init__(self, docs: pa.Table, buckets: int, received: pa.Table | None = None):
+        self.buckets = buckets
         ids = docs["doc_id"].fill_null(_NO_ID).to_numpy()
         self.order = np.argsort(ids, kind="stable")
         self.ids = ids[self.order]
@@ -108,7 +121,12 @@ class _Block:
         own = [np.unique(values) for _, _, values in found] or [np.zeros(0, np.uint64)]
         values, holders = np.unique(np.concatenate(own), return_counts=True)
         self.values = values
-        wanted = np.union1d(values[holders > 1], repeated)
+        several = holders > 1
+        elsewhere = {} if received is None else _answers(received, step=1)
+        for bucket, part in self.anchors_by_bucket():
+            if bucket in elsewhere:
+                several[part] |= np.unpackbits(np.frombuffer(elsewhere[bucket], np.uint8), count=len(part)).astype(bool)
+        wanted = values[several]
         every = np.concatenate([anchor for _, _, anchor in found] or [wanted])
         marks = np.split(np.isin(every, wanted), np.cumsum([len(anchor) for _, _, anchor in found])[:-1])
         #: Distinct passages in order of appearance: text -> (number, anchor, first document).
@@ -121,13 +139,11 @@ class _Block:
                        for s, e, a in zip(first[at].tolist(), last[at].tolist(), anchor[at].tolist(), strict=True)]
             self.held.append((first[at], np.array(numbers, np.int64)))
 
-    def by_bucket(self, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
-        """The numbers of the passages that each bucket gets."""
-        bucket = np.array([a % buckets for _, a, _ in self.passages.values()], np.int64)
-        order = np.argsort(bucket, kind="stable")
-        cuts = np.flatnonzero(np.diff(bucket[order])) + 1
-        for part in np.split(order, cuts) if len(order) else []:
-            yield int(bucket[part[0]]), part
+    def anchors_by_bucket(self) -> Iterator[tuple[int, np.ndarray]]:
+        return _by_bucket((self.values % np.uint64(self.buckets)).astype(np.int64))
+
+    def passages_by_bucket(self) -> Iterator[tuple[int, np.ndarray]]:
+        return _by_bucket(np.array([a % self.buckets for _, a, _ in self.passages.values()], np.int64))
 
 
 def _packed(rows: list[tuple[int, int, int, bytes]]) -> pa.Table:
@@ -136,60 +152,70 @@ def _packed(rows: list[tuple[int, int, int, bytes]]) -> pa.Table:
                      pa.array(packed, pa.binary())], names=["block", "bucket", "step", "packed"])
 
 
-def _repeated_anchors(received: pa.Table) -> np.ndarray:
-    parts = [p.as_py() for p, step in zip(received["packed"], received["step"].to_pylist(), strict=True) if step == 1]
-    return np.frombuffer(b"".join(parts), np.uint64)
+def _answers(received: pa.Table, step: int) -> dict[int, bytes]:
+    """What each bucket says about the anchors (step 1) or passages (step 2) that it got from a block."""
+    return {bucket: packed.as_py() for bucket, of, packed in zip(
+        received["bucket"].to_pylist(), received["step"].to_pylist(), received["packed"], strict=True) if of == step}
 
 
 def _send_anchors(docs: pa.Table, buckets: int) -> pa.Table:
-    """The distinct anchors of a block, one row for each bucket."""
-    values = _Block(docs, np.zeros(0, np.uint64)).values
-    bucket = (values % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    parts = np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else []
-    block = docs["block"][0].as_py()
-    return _packed([(block, int(bucket[p[0]]), 0, values[p].tobytes()) for p in parts])
+    """The distinct anchors of a block, one row for each bucket.
+
+    The upper half of each hash is enough: where two anchors of a bucket share it, a few
+    passages more are compared.
+    """
+    block = _Block(docs, buckets)
+    halves = (block.values >> np.uint64(32)).astype(np.uint32)
+    return _packed([(docs["block"][0].as_py(), bucket, 0, halves[part].tobytes())
+                    for bucket, part in block.anchors_by_bucket()])
 
 
 def _find_repeated_anchors(received: pa.Table) -> pa.Table:
-    """For each block those of its anchors that another block has too."""
-    parts = [np.frombuffer(p.as_py(), np.uint64) for p in received["packed"]]
+    """For each block one bit for every anchor it sent: whether another block has it too."""
+    parts = [np.frombuffer(p.as_py(), np.uint32) for p in received["packed"]]
     _, position, holders = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
     several = np.split(holders[position] > 1, np.cumsum([len(p) for p in parts])[:-1])
-    return _packed([(block, bucket, 1, part[kept].tobytes()) for block, bucket, part, kept in zip(
-        received["block"].to_pylist(), received["bucket"].to_pylist(), parts, several, strict=True) if kept.any()])
+    return _packed([(block, bucket, 1, np.packbits(kept).tobytes()) for block, bucket, kept in zip(
+        received["block"].to_pylist(), received["bucket"].to_pylist(), several, strict=True) if kept.any()])
 
 
 def _send_passages(docs: pa.Table, received: pa.Table, buckets: int) -> pa.Table:
     """The distinct passages of a block that may repeat, with the first document of each."""
-    block = _Block(docs, _repeated_anchors(received))
+    block = _Block(docs, buckets, received)
     texts, rows = list(block.passages), []
     owners = np.array([d for _, _, d in block.passages.values()], np.int64)
-    for bucket, part in block.by_bucket(buckets):
+    for bucket, part in block.passages_by_bucket():
         chosen = [texts[i] for i in part]
-        lengths = np.array([len(t) for t in chosen], np.int64)
-        head = np.concatenate([[len(part)], lengths, owners[part]]).astype(np.int64)
-        rows.append((docs["block"][0].as_py(), bucket, 0, head.tobytes() + b"".join(chosen)))
+        head = np.int64(len(part)).tobytes() + owners[part].tobytes() + bytes(map(len, chosen))
+        rows.append((docs["block"][0].as_py(), bucket, 0, head + b"".join(chosen)))
     return _packed(rows)
 
 
 def _sort_passages(received: pa.Table) -> pa.Table:
-    """For each passage received the set of its windows that a smaller document holds, as bits."""
-    texts, lengths, owners, counts = [], [], [], []
+    """For each passage received the set of its windows that a smaller document holds, as bits.
+
+    Passages that several blocks sent are sorted once, for the least document that holds them.
+    """
+    known: dict[bytes, int] = {}
+    numbers, owners, counts = [], [], []
     for packed in received["packed"]:
         data = packed.as_py()
         n = int(np.frombuffer(data, np.int64, 1)[0])
-        lengths.append(np.frombuffer(data, np.int64, n, 8))
-        owners.append(np.frombuffer(data, np.int64, n, 8 + 8 * n))
-        texts.append(data[8 + 16 * n:])
+        owners.append(np.frombuffer(data, np.int64, n, 8))
+        edges = 8 + 9 * n + np.r_[0, np.cumsum(np.frombuffer(data, np.uint8, n, 8 + 8 * n), dtype=np.int64)]
+        numbers += [known.setdefault(data[start:end], len(known)) for start, end in pairwise(edges.tolist())]
         counts.append(n)
-    length, owner = np.concatenate(lengths), np.concatenate(owners)
+    number, owner = np.array(numbers, np.int64), np.concatenate(owners)
+    least = np.full(len(known), _NO_ID)
+    np.minimum.at(least, number, owner)
+    length = np.array([len(text) for text in known], np.int64)
     windows = length - DEPTH + 1
     first = np.cumsum(windows) - windows
     within = np.arange(windows.sum()) - np.repeat(first, windows)
     starts = np.repeat(np.cumsum(length) - length, windows) + within
-    repeated = repeated_windows(b"".join(texts), starts, np.repeat(owner, windows))
-    bits = np.add.reduceat(repeated.astype(np.int64) << within, first).astype(np.int32)
+    repeated = repeated_windows(b"".join(known), starts, np.repeat(least, windows))
+    bits = np.add.reduceat(repeated.astype(np.int64) << within, first)
+    bits = np.where(least[number] < owner, (1 << windows[number]) - 1, bits[number]).astype(np.int32)
     return _packed([(block, bucket, 2, part.tobytes()) for block, bucket, part in zip(
         received["block"].to_pylist(), received["bucket"].to_pylist(), np.split(bits, np.cumsum(counts)[:-1]), strict=True)])
 
@@ -206,11 +232,10 @@ def _removed_bytes(length: int, first: np.ndarray, bits: np.ndarray) -> np.ndarr
 
 def _cut(docs: pa.Table, received: pa.Table, buckets: int) -> pa.Table:
     """Every document of a block with its removed spans and what is left."""
-    block = _Block(docs, _repeated_anchors(received))
-    answers = {bucket: packed.as_py() for bucket, step, packed in zip(
-        received["bucket"].to_pylist(), received["step"].to_pylist(), received["packed"], strict=True) if step == 2}
+    block = _Block(docs, buckets, received)
+    answers = _answers(received, step=2)
     bits = np.zeros(len(block.passages), np.int64)
-    for bucket, part in block.by_bucket(buckets):
+    for bucket, part in block.passages_by_bucket():
         bits[part] = np.frombuffer(answers[bucket], np.int32)
     owner = np.array([d for _, _, d in block.passages.values()], np.int64)
     whole = np.array([(1 << (len(text) - DEPTH + 1)) - 1 for text in block.passages], np.int64)
