@@ -89,6 +89,39 @@ def test_landing_resumes_without_rewriting(spark):
     assert sorted(os.listdir(table)) == before and len(before) == 1
 
 
+def test_landing_writes_only_changed_years(spark):
+    out = tempfile.mkdtemp(prefix="landing-")
+    kept, old = _pages("REF_POPULATIONS", 2020, 3), _pages("REF_POPULATIONS", 2021, 4, start_id=10)
+    jobs.land_tables(frame(spark, "api_pages", kept + old), out)
+    new = _pages("REF_POPULATIONS", 2021, 6, start_id=20)
+    jobs.land_tables(frame(spark, "api_pages", kept + new), out)
+    table = os.path.join(out, "population")
+    first, second = sorted(os.listdir(table))
+    years = [sorted(d for d in os.listdir(os.path.join(table, load)) if d.startswith("YEAR=")) for load in (first, second)]
+    assert years == [["YEAR=2020", "YEAR=2021"], ["YEAR=2021"]]
+    counts = {r.YEAR: r["count"] for r in read_landed(spark, out, "population").groupBy("YEAR").count().collect()}
+    assert counts == {2020: 3, 2021: 6}
+
+
+def _financing_page(value, at):
+    rec = {"COUNTRY": "AAA", "YEAR": 2020, "TYPE": "TEV", "VALUE_TRANSFORMED": value}
+    return {"request_id": 1, "run_id": "r", "table_name": "MT_AD_IA2030_FINANCING", "year": 2020, "skip": 0,
+            "fetched_at": at, "status": 200, "body": json.dumps({"value": [rec]})}
+
+
+def test_batches_merge_in_turn(spark):
+    folder = tempfile.mkdtemp(prefix="batches-")
+    frame(spark, "financing", [
+        {"COUNTRY": c, "YEAR": 2020, "TYPE": "TEV", "VALUE_TRANSFORMED": 1.0, "UPDATED_AT": T0} for c in ("AAA", "BBB")]
+    ).write.parquet(f"{folder}/financing.parquet")
+    day = dt.timedelta(days=1)
+    # The second batch is older than the first, the third newer: the first counts until the third comes.
+    for value, at, want in ((2.0, T0 + 2 * day, 2.0), (3.0, T0 + day, 2.0), (4.0, T0 + 3 * day, 4.0)):
+        frame(spark, "api_pages", [_financing_page(value, at)]).write.mode("overwrite").parquet(f"{folder}/api_pages.parquet")
+        got = {r.COUNTRY: (r.VALUE_TRANSFORMED, r.source) for r in jobs.financing_merge_api_batch(spark, folder).collect()}
+        assert got == {"AAA": (want, "api"), "BBB": (1.0, "table")}
+
+
 def test_api_record_wins_time_tie(spark):
     fin = frame(spark, "financing", [
         {"COUNTRY": "AAA", "YEAR": 2020, "TYPE": "TEV", "VALUE_TRANSFORMED": 1.0, "UPDATED_AT": T0},

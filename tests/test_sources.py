@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from tests import fake_api
 from vaxpanel.operators.relational import join_on
 from vaxpanel.plans import landing
-from vaxpanel.schemas import FINANCING
+from vaxpanel.schemas import FINANCING, GNI_CURRENT
 from vaxpanel.sources import paged_api
-from vaxpanel.sources.landed import read_prefix
+from vaxpanel.sources.landed import read_income_text, read_prefix
 
 
 def test_paged_source_reads_until_an_empty_page(spark):
@@ -45,6 +45,15 @@ def test_prefix_read_aligns_drifting_files(spark):
         read_prefix(spark, root, "REF_POPULATION", FINANCING)
 
 
+def test_income_text_goes_by_column_name(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="income-"), "current_gni.csv")
+    with open(path, "w") as f:
+        f.write("note,year,current_gni_usd,country_code\nx,2020,12.5,AAA\n,2021,,BBB\n")
+    df = read_income_text(spark, path, GNI_CURRENT)
+    assert df.schema == GNI_CURRENT
+    assert sorted(map(tuple, df.collect())) == [("AAA", 2020, 12.5), ("BBB", 2021, None)]
+
+
 def test_null_safe_join_matches_missing_keys(spark):
     left = spark.createDataFrame([("a", None, 1), ("b", "x", 2)], "k string, j string, lv int")
     right = spark.createDataFrame([("a", None, 10), ("b", "x", 20)], "k string, j string, rv int")

@@ -17,7 +17,7 @@ from vaxpanel import session, storage
 from vaxpanel.plans import analytics, landing, macro, publish, quality
 from vaxpanel.plans import financing as fin
 from vaxpanel.plans import revisions as rev
-from vaxpanel.sources.landed import LandedTables
+from vaxpanel.sources.landed import LandedTables, YearFileTables
 from vaxpanel.sources.tables import Sources
 
 
@@ -289,14 +289,24 @@ def macro_gap_interpolation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- publication ----------------------------------------------------------------------
 
-def publish_chart_series(spark: SparkSession, source_dir: str) -> DataFrame:
-    series = publish.chart_series(publish.SharedFinancing(Sources(spark, source_dir)))
-    path = publish.write_series(series, session.table_path(spark, "chart_series"))
+def _publish(spark: SparkSession, tables, name: str) -> DataFrame:
+    """Write the chart series of ``tables`` as stored table ``name`` and return the stored rows."""
+    series = publish.chart_series(publish.SharedFinancing(tables))
+    path = publish.write_series(series, session.table_path(spark, name))
     stored = spark.read.schema(publish.SERIES_SCHEMA).json(path)
     return stored.select("metric", "level", "entity",
                          F.map_from_entries(F.array_sort(F.map_entries("series"))).alias("series"))
 
 
+def publish_chart_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _publish(spark, Sources(spark, source_dir), "chart_series")
+
+
+def publish_from_year_files(spark: SparkSession, folder: str, source_dir: str) -> DataFrame:
+    """Publish from per-year Parquet files and income text files in ``folder``; the release is in ``source_dir``."""
+    return _publish(spark, YearFileTables(spark, folder, source_dir), "chart_series_of_year_files")
+
+
 def published_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish.published_completeness(
         publish.metric_comparators(publish.SharedFinancing(Sources(spark, source_dir))))
@@ -311,44 +321,56 @@ def country_metric_panel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 
+MANIFEST_SCHEMA = "table string, year int, fingerprint string"
+
+
 def land_tables(pages: DataFrame, out_root: str) -> DataFrame:
     """Land every API table's records under ``out_root/<table>`` by YEAR; return the summary.
 
     Each landing appends a new load; readers take, per year, the newest load
     that has that year (:func:`vaxpanel.storage.read_latest_loads`), so years
-    without records keep their earlier data.  A table whose counted pages did
-    not change since its last landing into ``out_root`` (recorded in
-    ``out_root/_manifest``) is not written again, so a restarted landing does
-    not rewrite finished tables.
+    without records keep their earlier data.  Table-years whose counted pages
+    did not change since their last landing into ``out_root`` (recorded in
+    ``out_root/_manifest``) are not written again, so a restarted landing goes
+    on where it stopped.
     """
     spark = pages.sparkSession
     # The counted pages feed five tables, the audit and the summary: compute them once.
     counted = session.cut_lineage(landing.api.counted_pages(pages))
     manifest_root = f"{out_root}/_manifest"
     done = _read_manifest(spark, manifest_root)
-    # One small aggregate fingerprints the counted pages of every table.
-    marks = {r.table_name: f"{r.n}:{r.h}" for r in counted.groupBy("table_name").agg(
-        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("run_id", "year", "skip", "body")).alias("h")).collect()}
+    # One small aggregate fingerprints the counted pages of every table and year.
+    marks = {(r.table_name, r.year): f"{r.n}:{r.h}" for r in counted.groupBy("table_name", "year").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("run_id", "skip", "body")).alias("h")).collect()}
     for api_table, table in landing.api_table_names().items():
-        fingerprint = marks.get(api_table)
-        if fingerprint is None or done.get(table) == fingerprint:
+        new = {(table, year): mark for (name, year), mark in marks.items()
+               if name == api_table and done.get((table, year)) != mark}
+        if not new:
             continue
         recs = landing.landed_records(pages, api_table, counted)
+        if any(known == table for known, _ in done):
+            recs = _records_of_changed_years(recs, counted, api_table, [year for _, year in new])
         storage.write_loads(recs.hint("rebalance", "YEAR"), f"{out_root}/{table}", "YEAR")
-        done[table] = fingerprint
-        storage.write_version(
-            spark.createDataFrame(sorted(done.items()), "table string, fingerprint string").coalesce(1),
-            manifest_root, fmt="json")
+        done.update(new)
+        storage.write_version(spark.createDataFrame([(*key, mark) for key, mark in done.items()], MANIFEST_SCHEMA)
+                              .coalesce(1), manifest_root, fmt="json")
     storage.write_version(landing.extraction_audit(pages, counted), f"{out_root}/_audit")
     return landing.landing_summary(pages, counted)
 
 
-def _read_manifest(spark: SparkSession, path: str) -> dict[str, str]:
-    try:
-        df = storage.read_latest(spark, path, fmt="json", schema="table string, fingerprint string")
-    except FileNotFoundError:
+def _records_of_changed_years(recs: DataFrame, counted: DataFrame, api_table: str, years: list[int | None]) -> DataFrame:
+    """All records of the years that the changed pages have records of, whichever page holds them."""
+    changed = counted.where(F.col("year").isin([y for y in years if y is not None])
+                            | (F.col("year").isNull() & F.lit(None in years)))
+    touched = landing.landed_records(changed, api_table, changed).select("YEAR").distinct()
+    return recs.join(touched.withColumnRenamed("YEAR", "_year"), F.col("YEAR").eqNullSafe(F.col("_year")), "left_semi")
+
+
+def _read_manifest(spark: SparkSession, path: str) -> dict[tuple[str, int | None], str]:
+    if storage.latest_version(spark, path) is None:
         return {}
-    return {r["table"]: r["fingerprint"] for r in df.collect()}
+    stored = storage.read_latest(spark, path, fmt="json", schema=MANIFEST_SCHEMA)
+    return {(r.table, r.year): r.fingerprint for r in stored.collect()}
 
 
 def land_api_tables(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -361,9 +383,17 @@ def api_extraction_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def financing_merge_api_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the API's financing records into the stored table of latest revisions.
+
+    The stored table starts from the financing file; every further batch builds on the last
+    merge, until that file changes.
+    """
     src = Sources(spark, source_dir)
-    merged = landing.merge_api_batch(src.financing, src.api_pages)
-    return _write_table(merged, "financing_merged", ["YEAR"]).select(
+    mark = storage.fingerprint(spark, [f"{source_dir.rstrip('/')}/financing.parquet"])
+    root = f"financing_merged/{hashlib.sha256(mark.encode()).hexdigest()[:16]}"
+    first = storage.latest_version(spark, session.table_path(spark, root)) is None
+    stored = src.financing if first else storage.read_latest(spark, session.table_path(spark, root))
+    return _write_table(landing.merge_api_batch(stored, src.api_pages), root, ["YEAR"]).select(
         "COUNTRY", "YEAR", "TYPE", "NAMEWORKEN", "WHOREGIONC", "GAVI_INCOME_STATUS", "VALUE_TRANSFORMED",
         "UPDATED_AT", "source")
 

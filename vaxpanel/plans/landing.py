@@ -57,9 +57,13 @@ def api_financing_candidates(pages: DataFrame) -> DataFrame:
 
 
 def merge_api_batch(financing: DataFrame, pages: DataFrame) -> DataFrame:
-    """Latest value per key over the stored rows and a new API batch; an API record wins a time tie."""
+    """Latest value per key over the stored rows and a new API batch; an API record wins a time tie.
+
+    The result may be passed in again with the next batch: its rows keep their ``source``.
+    """
     cols = [f.name for f in FINANCING.fields]
-    table = financing.select(*cols, F.lit("table").alias("source"))
+    source = F.col("source") if "source" in financing.columns else F.lit("table")
+    table = financing.select(*cols, source.alias("source"))
     batch = api_financing_candidates(pages).select(*cols, F.lit("api").alias("source"))
     both = table.unionByName(batch)
     return latest_revision(both, payload=["NAMEWORKEN", "WHOREGIONC", "GAVI_INCOME_STATUS", "VALUE_TRANSFORMED",

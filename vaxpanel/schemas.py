@@ -99,6 +99,16 @@ SOURCES: dict[str, T.StructType] = {
     "api_pages": API_PAGES,
 }
 
+# How the names of a table's per-year files begin, and the hand-made income files.
+YEAR_FILES = {
+    "financing": "MT_AD_IA2030",
+    "population": "REF_POPULATION",
+    "health_finance": "REF_FINANCING",
+    "protection": "V_AD_COV_BOP",
+    "coverage": "AD_COVERAGES",
+}
+INCOME_FILES = {"gni_current": "current_gni.csv", "gni_constant": "constant_gni_2015.csv"}
+
 # Record layout of each paged API table; records also carry a nested META object.
 API_META = _struct(("SOURCE", S), ("REVISION", L))
 API_TABLES: dict[str, tuple[str, T.StructType]] = {

@@ -99,3 +99,33 @@ def read_prefix(spark: SparkSession, folder: str, prefix: str, schema: T.StructT
     if not paths:
         raise FileNotFoundError(f"no files matching {prefix}*.parquet in {folder}")
     return read_drifting(spark, paths, schema)
+
+
+def read_income_text(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """National income from comma-separated text with a header; columns go by name, an empty field is NULL."""
+    return conform(spark.read.option("header", True).csv(path), schema)
+
+
+class YearFileTables:
+    """Source tables held as per-year Parquet files and income text files in ``folder``.
+
+    The macro release comes from ``source_dir``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, source_dir: str):
+        self.spark, self.folder, self.source_dir = spark, folder.rstrip("/"), source_dir
+
+    def _years(self, table: str) -> DataFrame:
+        return read_prefix(self.spark, self.folder, schemas.YEAR_FILES[table], schemas.SOURCES[table])
+
+    def _income(self, table: str) -> DataFrame:
+        return read_income_text(self.spark, f"{self.folder}/{schemas.INCOME_FILES[table]}", schemas.SOURCES[table])
+
+    financing = property(lambda self: self._years("financing"))
+    population = property(lambda self: self._years("population"))
+    health_finance = property(lambda self: self._years("health_finance"))
+    protection = property(lambda self: self._years("protection"))
+    coverage = property(lambda self: self._years("coverage"))
+    weo_release = property(lambda self: read_source(self.spark, self.source_dir, "weo_release"))
+    gni_current = property(lambda self: self._income("gni_current"))
+    gni_constant = property(lambda self: self._income("gni_constant"))
