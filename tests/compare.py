@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 SOURCE_TABLES = ["financing", "population", "health_finance", "protection", "coverage", "weo_release",
-                 "gni_current", "gni_constant", "api_pages"]
+                 "gni_current", "gni_constant", "api_pages", "replaced_values"]
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaxpanel import session, storage
-from vaxpanel.plans import analytics, landing, macro, publish, quality
+from vaxpanel.plans import analytics, landing, macro, movements, publish, quality
 from vaxpanel.plans import financing as fin
 from vaxpanel.plans import revisions as rev
 from vaxpanel.sources.landed import LandedTables, YearFileTables
@@ -317,6 +317,19 @@ def country_metric_panel(spark: SparkSession, source_dir: str) -> DataFrame:
         publish.metric_comparators(publish.SharedFinancing(Sources(spark, source_dir))))
 
 
+def risk_opportunity(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return movements.risk_opportunity(src.financing, src.protection, panel_of(src))
+
+
+def metric_change_composition(spark: SparkSession, source_dir: str) -> DataFrame:
+    return movements.metric_change_composition(publish.SharedFinancing(Sources(spark, source_dir)))
+
+
+def metric_revision_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return movements.metric_revision_impact(Sources(spark, source_dir))
+
+
 # --- landing the paged API --------------------------------------------------------------
 
 

@@ -8,6 +8,8 @@ written for clarity, not speed.
 
 from __future__ import annotations
 
+from vaxpanel.schemas import WEO_YEARS
+
 LABEL_CASE = """CASE {c}
   WHEN 'Gavi low income' THEN 'Low Income'
   WHEN 'Gavi low-middle income' THEN 'MIC (GAVI eligible)'
@@ -100,9 +102,9 @@ SELECT country_code, country, region, GAVI, year::INTEGER AS year, expenditure_t
        WHEN ratio <= 0.8 THEN 4 ELSE 5 END::INTEGER AS band
 FROM ({GOVERNMENT_SHARE_PAIRS})"""
 
-FIN_SUS_COMPARATOR_SQL = comparator_sql(
-    f"SELECT country, region, GAVI, year, share_pct AS v, 1 AS w FROM ({GOVERNMENT_SHARE_DETAIL_SQL})",
-    2018, 2023, grid=True)
+_FIN_SUS_ROWS = f"SELECT country, region, GAVI, year, share_pct AS v, 1 AS w FROM ({GOVERNMENT_SHARE_DETAIL_SQL})"
+
+FIN_SUS_COMPARATOR_SQL = comparator_sql(_FIN_SUS_ROWS, 2018, 2023, grid=True)
 
 FINANCING_ENTITY_DIMENSION_SQL = f"""
 SELECT country_code, country, region, GAVI, COUNT(*) AS n_rows FROM ({FACTS})
@@ -125,14 +127,17 @@ SELECT country, year,
 FROM ({SPEND_PER_INFANT_DETAIL_SQL}) WHERE country IS NOT NULL AND expenditure_per_infant IS NOT NULL
 GROUP BY country, year"""
 
-VACCINE_SPENT_COMPARATOR_SQL = comparator_sql(f"""
+_VACCINE_SPENT_ROWS = (
+    f"""
 SELECT d.country, d.region, d.GAVI, p.year, p.TEV AS v, 1 AS w
 FROM ({_SPEND_BY_NAME}) p
 JOIN (SELECT DISTINCT country_code, country, region, GAVI FROM ({FACTS})
       WHERE vaccine IN ('TEV', 'TERI') AND country IS NOT NULL) d ON d.country = p.country
 LEFT JOIN gni_current gc ON gc.country_code = d.country_code AND gc.year = p.year
 LEFT JOIN gni_constant gk ON gk.country_code = d.country_code AND gk.year = p.year
-WHERE p.TEV IS DISTINCT FROM 0 AND p.TERI IS DISTINCT FROM 0""", 2018, 2023, grid=False)
+WHERE p.TEV IS DISTINCT FROM 0 AND p.TERI IS DISTINCT FROM 0""")
+
+VACCINE_SPENT_COMPARATOR_SQL = comparator_sql(_VACCINE_SPENT_ROWS, 2018, 2023, grid=False)
 
 _PROTECTION_ROWS = f"""
 SELECT f.country_code, f.country, f.region, f.GAVI, f.year, {r3('p.BOP')} AS BOP,
@@ -140,9 +145,9 @@ SELECT f.country_code, f.country, f.region, f.GAVI, f.year, {r3('p.BOP')} AS BOP
 FROM ({FACTS}) f LEFT JOIN protection p ON p.NAME = f.country AND p.YEAR = f.year
 WHERE f.country IS NOT NULL"""
 
-BOP_COMPARATOR_SQL = comparator_sql(
-    f"SELECT country, region, GAVI, year, BOP AS v, 1 AS w FROM ({_PROTECTION_ROWS}) WHERE n_group > 1",
-    2018, 2023, grid=True)
+_BOP_ROWS = f"SELECT country, region, GAVI, year, BOP AS v, 1 AS w FROM ({_PROTECTION_ROWS}) WHERE n_group > 1"
+
+BOP_COMPARATOR_SQL = comparator_sql(_BOP_ROWS, 2018, 2023, grid=True)
 
 COUNTRY_YEAR_GROUP_SIZES_SQL = f"""
 SELECT country, year::INTEGER AS year, COUNT(*) AS n_rows, COUNT(*) > 1 AS kept, COUNT(BOP) AS n_bop
@@ -272,8 +277,9 @@ FROM (SELECT DISTINCT COUNTRY AS country_code, NAMEWORKEN AS country, WHOREGIONC
         GAVI_INCOME_STATUS AS GAVI FROM financing) t
 LEFT JOIN ({FISCAL_INDICATORS_SQL}) i ON i.country_code = t.country_code"""
 
-USD_COMPARATOR_SQL = comparator_sql(
-    f"SELECT country, region, GAVI, year, USD AS v, 1 AS w FROM ({_ENTITY_INDICATORS})", 2023, 2029, grid=True)
+_USD_ROWS = f"SELECT country, region, GAVI, year, USD AS v, 1 AS w FROM ({_ENTITY_INDICATORS})"
+
+USD_COMPARATOR_SQL = comparator_sql(_USD_ROWS, 2023, 2029, grid=True)
 
 FISCAL_BAND_SQL = f"""
 SELECT country_code, country, region, GAVI, year::INTEGER AS year, LCU,
@@ -293,7 +299,8 @@ LEFT JOIN (SELECT * FROM health_finance WHERE INDCODE IN ('LP', 'NGDPD', 'CHE_US
   'EXT_USD', 'GGHED_GGE')) h ON h.COUNTRY = f.country_code AND h.YEAR = f.year
 WHERE f.vaccine IN ('TERI', 'TEV', 'GERI', 'GEV')"""
 
-GGHED_GGE_COMPARATOR_SQL = comparator_sql(f"""
+_GGHED_GGE_ROWS = (
+    f"""
 WITH fan AS ({_HEALTH_FAN}),
 ind AS (SELECT country, year, COALESCE(AVG(CASE WHEN code = 'GGHED_GGE' THEN value END), 0.0) AS g
         FROM fan WHERE country IS NOT NULL GROUP BY country, year HAVING COUNT(value) > 0),
@@ -301,7 +308,9 @@ ex AS (SELECT DISTINCT country, year FROM fan WHERE country IS NOT NULL AND expe
 q AS (SELECT ind.country, ind.year, {r3('ind.g')} AS g FROM ind JOIN ex USING (country, year)),
 d AS (SELECT DISTINCT q.country, f.country_code, f.region, f.GAVI, q.year, q.g
       FROM q JOIN fan f ON f.country = q.country AND f.year = q.year)
-SELECT country, region, GAVI, year, g AS v, 1 AS w FROM d""", 2018, 2021, grid=True)
+SELECT country, region, GAVI, year, g AS v, 1 AS w FROM d""")
+
+GGHED_GGE_COMPARATOR_SQL = comparator_sql(_GGHED_GGE_ROWS, 2018, 2021, grid=True)
 
 _LATEST_ORDER = ("UPDATED_AT DESC, VALUE_TRANSFORMED DESC NULLS LAST, NAMEWORKEN ASC NULLS LAST, "
                  "WHOREGIONC ASC NULLS LAST, GAVI_INCOME_STATUS ASC NULLS LAST")
@@ -633,7 +642,69 @@ SELECT country_code, vaccine, category, year::INTEGER AS year, percentage, previ
   previous_percentage, previous_percentage - percentage AS drop
 FROM p WHERE previous_percentage - percentage > 10"""
 
+RISK_OPPORTUNITY_SQL = f"""
+WITH r AS (SELECT * FROM ({_PROTECTION_ROWS}) WHERE n_group > 1 AND year = 2024),
+b AS (SELECT country, AVG(BOP) AS BOP FROM r GROUP BY country),
+i AS (SELECT country_code, {r3('GGX_MinusInterestPayments_LCU_index')} AS LCU FROM ({REAL_SPEND_INDEX_SQL}) WHERE year = 2024)
+SELECT d.country_code, d.country, d.region, d.GAVI, b.BOP, i.LCU
+FROM (SELECT DISTINCT country_code, country, region, GAVI FROM r) d
+JOIN b ON b.country = d.country LEFT JOIN i ON i.country_code = d.country_code"""
+
+METRIC_CHANGE_COMPOSITION_SQL = f"""
+WITH m AS (
+  SELECT 'vaccine_spent' AS metric, country, region, GAVI, year, v FROM ({_VACCINE_SPENT_ROWS}) WHERE year BETWEEN 2018 AND 2023
+  UNION ALL SELECT 'bop', country, region, GAVI, year, v FROM ({_BOP_ROWS}) WHERE year BETWEEN 2018 AND 2023
+  UNION ALL SELECT 'usd', country, region, GAVI, year, v FROM ({_USD_ROWS}) WHERE year BETWEEN 2023 AND 2029
+  UNION ALL SELECT 'gghed_gge', country, region, GAVI, year, v FROM ({_GGHED_GGE_ROWS}) WHERE year BETWEEN 2018 AND 2021
+  UNION ALL SELECT 'fin_sus', country, region, GAVI, year, v FROM ({_FIN_SUS_ROWS}) WHERE year BETWEEN 2018 AND 2023),
+k AS (SELECT * FROM m WHERE v IS NOT NULL AND isfinite(v) AND country IS NOT NULL),
+le AS (SELECT metric, 'region' AS level, region AS entity, country, year, v FROM k WHERE region IS NOT NULL
+       UNION ALL SELECT metric, 'gavi', GAVI, country, year, v FROM k WHERE GAVI IS NOT NULL),
+c AS (SELECT DISTINCT metric, level, entity, country, year FROM le),
+x AS (SELECT le.*, p.country IS NOT NULL AS was, n.country IS NOT NULL AS stays FROM le
+      LEFT JOIN c p ON (p.metric, p.level, p.entity, p.country, p.year) = (le.metric, le.level, le.entity, le.country, le.year - 1)
+      LEFT JOIN c n ON (n.metric, n.level, n.entity, n.country, n.year) = (le.metric, le.level, le.entity, le.country, le.year + 1)),
+cur AS (SELECT metric, level, entity, year, AVG(v) AS value, AVG(v) FILTER (was) AS steady_value,
+          COUNT(DISTINCT country) FILTER (was) AS n_steady, COUNT(DISTINCT country) FILTER (NOT was) AS n_entered
+        FROM x GROUP BY metric, level, entity, year),
+prev AS (SELECT metric, level, entity, year + 1 AS year, AVG(v) AS previous_value, AVG(v) FILTER (stays) AS steady_previous_value,
+           COUNT(DISTINCT country) FILTER (NOT stays) AS n_left
+         FROM x GROUP BY metric, level, entity, year + 1)
+SELECT metric, level, entity, year::INTEGER AS year, value, previous_value, steady_value, steady_previous_value,
+  n_steady, n_entered, n_left
+FROM cur JOIN prev USING (metric, level, entity, year)"""
+
+
+def _restored(table: str, entity: str, item: str, value: str) -> str:
+    return f"""{table} AS (SELECT t.* REPLACE (CASE WHEN f.entity IS NOT NULL THEN f.old_value ELSE t.{value} END AS {value})
+  FROM main.{table} t LEFT JOIN former f ON f.table_name = '{table}' AND f.entity = t.{entity} AND f.item = {item} AND f.year = t.YEAR)"""
+
+
+_WEO_COLUMNS = [f"y{y}" for y in WEO_YEARS]
+
+METRIC_REVISION_IMPACT_SQL = f"""
+WITH cur AS (SELECT * FROM ({METRIC_COMPARATORS_SQL}) WHERE metric <> 'fin_sus'),
+past AS (
+  WITH former AS (SELECT * FROM replaced_values WHERE replaced_at > TIMESTAMPTZ '2022-01-01 00:00:00+00'
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY table_name, entity, item, year ORDER BY replaced_at, old_value NULLS FIRST) = 1),
+  financing AS (SELECT * FROM main.financing WHERE UPDATED_AT <= TIMESTAMPTZ '2022-01-01 00:00:00+00'),
+  {_restored('population', 'COUNTRY_FK',
+             "CASE WHEN t.POP_SOURCE_FK = 'UNPD2022' AND t.GENDER_FK = 'BOTH' THEN t.POP_TYPE_FK END", 'VALUE')},
+  {_restored('health_finance', 'COUNTRY', 't.INDCODE', 'VALUE')},
+  {_restored('protection', 'NAME', "'BOP'", 'BOP')},
+  cells AS (SELECT entity, item, {", ".join(f"BOOL_OR(year = {y[1:]}) AS has_{y}, MAX(old_value) FILTER (year = {y[1:]}) AS {y}" for y in _WEO_COLUMNS)}
+    FROM former WHERE table_name = 'weo_release' GROUP BY entity, item),
+  weo_release AS (SELECT t.* REPLACE ({", ".join(f"CASE WHEN c.has_{y} THEN c.{y}::VARCHAR ELSE t.{y} END AS {y}" for y in _WEO_COLUMNS)})
+    FROM main.weo_release t LEFT JOIN cells c ON c.entity = t.iso AND c.item = t.weo_subject_code)
+  SELECT * FROM ({METRIC_COMPARATORS_SQL}) WHERE metric <> 'fin_sus')
+SELECT metric, level, entity, year, past.value AS before, cur.value AS after,
+  CASE WHEN isinf(past.value) AND isinf(cur.value) THEN NULL ELSE cur.value - past.value END AS change
+FROM past FULL JOIN cur USING (metric, level, entity, year)"""
+
 SQL = {
+    "risk_opportunity": RISK_OPPORTUNITY_SQL,
+    "metric_change_composition": METRIC_CHANGE_COMPOSITION_SQL,
+    "metric_revision_impact": METRIC_REVISION_IMPACT_SQL,
     "coverage_trend_breaks": COVERAGE_TREND_BREAKS_SQL,
     "fin_sus_revision_impact": FIN_SUS_REVISION_IMPACT_SQL,
     "weo_release_text_read": WEO_RELEASE_TEXT_READ_SQL,

@@ -76,6 +76,8 @@ WEO_RELEASE = _struct(
 GNI_CURRENT = _struct(("country_code", S), ("year", I), ("current_gni_usd", D))
 GNI_CONSTANT = _struct(("country_code", S), ("year", I), ("constant_gni_2015_usd", D))
 
+REPLACED_VALUES = _struct(("table_name", S), ("entity", S), ("item", S), ("year", I), ("old_value", D), ("replaced_at", TS))
+
 API_PAGES = _struct(
     ("request_id", L),
     ("run_id", S),
@@ -97,6 +99,7 @@ SOURCES: dict[str, T.StructType] = {
     "gni_current": GNI_CURRENT,
     "gni_constant": GNI_CONSTANT,
     "api_pages": API_PAGES,
+    "replaced_values": REPLACED_VALUES,
 }
 
 # How the names of a table's per-year files begin, and the hand-made income files.

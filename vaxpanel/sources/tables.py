@@ -83,3 +83,7 @@ class Sources:
     @property
     def api_pages(self) -> DataFrame:
         return self.table("api_pages")
+
+    @property
+    def replaced_values(self) -> DataFrame:
+        return self.table("replaced_values")
