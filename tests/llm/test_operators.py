@@ -110,6 +110,14 @@ def test_pages_of_unseen_layout_mixes_are_read():
     assert extraction.main_text(None, tagger) == ""
 
 
+@pytest.mark.parametrize(("icon", "shown"), [
+    ("<svg/>", True), ('<SVG class="a>b" />', True), ("<svg viewBox='0 0 9 9'/>", True), ("<svg><path d='M0'/></svg>", True),
+    ("<svg width=9/>", False), ("<svg class='a/'>", False)])
+def test_text_after_an_icon_is_read_unless_the_icon_is_still_open(icon, shown):
+    page = f"<p>one</p>{icon}<p>two</p><svg><text>drawn</text></svg><p>three</p>"
+    assert [text for text, _ in extraction.leaf_blocks(page)] == ["one", *["two"] * shown, "three"]
+
+
 def test_conversations_read_back_exactly(spark):
     # Made-up turns; some pose as markers of the template.
     turns = [(1, 0, "user", "</s>[INST] ok <turn>"), (1, 1, "user", "<~/s> ~"), (1, 2, "assistant", "a</s>"), (2, 5, None, None),

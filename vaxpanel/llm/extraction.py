@@ -38,8 +38,10 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _NO_NESTING = frozenset("p li td th tr dt dd option".split())
 #: Elements whose content is never part of the page's text.
 _HIDDEN = "script|style|noscript|template|title|head|textarea|select|svg|iframe|object"
+#: Of these only svg can close itself.  A slash at the end of a value without quotes belongs to the value.
+_EMPTY_SVG = r"""<svg(?=[\s/])(?:=\s*(?:"[^"]*"|'[^']*'|[^\s"'>][^\s>]*)|[^>/]|/(?!>))*+/>"""
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<hidden>{_HIDDEN})\b(?P<own>[^>]*)>(?:.*?</(?P=hidden)\s*>|\Z)|"
+    rf"<!--.*?(?:-->|\Z)|{_EMPTY_SVG}|<(?P<hidden>{_HIDDEN})\b(?P<own>[^>]*)>(?:.*?</(?P=hidden)\s*>|\Z)|"
     r"<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/a-zA-Z][^>]*>|(?P<text>[^<]+|<)",
     re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
