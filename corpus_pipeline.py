@@ -28,11 +28,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of every group that shares 80 % of its five-word shingles.
 
-    Documents without an id can't stand for a group; they all stay.
+    Different texts under one id are documents of their own.  Documents without an
+    id can't stand for a group; they all stay.
     """
-    groups = near_dedup.near_duplicates(docs, words_per_shingle=5, percent=80)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    keyed = docs.where("doc_id IS NOT NULL").withColumn("row_key", F.xxhash64("doc_id", "text"))
+    groups = near_dedup.near_duplicates(keyed, words_per_shingle=5, percent=80, id_column="row_key")
+    members = groups.select(F.col("doc_id").alias("row_key"), "component_id").distinct()
+    first = (keyed.select("doc_id", "row_key").distinct().join(members, "row_key").groupBy("component_id")
+             .agg(F.min(F.struct("doc_id", "row_key")).alias("first")).select("first.*"))
+    kept = keyed.join(first, ["doc_id", "row_key"], "left_semi").dropDuplicates(["doc_id", "row_key"]).drop("row_key")
     return kept.unionByName(docs.where("doc_id IS NULL")).select(*docs.columns)
 
 
