@@ -14,15 +14,20 @@ from pyspark.sql import functions as F
 from vaxpanel.llm import language, mixing, near_dedup, packing, secret_scan
 from vaxpanel.session import new_run_dir
 
-#: Texts whose likeliest language has a lower probability are dropped.
-LEAST_LANGUAGE_SCORE = 0.5
+#: Texts whose likeliest language has a lower probability are judged by their letters.
+SURE_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters and those that fit none of the labelled languages."""
+    """Drop texts without letters and those whose letters belong to none of the labelled languages.
+
+    A few words give no language a high probability, so a low one alone drops nothing.
+    If no document is labelled, every text with letters stays.
+    """
     found = language.identify(docs, language.train(docs))
-    known = (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
-    return found.where(known).select(*docs.columns)
+    sure = F.col("score") >= SURE_LANGUAGE_SCORE
+    fits = language.letters_fit(F.when(~sure, F.col("text")), language.count_letters(docs))
+    return found.where(sure | fits).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

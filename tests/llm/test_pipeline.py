@@ -25,3 +25,17 @@ def test_different_texts_under_one_id_are_judged_apart(spark):
     a, b, c, d = (_prose(rng, 60) for _ in range(4))
     rows = [(1, a, None), (5, a + " more", None), (5, b, None), (5, b, None), (5, c, None), (7, c, None), (3, d, None), (9, d, None)]
     assert _kept(corpus_pipeline.drop_near_duplicates, spark, rows) == sorted([(1, a), (5, b), (5, c), (3, d)])
+
+
+def test_short_texts_of_a_known_language_stay(spark):
+    rng = random.Random(2)
+    labelled = [(i, _prose(rng, 30, letters), lang) for i, (letters, lang) in enumerate(
+        [("aeioustrn", "xx"), ("aeioulmdc", "yy"), ("aeiougbpf", "zz")] * 40)]
+    asked = [(900, "a", None), (901, "io e", None), (902, "12 !", None), (903, None, None), (904, "\u4f60\u597d\u4e16\u754c", None)]
+    kept = _kept(corpus_pipeline.keep_known_languages, spark, labelled + asked)
+    assert [i for i, _ in kept] == [*range(120), 900, 901]
+
+
+def test_all_texts_with_letters_stay_if_none_is_labelled(spark):
+    rows = [(1, "some words", None), (2, "\u4f60\u597d", None), (3, "12 !", None), (4, None, None)]
+    assert [i for i, _ in _kept(corpus_pipeline.keep_known_languages, spark, rows)] == [1, 2]

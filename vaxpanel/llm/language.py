@@ -15,13 +15,15 @@ one; an empty table gives an empty result.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -196,3 +198,63 @@ def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text") -
                  pa.array([f[1] for f in found], pa.float64())], names=schema.names)
 
     return docs.select(*kept).mapInArrow(identified, schema)
+
+
+def _letters_of(text: str | None) -> np.ndarray:
+    codes = np.frombuffer((text or "").lower().encode("utf-32-le", "surrogatepass"), np.uint32)
+    return codes[_letters()[codes]]
+
+
+@dataclass
+class LetterCounts:
+    """How much likelier each labelled language makes a letter than a draw from all letters there are.
+
+    ``gains`` holds logarithms, one row for each of the sorted ``letters`` and a last
+    one for letters that no labelled text has; one column for each language.
+    """
+    letters: np.ndarray
+    gains: np.ndarray
+
+    def fit(self, text: str | None) -> bool:
+        """Whether some language explains the letters of a text better than chance; any will do if none is labelled."""
+        codes = _letters_of(text)
+        if not len(codes) or not self.gains.shape[1]:
+            return len(codes) > 0
+        at = np.searchsorted(self.letters, codes)
+        at[np.append(self.letters, 0)[at] != codes] = len(self.letters)
+        return bool((np.bincount(at, minlength=len(self.gains)) @ self.gains).max() >= 0)
+
+
+def count_letters(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang") -> LetterCounts:
+    """The letters of all rows of ``labelled`` that have a language."""
+    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: defaultdict[str, Counter[int]] = defaultdict(Counter)
+        for batch in batches:
+            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                letters, times = np.unique(_letters_of(text.as_py()), return_counts=True)
+                found[lang].update(dict(zip(letters.tolist(), times.tolist(), strict=True)))
+        rows = [(lang, letter, n) for lang, counts in found.items() for letter, n in counts.items()]
+        columns = zip(*rows, strict=True) if rows else ([], [], [])
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+            columns, (pa.string(), pa.int64(), pa.int64()), strict=True)], names=["lang", "letter", "n"])
+
+    texts = labelled.select(F.col(lang_column).alias("lang"), F.col(text_column).alias("text")).where("lang IS NOT NULL")
+    rows = (texts.mapInArrow(counted, "lang string, letter long, n long")
+            .groupBy("lang", "letter").agg(F.sum("n").alias("n")).collect())
+    languages, letters = sorted({r.lang for r in rows}), np.array(sorted({r.letter for r in rows}), np.int64)
+    counts = np.zeros((len(letters) + 1, len(languages)))
+    if rows:
+        at = np.searchsorted(letters, [r.letter for r in rows])
+        counts[at, np.searchsorted(languages, [r.lang for r in rows])] = [r.n for r in rows]
+    # Each letter counts once more than it was seen, so a language with few texts rules out little.
+    there_are = int(_letters().sum())
+    return LetterCounts(letters, np.log((counts + 1) * there_are / (counts.sum(axis=0) + there_are)))
+
+
+def letters_fit(text: Column, counts: LetterCounts) -> Column:
+    """Whether the letters of a text belong to a labelled language; false without letters."""
+    @F.pandas_udf(T.BooleanType())
+    def fit(texts: pd.Series) -> pd.Series:
+        return texts.map(counts.fit).astype(bool)
+
+    return fit(text)
