@@ -153,6 +153,13 @@ def test_packing_is_whole_gapless_and_tight(docs, texts):
     assert packing.pack(docs.limit(0)).count() == 0
 
 
+def test_every_way_to_fill_a_sequence_with_two_or_three_pieces_is_tried():
+    there = [n for n in range(1, 65) if n % 5]
+    patterns = packing.exact_patterns(np.bincount(there, minlength=65))
+    assert sorted(map(tuple, patterns.tolist())) == [
+        (a, b, 64 - a - b) for a in [0, *there] for b in there if a <= b <= 64 - a - b and 64 - a - b in there]
+
+
 def test_secrets_are_found_and_masked(spark):
     # Invented credentials.
     body = "a1B2" * 7 + "zz"

@@ -39,8 +39,6 @@ from vaxpanel.session import cut_lineage
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
-#: One in so many of the patterns of three lengths is tried.
-PATTERN_STEP = 16
 FIT_STEPS = 400
 
 #: How byte-level BPE cuts a text before merging.
@@ -66,7 +64,7 @@ def exact_patterns(histogram: np.ndarray) -> np.ndarray:
     """Rows of three lengths (0: none) that occur and together fill a sequence."""
     size = len(histogram) - 1
     a, b = np.meshgrid(np.arange(size // 3 + 1), np.arange(1, size // 2 + 1), indexing="ij")
-    tried = (a <= b) & (size - a - b >= b) & ((a == 0) | ((7 * a + 3 * b) % PATTERN_STEP == 0))
+    tried = (a <= b) & (size - a - b >= b)
     rows = np.stack([a[tried], b[tried], size - a[tried] - b[tried]], axis=1)
     there = histogram > 0
     there[0] = True
