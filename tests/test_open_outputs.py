@@ -120,17 +120,19 @@ def test_approx_bop_median_within_rank_bounds(spark, sf001):
         assert o.n == len(vals) and _rank_ok(vals, o.median, 0.5, len(vals))
 
 
-def test_refresh_equals_publication_over_landed_tables_and_resumes(spark, sf001):
+def test_refresh_equals_publication_over_landed_tables_and_is_whole_each_time(spark, sf001):
     out = session.new_run_dir(spark, "refresh-test")
     got = {(r.metric, r.level, r.entity): r.series for r in jobs.refresh(spark, sf001, out).collect()}
     landed = LandedTables(spark, f"{out}/landed", sf001)
     want = {(r.metric, r.level, r.entity): r.series for r in publish.chart_series(landed).collect()}
     assert got == want
-    stages = sorted(os.listdir(f"{out}/_stages"))
-    before = storage.latest_version(spark, f"{out}/chart_series")
-    jobs.refresh(spark, sf001, out)
-    assert storage.latest_version(spark, f"{out}/chart_series") == before
-    assert sorted(os.listdir(f"{out}/_stages")) == stages
+    stored = [f"{out}/{name}" for name in ("macro_panel", "fiscal_indicators", "chart_series")]
+    before = [storage.latest_version(spark, path) for path in stored]
+    loads = set(os.listdir(f"{out}/landed/financing"))
+    again = {(r.metric, r.level, r.entity): r.series for r in jobs.refresh(spark, sf001, out).collect()}
+    assert again == want
+    assert all(storage.latest_version(spark, path) > old for path, old in zip(stored, before, strict=True))
+    assert set(os.listdir(f"{out}/landed/financing")) > loads
 
 
 def test_stopped_refresh_goes_on_and_new_input_starts_it_anew(spark, sf0001, tmp_path, monkeypatch):

@@ -422,14 +422,15 @@ def refresh(spark: SparkSession, source_dir: str, out_root: str, *, resume: bool
     """Land API pages, parse the release, derive indicators and republish the five metrics.
 
     ``out_root/_stages`` keeps the finished stages with a fingerprint of the source
-    files.  With ``resume`` a restarted refresh skips the stages already finished
-    over the same files; changed files start it anew.
+    files.  With ``resume`` a refresh that stopped midway skips the stages already
+    finished over the same files; changed files, or a refresh that finished, start it anew.
     """
     src = Sources(spark, source_dir)
     landed_root, panel_path = f"{out_root}/landed", f"{out_root}/macro_panel"
     indicators_path, series_path = f"{out_root}/fiscal_indicators", f"{out_root}/chart_series"
     inputs = storage.fingerprint(spark, [f"{source_dir.rstrip('/')}/{t}.parquet" for t in REFRESH_INPUTS])
-    finished = _stages_done(spark, out_root, inputs) if resume else []
+    stopped = _stopped_after(spark, out_root, inputs) if resume else None
+    finished = stopped or []
 
     def note_stages():
         storage.write_version(spark.createDataFrame([(inputs, finished)], STAGES_SCHEMA).coalesce(1),
@@ -442,8 +443,9 @@ def refresh(spark: SparkSession, source_dir: str, out_root: str, *, resume: bool
         finished.append(name)
         note_stages()
 
-    if not finished:
-        note_stages()  # from here on, stages finished over other files no longer count
+    if stopped is None:  # from here on, nothing that an earlier refresh finished counts
+        storage.write_version(spark.createDataFrame([], MANIFEST_SCHEMA).coalesce(1), f"{landed_root}/_manifest", fmt="json")
+        note_stages()
     stage("land", lambda: land_tables(src.api_pages, landed_root))
     stage("macro_panel", lambda: storage.write_version(macro.macro_panel(src.weo_release), panel_path))
     landed = LandedTables(spark, landed_root, source_dir)
@@ -457,17 +459,18 @@ def refresh(spark: SparkSession, source_dir: str, out_root: str, *, resume: bool
                          F.map_from_entries(F.array_sort(F.map_entries("series"))).alias("series"))
 
 
-def _stages_done(spark: SparkSession, out_root: str, inputs: str) -> list[str]:
+def _stopped_after(spark: SparkSession, out_root: str, inputs: str) -> list[str] | None:
+    """The stages that a refresh over the same files finished before it stopped; None if there is none to go on with."""
     if storage.latest_version(spark, f"{out_root}/_stages") is None:
-        return []
+        return None
     last = storage.read_latest(spark, f"{out_root}/_stages", fmt="json", schema=STAGES_SCHEMA).first()
-    return list(last.finished) if last.inputs == inputs else []
+    return list(last.finished) if last.inputs == inputs and "publish" not in last.finished else None
 
 
 def end_to_end_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh the tables kept for ``source_dir``, going on where a stopped refresh left off.
 
-    Over unchanged files a finished refresh is not repeated: its stored publication is returned.
+    After a finished refresh the next call does all stages again.
     """
     folder = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
     return refresh(spark, source_dir, session.table_path(spark, f"refresh/{folder}"))
