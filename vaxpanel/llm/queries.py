@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaxpanel.llm import extraction, language, mixing, near_dedup, packing, quality, search, secret_scan, substring_dedup
+from vaxpanel.llm import (extraction, language, mixing, near_dedup, packing, quality, search, secret_scan, substring_dedup,
+                          token_files, tokenizer_alignment)
+from vaxpanel.session import new_run_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -82,3 +84,19 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents as binary files and tell, from these, where each document lies."""
+    stored = new_run_dir(spark, "token_ids")
+    token_files.write_tokens(_table(spark, folder, "documents"), stored)
+    return token_files.read_tokens(spark, stored).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def linked_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how common the id pairs are that it links."""
+    aligned = tokenizer_alignment.align(_table(spark, folder, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return tokenizer_alignment.score_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
