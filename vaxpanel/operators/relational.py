@@ -1,12 +1,18 @@
-"""Equi-joins with an option for matching missing keys to each other."""
+"""Equi-joins beyond the built-in ones: missing keys that match each other, and keys with very many pairs."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Rows of one key are joined in cells of about this many rows from either side.
+ROWS_PER_CELL = 256
+#: One task makes about this many pairs, or fewer where that keeps all cores busy.
+PAIRS_PER_TASK = 1 << 22
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", *,
             null_safe: bool = False) -> DataFrame:
@@ -28,3 +34,40 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
                         for k in keys],
                       *[left[c] for c in left.columns if c not in keys],
                       *[r[c] for c in r.columns if not c.startswith("_r_")])
+
+
+def join_in_cells(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on ``keys`` that deals the pairs of a crowded key to many tasks.
+
+    A key with m rows on one side and n on the other makes m * n pairs, although its
+    rows are few; adaptive execution only looks at the rows.  Here the pairs of every
+    key are counted exactly.  Each side of a crowded key is cut into parts by a hash of
+    the whole row, and each pair of parts is joined as a cell of its own, so every pair
+    is made exactly once.  Rows should be distinct: equal ones share a part.
+
+    Both sides are read twice and counted at once, so they should be stored or cheap.
+    """
+    keys = list(keys)
+    sizes = left.groupBy(*keys).agg(F.count("*").alias("_m")).join(right.groupBy(*keys).agg(F.count("*").alias("_n")), keys)
+    pairs = F.col("_m") * F.col("_n").cast("double")
+    total = sizes.agg(F.sum(pairs)).first()[0] or 0
+    if total <= ROWS_PER_CELL ** 2:
+        return left.join(right, keys)
+
+    def parts(rows: str) -> Column:
+        return F.ceil(F.col(rows) / ROWS_PER_CELL)
+
+    crowded = sizes.where(pairs > ROWS_PER_CELL ** 2).select(*keys, parts("_m").alias("_parts0"), parts("_n").alias("_parts1"))
+
+    def in_cells(side: DataFrame, own: int) -> DataFrame:
+        """Rows of ``side`` with the cells they belong to: one part of their own, every part of the other side."""
+        count = [F.coalesce(F.col(f"_parts{i}"), F.lit(1)) for i in (0, 1)]
+        return side.join(crowded, keys, "left").select(
+            *side.columns, F.pmod(F.xxhash64(*side.columns), count[own]).alias(f"_part{own}"),
+            F.explode(F.sequence(F.lit(0).cast("long"), count[1 - own] - 1)).alias(f"_part{1 - own}"))
+
+    cores = left.sparkSession.sparkContext.defaultParallelism
+    tasks = math.ceil(max(total / PAIRS_PER_TASK, min(total / ROWS_PER_CELL ** 2, 4 * cores)))
+    cell = [*keys, "_part0", "_part1"]
+    return (in_cells(left, 0).repartition(tasks, *cell).join(in_cells(right, 1).repartition(tasks, *cell), cell)
+            .drop("_part0", "_part1"))

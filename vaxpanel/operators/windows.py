@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaxpanel.operators.relational import join_on
 from vaxpanel.session import cut_lineage
 
 
-
 def fill_from_next_key(anchors: DataFrame, key: str, value: str | list[str], out: str | list[str]) -> DataFrame:
     """For one row per ``key``: each ``value`` of the smallest key >= this one where it is non-null.
 
@@ -42,6 +42,11 @@ def fill_from_next_key(anchors: DataFrame, key: str, value: str | list[str], out
                                                    for i, o in enumerate(outs)])
 
 
+def _ranged(df: DataFrame, order: list, partitions: int | None) -> DataFrame:
+    """``df`` stored in range partitions numbered ``_pid``, as many as its size calls for unless ``partitions`` says."""
+    number = [] if partitions is None else [partitions]
+    return cut_lineage(df.repartitionByRange(*number, *order).withColumn("_pid", F.spark_partition_id()))
+
 
 def rank_within(df: DataFrame, group: list[str], order_col: str, *, rank_col: str = "rank",
                 size_col: str | None = None, partitions: int | None = None) -> DataFrame:
@@ -56,17 +61,14 @@ def rank_within(df: DataFrame, group: list[str], order_col: str, *, rank_col: st
     are checkpointed to the shared checkpoint folder, so that the local ranks
     and the partition counts see the same partition numbers.
     """
-    spark = df.sparkSession
-    n = partitions or max(spark.sparkContext.defaultParallelism, 1)
     order = F.col(order_col).desc()
-    ranged = cut_lineage(
-        df.repartitionByRange(n, *[F.col(g) for g in group], order).withColumn("_pid", F.spark_partition_id()))
+    ranged = _ranged(df, [*[F.col(g) for g in group], order], partitions)
     local = ranged.withColumn("_local", F.rank().over(Window.partitionBy("_pid", *group).orderBy(order)))
     counts = ranged.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", *group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
                             F.sum("_n").over(Window.partitionBy(*group)).alias("_size"))
-    out = local.join(offsets, ["_pid", *group]).withColumn(rank_col, (F.col("_local") + F.col("_offset")).cast("int"))
+    out = join_on(local, offsets, ["_pid", *group], null_safe=True).withColumn(rank_col, (F.col("_local") + F.col("_offset")).cast("int"))
     if size_col:
         out = out.withColumn(size_col, F.col("_size").cast("int"))
     return out.drop("_pid", "_local", "_offset", "_size")
@@ -101,10 +103,7 @@ def sequence_within(df: DataFrame, key: list[str], order: list, value: str, *, p
     of the rows is spread over many tasks; a table with one row per partition
     and key carries the row counts and last values across partition borders.
     """
-    spark = df.sparkSession
-    n = partitions or max(spark.sparkContext.defaultParallelism, 1)
-    ranged = cut_lineage(df.repartitionByRange(n, *[F.col(k) for k in key], *order)
-                         .withColumn("_pid", F.spark_partition_id()))
+    ranged = _ranged(df, [*[F.col(k) for k in key], *order], partitions)
     w = Window.partitionBy("_pid", *key).orderBy(*order)
     local = ranged.withColumn("_local", F.row_number().over(w)).withColumn("_lag", F.lag(value).over(w))
     stats = local.groupBy("_pid", *key).agg(F.count(F.lit(1)).alias("_n"),
@@ -114,7 +113,7 @@ def sequence_within(df: DataFrame, key: list[str], order: list, value: str, *, p
                          F.coalesce(F.sum("_n").over(before.rowsBetween(Window.unboundedPreceding, -1)),
                                     F.lit(0)).alias("_offset"),
                          F.lag("_last").over(before).alias("_prev_last"))
-    out = local.join(stats, ["_pid", *key])
+    out = join_on(local, stats, ["_pid", *key], null_safe=True)
     return out.withColumns({
         number_col: (F.col("_local") + F.col("_offset")).cast("int"),
         previous_col: F.when(F.col("_local") == 1, F.col("_prev_last")).otherwise(F.col("_lag")),

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from vaxpanel.functions.labels import recode_columns
 from vaxpanel.functions.numeric import band, divide, round_half_even
 from vaxpanel.operators.comparator import comparator, comparator_from_sums, measure_sums
+from vaxpanel.operators.relational import join_in_cells
 from vaxpanel.operators.reshape import pivot_mean
+from vaxpanel.session import cut_lineage
 
 FIN_SUS_YEARS = list(range(2018, 2024))
 VACCINE_SPENT_YEARS = list(range(2018, 2024))
@@ -75,6 +77,13 @@ def collapse(df: DataFrame, cols: list[str], weight: str = "_w") -> DataFrame:
     return df.groupBy(*cols).agg(F.sum(row_weight(df)).alias(weight))
 
 
+def numbered_copies(df: DataFrame, weight: str, at_once: int = 1 << 16) -> DataFrame:
+    """Each row as many times as its ``weight`` says, told apart by a number in place of the weight."""
+    last = F.col(weight) - 1
+    begun = df.withColumn("_first", F.explode(F.sequence(F.lit(0).cast("long"), last, F.lit(at_once).cast("long"))))
+    return begun.withColumn(weight, F.explode(F.sequence("_first", F.least(F.col("_first") + at_once - 1, last)))).drop("_first")
+
+
 def entity_dimension(financing: DataFrame) -> DataFrame:
     """Distinct (code, name, region, income) tuples in published labels with their row counts."""
     return facts(financing).groupBy(*DIMS).agg(F.sum(ROW_WEIGHT).alias("n_rows"))
@@ -89,30 +98,35 @@ def _share_columns(ratio):
     }
 
 
+def _share_sides(financing: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct TEV rows with weight ``_wt`` and distinct GEV values per code and year with weight ``_wg``."""
+    stored = cut_lineage(collapse(facts(financing, ["TEV", "GEV"]), [*DIMS, "year", "vaccine", "expenditure"]))
+    tev = stored.where(F.col("vaccine") == "TEV").select(*DIMS, "year", F.col("expenditure").alias("tev"),
+                                                         F.col("_w").alias("_wt"))
+    gev = (stored.where(F.col("vaccine") == "GEV").groupBy("country_code", "year", F.col("expenditure").alias("gev"))
+           .agg(F.sum("_w").alias("_wg")))
+    return tev, gev
+
+
 def government_share_detail(financing: DataFrame) -> DataFrame:
     """Every TEV row paired with every GEV row of its country and year, with share and band."""
-    f = facts(financing, ["TEV", "GEV"])
-    tev = f.where(F.col("vaccine") == "TEV").select(*DIMS, "year", F.col("expenditure").alias("expenditure_tev"))
-    gev = f.where(F.col("vaccine") == "GEV").select("country_code", "year",
-                                                    F.col("expenditure").alias("expenditure_gev"))
-    pairs = tev.join(gev, ["country_code", "year"])
-    ratio = divide("expenditure_gev", "expenditure_tev", on_infinity="zero")
-    return pairs.withColumns(_share_columns(ratio)).select(
+    tev, gev = _share_sides(financing)
+    pairs = join_in_cells(numbered_copies(tev, "_wt"), numbered_copies(gev, "_wg"), ["country_code", "year"])
+    return pairs.withColumns(_share_columns(divide("gev", "tev", on_infinity="zero"))).select(
         "country_code", "country", "region", "GAVI", F.col("year").cast("int"),
-        "expenditure_tev", "expenditure_gev", "share_pct", "band")
+        F.col("tev").alias("expenditure_tev"), F.col("gev").alias("expenditure_gev"), "share_pct", "band")
 
 
 def government_share_pairs(financing: DataFrame) -> DataFrame:
     """TEV-GEV pairs of distinct values, weighted by how many row pairs they stand for."""
-    f = facts(financing, ["TEV", "GEV"])
-    tev = collapse(f.where(F.col("vaccine") == "TEV").select(*DIMS, "year", F.col("expenditure").alias("tev"),
-                                                              ROW_WEIGHT), [*DIMS, "year", "tev"], "_wt")
-    gev = collapse(f.where(F.col("vaccine") == "GEV").select("country_code", "year", F.col("expenditure").alias("gev"),
-                                                              ROW_WEIGHT), ["country_code", "year", "gev"], "_wg")
-    pairs = tev.join(gev, ["country_code", "year"])
+    return weighted_share_pairs(*_share_sides(financing))
+
+
+def weighted_share_pairs(tev: DataFrame, gev: DataFrame) -> DataFrame:
+    """Pairs of weighted TEV rows and GEV values with the product of their weights and the share."""
     ratio = divide("gev", "tev", on_infinity="zero")
-    return pairs.select(*DIMS, "year", (F.col("_wt") * F.col("_wg")).alias("_w"),
-                        _share_columns(ratio)["share_pct"].alias("share_pct"))
+    return join_in_cells(tev, gev, ["country_code", "year"]).select(
+        *DIMS, "year", (F.col("_wt") * F.col("_wg")).alias("_w"), _share_columns(ratio)["share_pct"].alias("share_pct"))
 
 
 def fin_sus_comparator(financing: DataFrame, years: list[int] = FIN_SUS_YEARS) -> DataFrame:
