@@ -69,5 +69,39 @@ def test_replayed_batch_is_not_applied_twice(spark):
     sinks.write_batch(df, f"{root}/t", 0)
     sinks.write_batch(spark.createDataFrame([("k", 2)], "key string, n long"), f"{root}/t", 1)
     sinks.write_batch(spark.createDataFrame([("k", 2)], "key string, n long"), f"{root}/t", 1)
-    assert _rows(sinks.current_rows(spark, f"{root}/t", ["key"])) == [("k", 2)]
-    assert sinks.read_log(spark, f"{root}/t").count() == 2
+    log = sinks.read_log(spark, f"{root}/t", df.schema)
+    assert _rows(sinks.newest_rows(log, ["key"]).drop("batch_id")) == [("k", 2)]
+    assert log.count() == 2
+
+
+def test_merged_batches_are_not_listed_again(spark, monkeypatch):
+    from vaxpanel.streaming import sinks
+    monkeypatch.setattr(sinks, "BATCHES_BETWEEN_MERGES", 3)
+    path = os.path.join(tempfile.mkdtemp(prefix="merge-"), "t")
+
+    def write(batch, value):
+        rows = spark.createDataFrame([("k", value), (f"only {batch}", value)], "key string, n int")
+        sinks.write_batch(rows, path, batch, merge=lambda log: sinks.newest_rows(log, ["key"]))
+
+    for batch in range(8):
+        write(batch, batch)
+    write(7, 70)  # the last batch again, as after a failure
+    current = sinks.newest_rows(sinks.read_log(spark, path, "key string, n int"), ["key"]).drop("batch_id")
+    assert _rows(current) == sorted([("k", 70), *((f"only {b}", b) for b in range(7)), ("only 7", 70)], key=repr)
+    assert sorted(os.listdir(path)) == ["from=0", "from=3", "from=6"]
+    assert sorted(p for p in os.listdir(f"{path}/from=6") if p.startswith("batch")) == ["batch_id=6", "batch_id=7"]
+    # A merge that has not finished yet has no mark: readers stay with the folder before it.
+    os.makedirs(f"{path}/from=8/merged=x")
+    assert _rows(sinks.newest_rows(sinks.read_log(spark, path, "key string, n int"), ["key"]).drop("batch_id")) == _rows(current)
+
+
+def test_share_of_a_stream_without_pairs_is_empty(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    for i, kind in enumerate(["DEV", "GEV"]):
+        financing(spark, [fin_row("A", 2020, kind, 1.0)]).coalesce(1).write.parquet(f"{root}/in/part{i}")
+        streams.fin_sus_stream(_stream(spark, f"{root}/in/*"), f"{root}/out", f"{root}/checkpoint")
+        result = streams.read_fin_sus(spark, f"{root}/out")
+        assert result.columns == ["level", "entity", "year", "value"] and result.count() == 0
+    financing(spark, [fin_row("A", 2020, "TEV", 4.0)]).coalesce(1).write.parquet(f"{root}/in/part2")
+    streams.fin_sus_stream(_stream(spark, f"{root}/in/*"), f"{root}/out", f"{root}/checkpoint")
+    assert ("country", "Name A", 2020, 25.0) in _rows(streams.read_fin_sus(spark, f"{root}/out"))

@@ -98,19 +98,23 @@ def _share_columns(ratio):
     }
 
 
-def _share_sides(financing: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Distinct TEV rows with weight ``_wt`` and distinct GEV values per code and year with weight ``_wg``."""
-    stored = cut_lineage(collapse(facts(financing, ["TEV", "GEV"]), [*DIMS, "year", "vaccine", "expenditure"]))
-    tev = stored.where(F.col("vaccine") == "TEV").select(*DIMS, "year", F.col("expenditure").alias("tev"),
-                                                         F.col("_w").alias("_wt"))
-    gev = (stored.where(F.col("vaccine") == "GEV").groupBy("country_code", "year", F.col("expenditure").alias("gev"))
-           .agg(F.sum("_w").alias("_wg")))
-    return tev, gev
+def share_facts(financing: DataFrame) -> DataFrame:
+    """Distinct TEV and GEV rows with their weight ``_w``."""
+    return collapse(facts(financing, ["TEV", "GEV"]), [*DIMS, "year", "vaccine", "expenditure"])
+
+
+def share_sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From :func:`share_facts`: TEV rows with weight ``_wt``, and GEV values per code and year with weight ``_wg``."""
+    def side(kind: str, keys: list[str], value: str, weight: str) -> DataFrame:
+        return (rows.where(F.col("vaccine") == kind).groupBy(*keys, F.col("expenditure").alias(value))
+                .agg(F.sum("_w").alias(weight)))
+
+    return side("TEV", [*DIMS, "year"], "tev", "_wt"), side("GEV", ["country_code", "year"], "gev", "_wg")
 
 
 def government_share_detail(financing: DataFrame) -> DataFrame:
     """Every TEV row paired with every GEV row of its country and year, with share and band."""
-    tev, gev = _share_sides(financing)
+    tev, gev = share_sides(cut_lineage(share_facts(financing)))
     pairs = join_in_cells(numbered_copies(tev, "_wt"), numbered_copies(gev, "_wg"), ["country_code", "year"])
     return pairs.withColumns(_share_columns(divide("gev", "tev", on_infinity="zero"))).select(
         "country_code", "country", "region", "GAVI", F.col("year").cast("int"),
@@ -119,7 +123,7 @@ def government_share_detail(financing: DataFrame) -> DataFrame:
 
 def government_share_pairs(financing: DataFrame) -> DataFrame:
     """TEV-GEV pairs of distinct values, weighted by how many row pairs they stand for."""
-    return weighted_share_pairs(*_share_sides(financing))
+    return weighted_share_pairs(*share_sides(cut_lineage(share_facts(financing))))
 
 
 def weighted_share_pairs(tev: DataFrame, gev: DataFrame) -> DataFrame:
@@ -134,9 +138,9 @@ def fin_sus_comparator(financing: DataFrame, years: list[int] = FIN_SUS_YEARS) -
     return comparator(government_share_pairs(financing), "share_pct", years, weight="_w", grid=3)
 
 
-def fin_sus_partial_sums(financing: DataFrame) -> DataFrame:
-    """Per country-year and dimension tuple, the comparator's partial sums of the share."""
-    sums = measure_sums(government_share_pairs(financing), "share_pct", weight="_w", grid=3)
+def share_sums(pairs: DataFrame) -> DataFrame:
+    """Per country-year and dimension tuple, the comparator's partial sums of the share over weighted pairs."""
+    sums = measure_sums(pairs, "share_pct", weight="_w", grid=3)
     return sums.groupBy(*DIMS, "year").agg(F.sum("_s").alias("_s"), F.sum("_n").alias("_n"),
                                            F.sum("_r").alias("_r"))
 
