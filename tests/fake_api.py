@@ -14,6 +14,20 @@ def write_table(root: str, table: str, year: int, n: int) -> None:
         json.dump(records, f)
 
 
+def fetch_until_broken(table: str, year: int, skip: int, top: int, root: str = ""):
+    """Notes each request in ``root/requests``.  The first for each page fails; while ``root/broken`` exists, 2021 always does."""
+    name = f"{table} {year} {skip}\n"
+    with open(os.path.join(root, "requests"), "a+") as log:
+        log.seek(0)
+        first = name not in log.readlines()
+        log.write(name)
+    if first or (year == 2021 and os.path.exists(os.path.join(root, "broken"))):
+        return 503, None
+    if not os.path.exists(os.path.join(root, f"{table}_{year}.json")):
+        return 200, json.dumps({"value": []})
+    return fetch(table, year, skip, top, root)
+
+
 def fetch(table: str, year: int, skip: int, top: int, root: str = ""):
     path = os.path.join(root, f"{table}_{year}.json")
     with open(path) as f:

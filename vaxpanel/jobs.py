@@ -9,6 +9,8 @@ the stored table read back.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,9 @@ from vaxpanel import session, storage
 from vaxpanel.plans import analytics, landing, macro, movements, publish, quality
 from vaxpanel.plans import financing as fin
 from vaxpanel.plans import revisions as rev
-from vaxpanel.sources.landed import LandedTables, YearFileTables
+from vaxpanel.schemas import API_TABLES, SOURCES
+from vaxpanel.sources import paged_api
+from vaxpanel.sources.landed import LandedTables, YearFileTables, read_landed
 from vaxpanel.sources.tables import Sources
 
 
@@ -65,6 +69,11 @@ def vaccine_spent_comparator(spark: SparkSession, source_dir: str) -> DataFrame:
     return fin.vaccine_spent_comparator(src.financing, src.population, src.gni_current, src.gni_constant)
 
 
+def vaccine_spend_and_income(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return fin.spend_and_income(src.financing, src.population, src.gni_current, src.gni_constant)
+
+
 def vaccine_spent_comparator_yearly_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     return fin.vaccine_spent_comparator_yearly_dimension(src.financing, src.population)
@@ -117,6 +126,11 @@ def weo_cell_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     return macro.cell_quality(Sources(spark, source_dir).weo_release)
 
 
+def macro_release_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return macro.release_revisions(src.weo_release, src.replaced_values)
+
+
 def primary_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     return macro.primary_spend(panel_of(Sources(spark, source_dir)))
 
@@ -391,10 +405,51 @@ def land_api_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return land_tables(pages, session.table_path(spark, "landed"))
 
 
+EXTRACTED_YEARS = range(2018, 2026)
+
+
+def extract_tables(spark: SparkSession, out_root: str, fetch: str, run_id: str, *, years: Iterable[int] = EXTRACTED_YEARS,
+                   at_once: int = 8, **options: str) -> DataFrame:
+    """Fetch the five tables from the paged API and store them by year under ``out_root/<table>``.
+
+    ``fetch`` and ``options`` are those of :mod:`vaxpanel.sources.paged_api`.  Each table-year is
+    fetched and stored by a Spark job of its own, ``at_once`` at a time, and marked when its
+    data is complete: a run that stopped goes on with the others when called again with the
+    same ``run_id``.  Years of which the source has no records keep the data they have.
+    Returns how much is stored per table and year.
+    """
+    paged_api.register(spark)
+    marks = f"{out_root}/_extracted/{run_id}"
+    finished = {path.rsplit("/", 1)[-1] for path in storage.list_paths(spark, f"{marks}/*")}
+
+    def extract(table: str, year: int) -> None:
+        requests = spark.read.format("paged_api").options(
+            tables=table, years=str(year), fetch=fetch, run_id=run_id, **options).load()
+        pages = requests.where(landing.api.usable(requests))
+        storage.write_loads(landing.landed_records(pages, table, pages), f"{out_root}/{API_TABLES[table][0]}", "YEAR")
+        storage.create_mark(spark, f"{marks}/{table}-{year}")
+
+    with ThreadPoolExecutor(at_once) as pool:
+        jobs = [pool.submit(extract, table, year) for table in API_TABLES for year in years
+                if f"{table}-{year}" not in finished]
+    for job in jobs:
+        job.result()
+    return landing.stored_summary({
+        api_table: read_landed(spark, out_root, table)
+        if storage.list_paths(spark, f"{out_root}/{table}/load=*/YEAR=*") else spark.createDataFrame([], SOURCES[table])
+        for api_table, (table, _) in API_TABLES.items()})
+
+
 def api_extraction_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return landing.extraction_audit(Sources(spark, source_dir).api_pages)
 
 
+def extraction_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What landing the recorded API pages would change in the stored tables, which stay as they are."""
+    src = Sources(spark, source_dir)
+    return landing.extraction_impact(src.api_pages, {table: src.table(table) for table in landing.RECORD_KEYS})
+
+
 def financing_merge_api_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the API's financing records into the stored table of latest revisions.
 

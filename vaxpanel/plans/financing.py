@@ -214,6 +214,18 @@ def vaccine_spent_rows(financing: DataFrame, population: DataFrame, gni_current:
     return rows
 
 
+def spend_and_income(financing: DataFrame, population: DataFrame, gni_current: DataFrame,
+                     gni_constant: DataFrame) -> DataFrame:
+    """Spending per surviving infant of every name-year beside the national income of its country.
+
+    One row for each label tuple that the name has had, and for each combination of income rows.
+    """
+    rows = vaccine_spent_rows(financing, population)
+    for income in (gni_current, gni_constant):
+        rows = rows.join(income, ["country_code", "year"], "left")
+    return rows.select(*DIMS, F.col("year").cast("int"), "TEV", "TERI", "current_gni_usd", "constant_gni_2015_usd")
+
+
 def vaccine_spent_comparator(financing: DataFrame, population: DataFrame, gni_current: DataFrame | None = None,
                              gni_constant: DataFrame | None = None,
                              years: list[int] = VACCINE_SPENT_YEARS) -> DataFrame:

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vaxpanel.functions.numeric import is_finite
+from vaxpanel.operators.changes import value_set_changes
 from vaxpanel.operators.revisions import latest_revision
 from vaxpanel.schemas import API_TABLES, FINANCING
 from vaxpanel.sources import api_pages as api
@@ -49,6 +54,49 @@ def extraction_audit(pages: DataFrame, counted: DataFrame | None = None) -> Data
         F.coalesce(F.col("ended"), F.lit(False)).alias("ended"), "first_fetch", "last_fetch")
 
 
+def stored_summary(stored: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table (by its name in the API) and year: records, distinct countries, and count and sum of finite values."""
+    def summary(api_table: str, df: DataFrame) -> DataFrame:
+        key, values = RECORD_KEYS[API_TABLES[api_table][0]]
+        value = F.when(is_finite(values[0]), F.col(values[0]))
+        return df.groupBy(F.lit(api_table).alias("table_name"), F.col("YEAR").alias("year")).agg(
+            F.count("*").alias("n_records"), F.countDistinct(key[0]).alias("n_entities"),
+            F.count(value).alias("n_values"), F.sum(value).alias("total"))
+
+    return reduce(DataFrame.unionByName, (summary(*table) for table in stored.items()))
+
+
+#: What identifies a record of each table, and the values that a new extraction may change.
+RECORD_KEYS = {
+    "financing": (["COUNTRY", "YEAR", "TYPE"], ["VALUE_TRANSFORMED"]),
+    "population": (["COUNTRY_FK", "YEAR", "POP_SOURCE_FK", "GENDER_FK", "POP_TYPE_FK"], ["VALUE"]),
+    "health_finance": (["COUNTRY", "YEAR", "INDCODE"], ["VALUE"]),
+    "protection": (["NAME", "YEAR"], ["BOP"]),
+    "coverage": (["COUNTRY", "YEAR", "VACCINECODE", "COVERAGE_CATEGORY"], ["PERCENTAGE", "TARGETNUMBER"]),
+}
+
+
+def extraction_impact(pages: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
+    """Per API table and record year: how many keys the extracted records would add, change, keep or drop.
+
+    ``stored`` holds the current tables by name; of the financing facts the latest revisions
+    count.  Records without a complete key are ignored, and so are years without new records.
+    """
+    counted = api.counted_pages(pages)
+    per_table = []
+    for api_table, (table, _) in API_TABLES.items():
+        key, values = RECORD_KEYS[table]
+        current = latest_revision(stored[table]) if table == "financing" else stored[table]
+        changes = value_set_changes(api.records(counted, api_table).dropna(subset=key), current, key, values)
+
+        def count(change: str) -> Column:
+            return F.count(F.when(F.col("change") == change, 1)).alias(f"n_{change}")
+
+        per_table.append(changes.groupBy(F.lit(api_table).alias("table_name"), F.col("YEAR").alias("year")).agg(
+            *map(count, ("added", "changed", "same", "dropped"))))
+    return reduce(DataFrame.unionByName, per_table).where("n_added + n_changed + n_same > 0")
+
+
 def api_financing_candidates(pages: DataFrame) -> DataFrame:
     """Financing records of the counted API pages, timed by their page's fetch time."""
     rows = api.records(api.counted_pages(pages), "MT_AD_IA2030_FINANCING", keep=["fetched_at"])

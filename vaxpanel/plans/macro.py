@@ -53,6 +53,25 @@ def macro_panel(weo_release: DataFrame, subjects: list[str] = MACRO_SUBJECTS) ->
     return pivot_mean(long, ["country_code", "year"], "subject", subjects, "value")
 
 
+def release_revisions(weo_release: DataFrame, replaced_values: DataFrame) -> DataFrame:
+    """Cells of the panel years whose value differs from the edition of the release before the current one.
+
+    ``replaced_values`` logs what cells held before; a series that the current release no longer has
+    counts as withdrawn.
+    """
+    replaced = replaced_values.where((F.col("table_name") == "weo_release")
+                                     & F.col("year").between(PANEL_FIRST_YEAR, PANEL_LAST_YEAR))
+    before = replaced.groupBy(F.col("entity").alias("country_code"), F.col("item").alias("subject"), "year").agg(
+        F.max_by("old_value", "replaced_at").alias("previous"))
+    now = cells_long(weo_release).select("country_code", "subject", "year", F.col("value").alias("current"),
+                                         "is_estimate").distinct()
+    previous, current = F.col("previous"), F.col("current")
+    kind = F.when(previous.isNull(), "added").when(current.isNull(), "withdrawn").otherwise("revised")
+    return (before.join(now, ["country_code", "subject", "year"], "left").where(~previous.eqNullSafe(current))
+            .select("country_code", "subject", "year", "previous", "current", (current - previous).alias("change"),
+                    kind.alias("kind"), "is_estimate"))
+
+
 def cell_quality(weo_release: DataFrame) -> DataFrame:
     """Per subject and year (1980-2029): how many cells are numbers, zero tokens, missing tokens, junk."""
     rows = release_rows(weo_release).select(F.col("weo_subject_code").alias("subject"),

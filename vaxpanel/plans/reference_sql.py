@@ -701,7 +701,58 @@ SELECT metric, level, entity, year, past.value AS before, cur.value AS after,
   CASE WHEN isinf(past.value) AND isinf(cur.value) THEN NULL ELSE cur.value - past.value END AS change
 FROM past FULL JOIN cur USING (metric, level, entity, year)"""
 
+VACCINE_SPEND_AND_INCOME_SQL = f"""
+SELECT d.country_code, d.country, d.region, d.GAVI, p.year::INTEGER AS year, p.TEV, p.TERI, gc.current_gni_usd,
+  gk.constant_gni_2015_usd
+FROM ({_SPEND_BY_NAME}) p
+JOIN (SELECT DISTINCT country_code, country, region, GAVI FROM ({FACTS})
+      WHERE vaccine IN ('TEV', 'TERI') AND country IS NOT NULL) d ON d.country = p.country
+LEFT JOIN gni_current gc ON gc.country_code = d.country_code AND gc.year = p.year
+LEFT JOIN gni_constant gk ON gk.country_code = d.country_code AND gk.year = p.year
+WHERE p.TEV IS DISTINCT FROM 0 AND p.TERI IS DISTINCT FROM 0"""
+
+MACRO_RELEASE_REVISIONS_SQL = f"""
+WITH p AS (SELECT entity, item, year, old_value AS previous FROM replaced_values
+           WHERE table_name = 'weo_release' AND year BETWEEN 2011 AND 2029
+           QUALIFY ROW_NUMBER() OVER (PARTITION BY entity, item, year ORDER BY replaced_at DESC) = 1),
+c AS (SELECT DISTINCT country_code, subject, year, value, is_estimate FROM ({WEO_CELLS_LONG_SQL}))
+SELECT entity AS country_code, item AS subject, p.year, previous, value AS current, value - previous AS change,
+  CASE WHEN previous IS NULL THEN 'added' WHEN value IS NULL THEN 'withdrawn' ELSE 'revised' END AS kind, is_estimate
+FROM p LEFT JOIN c ON c.country_code = entity AND c.subject = item AND c.year = p.year
+WHERE previous IS DISTINCT FROM value"""
+
+
+def _impact_sql(api_table: str, table: str, key: dict[str, str], values: list[str]) -> str:
+    columns = {**key, **dict.fromkeys(values, "DOUBLE")}
+    layout = ", ".join(f'"{name}": "{kind}"' for name, kind in columns.items())
+    keys, one_value = ", ".join(key), "struct_pack(" + ", ".join(f"{v} := {v}" for v in values) + ")"
+
+    def sets(rows: str) -> str:
+        return (f"SELECT {keys}, list_sort(list(DISTINCT {one_value})) AS held FROM {rows} WHERE "
+                + " AND ".join(f"{k} IS NOT NULL" for k in key) + f" GROUP BY {keys}")
+
+    records = f"""(SELECT r.* FROM ({_COUNTED_PAGES}) c, unnest(from_json(json_extract(c.body, '$.value'), '[{{{layout}}}]')) AS u(r)
+        WHERE table_name = '{api_table}')"""
+    return f"""SELECT '{api_table}' AS table_name, YEAR::INTEGER AS year, COUNT(*) FILTER (WHERE s.held IS NULL) AS n_added,
+  COUNT(*) FILTER (WHERE n.held <> s.held) AS n_changed, COUNT(*) FILTER (WHERE n.held = s.held) AS n_same,
+  COUNT(*) FILTER (WHERE n.held IS NULL) AS n_dropped
+FROM ({sets(records)}) n FULL JOIN ({sets(table)}) s USING ({keys}) GROUP BY YEAR HAVING COUNT(n.held) > 0"""
+
+
+EXTRACTION_IMPACT_SQL = " UNION ALL ".join([
+    _impact_sql("MT_AD_IA2030_FINANCING", f"({FINANCING_LATEST_REVISION_SQL})",
+                {"COUNTRY": "VARCHAR", "YEAR": "INTEGER", "TYPE": "VARCHAR"}, ["VALUE_TRANSFORMED"]),
+    _impact_sql("REF_POPULATIONS", "population", {"COUNTRY_FK": "VARCHAR", "YEAR": "INTEGER", "POP_SOURCE_FK": "VARCHAR",
+                                                  "GENDER_FK": "VARCHAR", "POP_TYPE_FK": "VARCHAR"}, ["VALUE"]),
+    _impact_sql("REF_FINANCING", "health_finance", {"COUNTRY": "VARCHAR", "YEAR": "INTEGER", "INDCODE": "VARCHAR"}, ["VALUE"]),
+    _impact_sql("V_AD_COV_BOP_LONG", "protection", {"NAME": "VARCHAR", "YEAR": "INTEGER"}, ["BOP"]),
+    _impact_sql("AD_COVERAGES", "coverage", {"COUNTRY": "VARCHAR", "YEAR": "INTEGER", "VACCINECODE": "VARCHAR",
+                                             "COVERAGE_CATEGORY": "VARCHAR"}, ["PERCENTAGE", "TARGETNUMBER"])])
+
 SQL = {
+    "vaccine_spend_and_income": VACCINE_SPEND_AND_INCOME_SQL,
+    "macro_release_revisions": MACRO_RELEASE_REVISIONS_SQL,
+    "extraction_impact": EXTRACTION_IMPACT_SQL,
     "risk_opportunity": RISK_OPPORTUNITY_SQL,
     "metric_change_composition": METRIC_CHANGE_COMPOSITION_SQL,
     "metric_revision_impact": METRIC_REVISION_IMPACT_SQL,

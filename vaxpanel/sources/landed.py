@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,8 @@ from vaxpanel import schemas
 from vaxpanel.sources.tables import nan_to_null, read_source
 from vaxpanel.storage import read_latest_loads
 
+FOOTERS_AT_ONCE = 16
+
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Columns of ``schema`` by name, cast to its types; absent columns are NULL."""
@@ -26,15 +30,18 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 def read_drifting(spark: SparkSession, paths: Sequence[str], schema: T.StructType) -> DataFrame:
     """Read Parquet files whose column types differ between them into one table.
 
-    Each path is read with its own footer schema and conformed to ``schema`` by
-    name (wider numeric types, missing columns as NULL) before a union by name,
-    so a column stored as integers in one year and doubles in another lines up.
+    Paths with equal footer schemas are read together, so the plan has one branch for
+    each distinct schema, however many years there are.  Each branch is conformed to
+    ``schema`` by name (wider numeric types, missing columns as NULL) before a union by
+    name, so a column stored as integers in one year and doubles in another lines up.
     """
-    parts = [conform(spark.read.parquet(p), schema) for p in paths]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        found = list(pool.map(lambda path: spark.read.parquet(path).schema, paths))
+    alike: dict[str, tuple[T.StructType, list[str]]] = {}
+    for path, stored in zip(paths, found, strict=True):
+        alike.setdefault(stored.json(), (stored, []))[1].append(path)
+    return reduce(DataFrame.unionByName, (conform(spark.read.schema(stored).parquet(*group), schema)
+                                          for stored, group in alike.values()))
 
 
 def read_landed(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -88,8 +95,7 @@ def read_prefix(spark: SparkSession, folder: str, prefix: str, schema: T.StructT
     """All ``<folder>/<prefix>*.parquet`` files as one table aligned by column name.
 
     The prefix may be partial (``REF_POPULATION`` finds ``REF_POPULATIONS_2018``).
-    Files are read one by one, since their column types may differ; no match is
-    an error.
+    Their column types may differ; no match is an error.
     """
     jvm = spark.sparkContext._jvm
     pattern = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{prefix}*.parquet")

@@ -5,8 +5,9 @@ Each (table, year) is one input partition.  The partition's reader asks for
 back empty, and yields one row per request, in the same layout as the recorded
 ``api_pages`` table, so landing works the same on live or recorded responses.
 The offset advances by the number of records received, not by the page size
-requested, so a server returning short pages loses nothing.  A failed request
-raises, and Spark retries the task.
+requested, so a server returning short pages loses nothing.  A failed request is
+repeated up to ``attempts`` times, after pauses that double from ``pause`` seconds on;
+then the read fails, so a table-year that was read is complete.
 
 The HTTP call is supplied by the caller as ``fetch="package.module:function"``,
 a function ``fetch(table, year, skip, top, **args) -> (status, body_text)``
@@ -20,6 +21,7 @@ import datetime as dt
 import hashlib
 import importlib
 import json
+import time
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -47,24 +49,31 @@ class PagedApiReader(DataSourceReader):
         self.fetch = options["fetch"]
         self.fetch_args = {k[len("fetch."):]: v for k, v in options.items() if k.lower().startswith("fetch.")}
         self.run_id = options.get("run_id", "run")
+        self.attempts = int(options.get("attempts", 5))
+        self.pause = float(options.get("pause", 1))
 
     def partitions(self):
         return [TableYear(t, y) for t in self.tables for y in self.years]
 
     def read(self, partition: TableYear):
         fetch = _load(self.fetch)
-        skip, request = 0, 0
+        skip, request, failures = 0, 0, 0
         # Request ids: a stable hash of (run, table, year) in the high bits, the request number below.
         digest = hashlib.blake2b(f"{self.run_id}|{partition.table}|{partition.year}".encode(), digest_size=5)
         base = int.from_bytes(digest.digest(), "big") << 16
         while True:
             status, body = fetch(partition.table, partition.year, skip, self.page_size, **self.fetch_args)
-            if status != 200 or body is None:
-                raise RuntimeError(f"{partition.table} {partition.year} skip={skip}: HTTP {status}")
-            n = len(json.loads(body).get("value") or [])
             yield (base + request, self.run_id, partition.table, partition.year, skip,
                    dt.datetime.now(dt.timezone.utc), status, body)
             request += 1
+            if status != 200 or body is None:
+                failures += 1
+                if failures == self.attempts:
+                    raise RuntimeError(f"{partition.table} {partition.year} skip={skip}: HTTP {status}")
+                time.sleep(self.pause * 2 ** (failures - 1))
+                continue
+            failures = 0
+            n = len(json.loads(body).get("value") or [])
             if n == 0:
                 return
             skip += n
