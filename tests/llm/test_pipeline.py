@@ -39,3 +39,34 @@ def test_short_texts_of_a_known_language_stay(spark):
 def test_all_texts_with_letters_stay_if_none_is_labelled(spark):
     rows = [(1, "some words", None), (2, "\u4f60\u597d", None), (3, "12 !", None), (4, None, None)]
     assert [i for i, _ in _kept(corpus_pipeline.keep_known_languages, spark, rows)] == [1, 2]
+
+
+def test_all_stages_lead_from_documents_to_sequences(spark, tmp_path):
+    """Columns whose names the stages might use themselves keep their values up to the last stage."""
+    rng = random.Random(3)
+    letters = {"xx": "aeioustrn", "yy": "aeioulmdc"}
+    rows = [(i, _prose(rng, rng.randint(20, 90), letters[lang]), lang) for i, lang in enumerate(["xx", "yy"] * 30)]
+    rows += [(100, rows[0][1], None), (101, rows[1][1] + " more", "yy"), (102, "你好世界", None), (103, None, None),
+             (104, "", None), (105, f"{rows[2][1]} AKIA{'Q' * 16}", None)]  # the last one holds an invented credential
+    extra = "score double, lang_pred string, row_key long, rate string, copy int, component_id int"
+    docs = spark.createDataFrame([(i, t, lang, "ab"[i % 2], len(t or ""), i / 2, f"p{i}", i, f"r{i}", i, i) for i, t, lang in rows],
+                                 f"{DOCUMENT}, {extra}")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    kept = docs
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, kept, str(tmp_path))
+        assert kept.columns == docs.columns, name
+        assert all((r.score, r.lang_pred, r.row_key, r.rate, r.copy, r.component_id)
+                   == (r.doc_id / 2, f"p{r.doc_id}", r.doc_id, f"r{r.doc_id}", r.doc_id, r.doc_id) for r in kept.collect()), name
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    # Of two sources of equal size, the first gives up a third of its words: about 20 of its 30 documents stay.
+    assert {r.doc_id for r in packed} >= {*range(1, 60, 2)} and {r.doc_id for r in packed} <= {*range(60)}
+    assert 14 <= len({r.doc_id for r in packed if r.doc_id % 2 == 0}) <= 26
+    for sequence in {r.sequence_id for r in packed}:
+        pieces = sorted((r.offset, r.length) for r in packed if r.sequence_id == sequence)
+        assert pieces[0][0] == 0 and all(a + n == b for (a, n), (b, _) in zip(pieces, pieces[1:]))
+
+
+def test_all_stages_take_an_empty_table(spark, tmp_path):
+    spark.createDataFrame([], DOCUMENT).write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

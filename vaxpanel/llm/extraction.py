@@ -8,7 +8,7 @@ likelihood and decoded by Viterbi, so a block's neighbours count as well.
 
 Defined results: a null or empty page, or one without article text, gives an empty
 text; unclosed and stray tags are tolerated; comments, scripts, styles and the
-head never give text; rows with the same id are read one by one.
+head never give text, and an unclosed comment or script hides the rest of the page; rows with the same id are read one by one.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import cache
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,20 +37,22 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 #: Elements that end an open one of the same kind.
 _NO_NESTING = frozenset("p li td th tr dt dd option".split())
 #: Elements whose content is never part of the page's text.
-_HIDDEN = "script|style|noscript|template|title|head|textarea|select|svg|iframe|object"
-#: Of these only svg can close itself.  A slash at the end of a value without quotes belongs to the value.
-_EMPTY_SVG = r"""<svg(?=[\s/])(?:=\s*(?:"[^"]*"|'[^']*'|[^\s"'>][^\s>]*)|[^>/]|/(?!>))*+/>"""
-_TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|{_EMPTY_SVG}|<(?P<hidden>{_HIDDEN})\b(?P<own>[^>]*)>(?:.*?</(?P=hidden)\s*>|\Z)|"
-    r"<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/a-zA-Z][^>]*>|(?P<text>[^<]+|<)",
-    re.DOTALL | re.IGNORECASE)
+_HIDDEN = frozenset("script style noscript template title head textarea select svg iframe object".split())
+#: Of these, what only their own closing tag ends; without one they hide the rest of the page.
+_RAW = frozenset("script style title textarea iframe".split())
+#: Deeper elements count as siblings, as in browsers.
+MOST_NESTED = 512
+_MARKUP = re.compile(r"<(?:(?P<comment>!--)|(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9-]*)|[!?/])")
+_TAG_END = re.compile(r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+>""")
+_CLOSING = {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE) for tag in _HIDDEN}
+_BARE_VALUE = re.compile(r"""=\s*[^\s"'][^\s"']*$""")
 _NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
 
 Block = tuple[str, list[str]]
 
 
-@cache
+@lru_cache(1 << 14)
 def _own_features(tag: str, attributes: str) -> tuple[str, ...]:
     """What an element tells about the blocks inside it."""
     names = " ".join("".join(m) for m in _NAMES.findall(attributes))
@@ -64,6 +66,44 @@ def _text_features(text: str, linked: int) -> list[str]:
             "sentence" if text[-1] in ".!?" else "no stop", "sign" if "©" in text else "no sign"]
 
 
+def markup(page: str) -> Iterator[tuple[str, bool, str, str]]:
+    """The visible parts of a page in order: (text, False, "", "") or ("", is closing, tag, attributes).
+
+    The page is read once from start to end, whatever is left open in it.
+    """
+    at, quoted, never_closed = 0, True, set()
+    while start := _MARKUP.search(page, at):
+        if start.start() > at:
+            yield page[at:start.start()], False, "", ""
+        if start["comment"]:
+            end = page.find("-->", start.start() + 2)
+            at = end + 3 if end >= 0 else len(page)
+            continue
+        end = _TAG_END.match(page, start.end()) if quoted and start["tag"] else None
+        if end:
+            at = end.end()
+        else:  # a quote that nothing closes: from here on tags end at the first >
+            quoted = quoted and not start["tag"]
+            at = page.find(">", start.end()) + 1
+            if not at:
+                return
+        if not start["tag"]:
+            continue
+        tag, attributes, is_closing = start["tag"].lower(), page[start.end():at - 1], bool(start["close"])
+        # Only svg can close itself.  A slash at the end of a value without quotes belongs to the value.
+        is_empty = tag == "svg" and attributes.endswith("/") and not _BARE_VALUE.search(attributes)
+        if tag in _HIDDEN and not is_closing and tag not in never_closed and not is_empty:
+            if end := _CLOSING[tag].search(page, at):
+                at = end.end()
+                continue
+            if tag in _RAW:
+                return
+            never_closed.add(tag)
+        if not is_empty:
+            yield "", is_closing, tag, attributes
+    yield page[at:], False, "", ""
+
+
 def leaf_blocks(page: str) -> list[Block]:
     """(text, features) of every leaf block in page order; white space runs become one space."""
     blocks: list[Block] = []
@@ -87,23 +127,23 @@ def leaf_blocks(page: str) -> list[Block]:
                 del open_tags[i:]
                 return
 
-    for token in _TOKEN.finditer(page):
-        if text := token["text"]:
+    for text, is_closing, tag, attributes in markup(page):
+        if not tag:
             pieces.append(text)
             if any(tag == "a" for tag, _ in open_tags[-3:]):
                 linked += len(text)
-        elif token["tag"]:
-            tag = token["tag"].lower()
-            if tag not in _INLINE:
-                finish()
-            elif tag in ("br", "img", "wbr"):
-                pieces.append(" " if tag != "wbr" else "")
-            if token["close"]:
+            continue
+        if tag not in _INLINE:
+            finish()
+        elif tag in ("br", "img", "wbr"):
+            pieces.append(" " if tag != "wbr" else "")
+        if is_closing:
+            close(tag)
+        elif tag not in _VOID:
+            if tag in _NO_NESTING:
                 close(tag)
-            elif tag not in _VOID:
-                if tag in _NO_NESTING:
-                    close(tag)
-                open_tags.append((tag, _own_features(tag, token["attributes"])))
+            if len(open_tags) < MOST_NESTED:
+                open_tags.append((tag, _own_features(tag, attributes)))
     finish()
     return blocks
 

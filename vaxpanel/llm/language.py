@@ -151,15 +151,29 @@ def _document_frequencies(texts: DataFrame) -> tuple[int, np.ndarray]:
     return int(total[size]), total[:size]
 
 
+def _sample(labelled: DataFrame, size: int) -> DataFrame:
+    """``size`` rows of each language, or all if there are fewer: those with the least hash of id and text.
+
+    Only rows with a hash in the lowest part of its range are ranked, a part that holds four
+    times as many rows as wanted on average, so the ranking does not grow with the table.
+    """
+    counts = {row.lang: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    if not counts:
+        return labelled
+    wanted = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, 4 * size / n))])
+    draw = F.shiftrightunsigned(F.xxhash64("id", "text"), 11)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "id"))
+    return (labelled.withColumn("draw", draw).where(F.col("draw") * F.lit(2.0**-53) <= wanted[F.col("lang")])
+            .withColumn("place", place).where(F.col("place") <= size))
+
+
 def train(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text",
           lang_column: str = "lang") -> LanguageModel:
     """Fit a model on the rows of ``labelled`` that have a language."""
     labelled = labelled.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                                F.col(lang_column).alias("lang")).where("lang IS NOT NULL AND text IS NOT NULL")
     documents, holders = _document_frequencies(labelled.select("text"))
-    drawn = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = (labelled.select("id", "lang").withColumn("place", F.row_number().over(drawn))
-              .where(F.col("place") <= PER_LANGUAGE).select("id", "lang").distinct())
+    chosen = _sample(labelled, PER_LANGUAGE)
 
     def featured(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,8 +184,8 @@ def train(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "te
 
     schema = T.StructType([labelled.schema["id"], *T.StructType.fromDDL(
         "lang string, found array<bigint>, counts array<double>")])
-    rows = sorted(labelled.join(F.broadcast(chosen), ["id", "lang"], "left_semi").select("id", "text", "lang")
-                  .mapInArrow(featured, schema).collect(), key=lambda r: (r.lang, str(r.id), len(r.found)))
+    rows = sorted(chosen.select("id", "text", "lang").mapInArrow(featured, schema).collect(),
+                  key=lambda r: (r.lang, str(r.id), len(r.found), sum(r.counts)))
     languages = sorted({row.lang for row in rows})
     idf = np.log((1 + documents) / (1 + holders)) + 1
     model = LanguageModel(languages, idf, np.zeros((1 << FEATURE_BITS, len(languages))))
@@ -183,12 +197,12 @@ def train(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "te
     return model
 
 
-def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``, which replace columns of these names."""
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    schema = T.StructType([*[docs.schema[c] for c in kept], T.StructField("lang_pred", T.StringType()),
-                           T.StructField("score", T.DoubleType())])
-    at = kept.index(text_column)
+def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text", language_column: str = "lang_pred",
+             score_column: str = "score") -> DataFrame:
+    """``docs`` with the likeliest language of each text and its probability in two columns that it must not have yet."""
+    schema = T.StructType([*docs.schema, T.StructField(language_column, T.StringType()),
+                           T.StructField(score_column, T.DoubleType())])
+    at = docs.columns.index(text_column)
 
     def identified(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,7 +211,7 @@ def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text") -
                 [*batch.columns, pa.array([f[0] for f in found], pa.string()),
                  pa.array([f[1] for f in found], pa.float64())], names=schema.names)
 
-    return docs.select(*kept).mapInArrow(identified, schema)
+    return docs.mapInArrow(identified, schema)
 
 
 def _letters_of(text: str | None) -> np.ndarray:

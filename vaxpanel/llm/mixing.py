@@ -23,6 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaxpanel.llm.names import unused
 from vaxpanel.session import cut_lineage
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -105,8 +106,9 @@ def document_sizes(docs: DataFrame) -> DataFrame:
 def mix(docs: DataFrame, weight_cycle: Sequence[float] = (1, 2, 3), max_repeats: float = 3) -> DataFrame:
     """The mixed corpus: each row of ``docs`` as often as the mix takes it, with the columns of ``docs``."""
     plan = cut_lineage(mixing_plan(document_sizes(docs), weight_cycle, max_repeats))
-    chosen = plan.select(F.col("source").alias("_of"), F.col("rate").alias("_rate"), F.col("seed").alias("_seed"))
-    copies = _copies(F.col("_rate"), docs.doc_id, F.col("_seed")).cast("int")
-    return (docs.join(chosen, docs.source.eqNullSafe(F.col("_of")))
-            .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies)))
+    of, rate, seed, copy = (unused(name, docs.columns) for name in ("of", "rate", "seed", "copy"))
+    chosen = plan.select(F.col("source").alias(of), F.col("rate").alias(rate), F.col("seed").alias(seed))
+    copies = _copies(F.col(rate), docs["doc_id"], F.col(seed)).cast("int")
+    return (docs.join(chosen, docs["source"].eqNullSafe(F.col(of)))
+            .withColumn(copy, F.explode(F.array_repeat(F.lit(True), copies)))
             .select(*[docs[c] for c in docs.columns]))

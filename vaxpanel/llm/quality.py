@@ -1,32 +1,46 @@
 """Reject texts that compress too well or too badly.
 
 Repetitive text shrinks far more under zstandard than prose does, and random or
-encoded data shrinks less.  The ratio of size to compressed size is held against
-limits that depend on the length, for the whole document and for every chunk of
-``CHUNK_BYTES``, so that a bad passage in a long document is found too.
+encoded data shrinks less.  The ratio of size to compressed size grows with the length,
+so it is held against limits for texts of like length, for the whole document and for
+every chunk of ``CHUNK_BYTES``, so that a bad passage in a long document is found too.
+
+The limits are learned from texts labelled good: they leave out the hundredth with the
+least and the hundredth with the greatest ratios, and then give way a little, more so
+where few texts are known.  Lengths without any such text only have the wide limits of ``BANDS``.
 
 The job also counts words, symbols, repeated lines and repeated eight-word
 windows.  Documents of under 20 words, or with over 30 % of their words in
 repeated windows, fail before compression is looked at.
 
 Defined results: a null or empty text has no words and fails; words are runs
-without ASCII white space; rows with the same id are judged one by one.
+without ASCII white space; rows with the same id are judged one by one; an empty table
+gives an empty result, and labels of unknown documents are ignored.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import math
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vaxpanel.session import cut_lineage
+
 CHUNK_BYTES = 4096
-#: From this many bytes on: the least and the greatest ratio of prose.
+#: From this many bytes on: the least and the greatest ratio of prose, if nothing better is known.
 BANDS = ((0, 0.0, 3.0), (200, 1.05, 3.0), (1000, 1.3, 3.5), (4000, 1.5, 4.0), (20000, 1.6, 5.0))
+#: The share of good texts beyond each learned limit, and how far a limit gives way: at least, and for a single text.
+BEYOND_LIMIT = 0.01
+LEAST_SLACK, SLACK_OF_ONE = 0.05, 0.5
+#: Ratios are counted in steps of this size.
+STEP = 0.01
 WINDOW = 8
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
@@ -67,21 +81,24 @@ def _repeated_lines(data: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def _in_band(data: bytes, compressor: zstandard.ZstdCompressor) -> bool:
-    low, high = next(band[1:] for band in reversed(BANDS) if len(data) >= band[0])
-    return low <= len(data) / len(compressor.compress(data)) <= high
+def length_class(size: int) -> int:
+    """Texts of one class differ in length by a factor of less than the square root of two."""
+    return int(2 * math.log2(size)) if size else 0
 
 
-def compresses_like_prose(data: bytes, compressor: zstandard.ZstdCompressor) -> bool:
-    """Whether the whole text and each of its chunks lie inside the limits for their length."""
-    if not data:
-        return False
+def compression_ratios(data: bytes, compressor: zstandard.ZstdCompressor) -> list[tuple[int, float]]:
+    """(length class, ratio) of the whole text and of each chunk of a longer one."""
     chunks = [data[i:i + CHUNK_BYTES] for i in range(0, len(data), CHUNK_BYTES)] if len(data) > CHUNK_BYTES else []
-    return all(_in_band(part, compressor) for part in [data, *chunks])
+    return [(length_class(len(part)), len(part) / len(compressor.compress(part))) for part in [data, *chunks] if part]
+
 
+def default_limits(length: int) -> tuple[float, float]:
+    """The limits of ``BANDS`` for a length class."""
+    return next(band[1:] for band in reversed(BANDS) if 2 ** ((length + 1) / 2) > band[0])
 
-def judge(text: str | None, compressor: zstandard.ZstdCompressor) -> dict[str, int | bool]:
-    """Counts and verdicts of one text."""
+
+def measure(text: str | None, compressor: zstandard.ZstdCompressor) -> dict[str, object]:
+    """Counts of one text, whether it fails by them, and its compression ratios."""
     text = text or ""
     data = text.encode("utf-8", "surrogatepass")
     words = data.split()
@@ -94,21 +111,54 @@ def judge(text: str | None, compressor: zstandard.ZstdCompressor) -> dict[str, i
         "n_dup_lines": _repeated_lines(data),
         "n_repeat_words": repeated,
         "base_failed": failed,
-        "kept": not failed and compresses_like_prose(data, compressor),
+        "ratios": [] if failed else [{"length": n, "ratio": r} for n, r in compression_ratios(data, compressor)],
     }
 
 
-def quality_verdicts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per document: its id, the counts, ``base_failed`` and ``kept``."""
+def measure_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One row per document: its id and what :func:`measure` finds."""
     schema = T.StructType([docs.schema[id_column], *[T.StructField(c, T.LongType()) for c in _COUNTS],
-                           T.StructField("base_failed", T.BooleanType()), T.StructField("kept", T.BooleanType())])
+                           *T.StructType.fromDDL("base_failed boolean, ratios array<struct<length: int, ratio: double>>")])
+    types = {"base_failed": pa.bool_(), "ratios": pa.list_(pa.struct([("length", pa.int32()), ("ratio", pa.float64())]))}
 
-    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor(level=3)
         for batch in batches:
-            rows = [judge(text.as_py(), compressor) for text in batch.column(1)]
-            columns = [pa.array([row[f.name] for row in rows], pa.bool_() if f.name in ("base_failed", "kept") else pa.int64())
-                       for f in schema.fields[1:]]
+            rows = [measure(text.as_py(), compressor) for text in batch.column(1)]
+            columns = [pa.array([row[f.name] for row in rows], types.get(f.name, pa.int64())) for f in schema.fields[1:]]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=schema.names)
 
-    return docs.select(id_column, text_column).mapInArrow(judged, schema)
+    return docs.select(id_column, text_column).mapInArrow(measured, schema)
+
+
+def learn_limits(good: DataFrame) -> dict[int, tuple[float, float]]:
+    """The least and greatest ratio for each length class, from the measured rows of all good texts."""
+    ratios = good.select(F.inline("ratios")).groupBy("length", F.round(F.col("ratio") / STEP).alias("steps")).count()
+    found: defaultdict[int, list[tuple[float, int]]] = defaultdict(list)
+    for length, steps, count in ratios.collect():  # a few hundred ratios for each class
+        found[length].append((steps * STEP, count))
+    limits = {}
+    for length, counted in found.items():
+        values, counts = np.array(sorted(counted)).T
+        places = np.cumsum(counts)
+        slack = LEAST_SLACK + SLACK_OF_ONE / places[-1]
+        low, high = np.searchsorted(places, [BEYOND_LIMIT * places[-1], (1 - BEYOND_LIMIT) * places[-1]])
+        limits[length] = (float(values[low] - slack), float(values[high] + slack))
+    return limits
+
+
+def quality_verdicts(docs: DataFrame, labels: DataFrame | None = None, id_column: str = "doc_id",
+                     text_column: str = "text") -> DataFrame:
+    """One row per document: its id, the counts, ``base_failed`` and ``kept``.
+
+    ``labels`` has the ids of some documents and their ``quality``, 1 for good.
+    """
+    measured = measure_texts(docs, id_column, text_column)
+    learned = {}
+    if labels is not None:
+        measured = cut_lineage(measured)  # small, and read twice
+        good = labels.where("quality = 1").select(id_column).distinct()
+        learned = learn_limits(measured.where("NOT base_failed").join(good, id_column, "left_semi"))
+    limits = F.array(*[F.array(*map(F.lit, learned.get(n, default_limits(n)))) for n in range(64)])
+    fits = F.forall("ratios", lambda part: part.ratio.between(limits[part.length][0], limits[part.length][1]))
+    return measured.select(id_column, *_COUNTS, "base_failed", (~F.col("base_failed") & fits).alias("kept"))

@@ -39,8 +39,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Word, symbol and repetition counts of every document and whether it is kept."""
-    return quality.quality_verdicts(_table(spark, folder, "documents"))
+    """Word, symbol and repetition counts of every document and whether it is kept, judged by the labelled ones."""
+    return quality.quality_verdicts(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
