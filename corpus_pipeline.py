@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes what the one before it kept and, but for the last, returns the
-columns of ``documents`` (doc_id, text, lang, source, n_chars).  ``run`` writes each
+columns of ``documents`` (doc_id, text, lang, source, n_chars), and any others that it
+has, whatever their names; an empty table stays empty.  ``run`` writes each
 result to the shared checkpoint folder and reads it again, so a lost executor never
 costs more than the stage it worked on.
 """
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaxpanel.llm import language, mixing, near_dedup, packing, secret_scan
+from vaxpanel.llm.names import unused
 from vaxpanel.session import new_run_dir
 
 #: Texts whose likeliest language has a lower probability are judged by their letters.
@@ -24,8 +26,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A few words give no language a high probability, so a low one alone drops nothing.
     If no document is labelled, every text with letters stays.
     """
-    found = language.identify(docs, language.train(docs))
-    sure = F.col("score") >= SURE_LANGUAGE_SCORE
+    name, score = unused("language", docs.columns), unused("score", docs.columns)
+    found = language.identify(docs, language.train(docs), language_column=name, score_column=score)
+    sure = F.col(score) >= SURE_LANGUAGE_SCORE
     fits = language.letters_fit(F.when(~sure, F.col("text")), language.count_letters(docs))
     return found.where(sure | fits).select(*docs.columns)
 
@@ -36,12 +39,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Different texts under one id are documents of their own.  Documents without an
     id can't stand for a group; they all stay.
     """
-    keyed = docs.where("doc_id IS NOT NULL").withColumn("row_key", F.xxhash64("doc_id", "text"))
-    groups = near_dedup.near_duplicates(keyed, words_per_shingle=5, percent=80, id_column="row_key")
-    members = groups.select(F.col("doc_id").alias("row_key"), "component_id").distinct()
-    first = (keyed.select("doc_id", "row_key").distinct().join(members, "row_key").groupBy("component_id")
-             .agg(F.min(F.struct("doc_id", "row_key")).alias("first")).select("first.*"))
-    kept = keyed.join(first, ["doc_id", "row_key"], "left_semi").dropDuplicates(["doc_id", "row_key"]).drop("row_key")
+    key = unused("row_key", docs.columns)
+    keyed = docs.where("doc_id IS NOT NULL").withColumn(key, F.xxhash64("doc_id", "text"))
+    groups = near_dedup.near_duplicates(keyed, words_per_shingle=5, percent=80, id_column=key)
+    members = groups.select(F.col("doc_id").alias(key), "component_id").distinct()
+    first = (keyed.select("doc_id", key).distinct().join(members, key).groupBy("component_id")
+             .agg(F.min(F.struct("doc_id", key)).alias("first")).select("first.*"))
+    kept = keyed.join(first, ["doc_id", key], "left_semi").dropDuplicates(["doc_id", key]).drop(key)
     return kept.unionByName(docs.where("doc_id IS NULL")).select(*docs.columns)
 
 
