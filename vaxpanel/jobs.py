@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaxpanel import session, storage
-from vaxpanel.plans import analytics, landing, macro, movements, publish, quality
+from vaxpanel.plans import analytics, landing, macro, movements, outlook, publish, quality
 from vaxpanel.plans import financing as fin
 from vaxpanel.plans import revisions as rev
 from vaxpanel.schemas import API_TABLES, SOURCES
@@ -340,6 +340,28 @@ def metric_change_composition(spark: SparkSession, source_dir: str) -> DataFrame
     return movements.metric_change_composition(publish.SharedFinancing(Sources(spark, source_dir)))
 
 
+def metric_country_influence(spark: SparkSession, source_dir: str) -> DataFrame:
+    return movements.metric_country_influence(publish.SharedFinancing(Sources(spark, source_dir)))
+
+
+def missing_cell_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    return movements.missing_cell_reasons(publish.SharedFinancing(Sources(spark, source_dir)))
+
+
+def spend_against_income(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return outlook.spend_against_income(src.financing, src.population, src.health_finance, src.gni_current, src.gni_constant)
+
+
+def spending_after_income_group_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    return outlook.spending_after_income_group_change(Sources(spark, source_dir).financing)
+
+
+def vaccine_budget_outlook(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return outlook.vaccine_budget_outlook(src.financing, panel_of(src))
+
+
 def metric_revision_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     return movements.metric_revision_impact(Sources(spark, source_dir))
 

@@ -10,7 +10,7 @@ and the weights multiply through joins instead of the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaxpanel.functions.labels import recode_columns
@@ -98,6 +98,11 @@ def _share_columns(ratio):
     }
 
 
+def share_pct(tev: str, gev: str) -> Column:
+    """The government's share in percent of one TEV and one GEV value."""
+    return _share_columns(divide(gev, tev, on_infinity="zero"))["share_pct"]
+
+
 def share_facts(financing: DataFrame) -> DataFrame:
     """Distinct TEV and GEV rows with their weight ``_w``."""
     return collapse(facts(financing, ["TEV", "GEV"]), [*DIMS, "year", "vaccine", "expenditure"])
@@ -128,9 +133,8 @@ def government_share_pairs(financing: DataFrame) -> DataFrame:
 
 def weighted_share_pairs(tev: DataFrame, gev: DataFrame) -> DataFrame:
     """Pairs of weighted TEV rows and GEV values with the product of their weights and the share."""
-    ratio = divide("gev", "tev", on_infinity="zero")
     return join_in_cells(tev, gev, ["country_code", "year"]).select(
-        *DIMS, "year", (F.col("_wt") * F.col("_wg")).alias("_w"), _share_columns(ratio)["share_pct"].alias("share_pct"))
+        *DIMS, "year", (F.col("_wt") * F.col("_wg")).alias("_w"), share_pct("tev", "gev").alias("share_pct"))
 
 
 def fin_sus_comparator(financing: DataFrame, years: list[int] = FIN_SUS_YEARS) -> DataFrame:

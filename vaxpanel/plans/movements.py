@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 from types import SimpleNamespace
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ from vaxpanel.plans import macro, publish
 from vaxpanel.plans import financing as fin
 from vaxpanel.plans.revisions import SNAPSHOT_AS_OF, utc_timestamp
 from vaxpanel.schemas import WEO_YEARS
+from vaxpanel.session import cut_lineage
 
 OUTLOOK_YEAR = 2024
 
@@ -33,6 +35,68 @@ def risk_opportunity(financing: DataFrame, protection: DataFrame, panel: DataFra
             .select(*fin.DIMS, "BOP", "LCU"))
 
 
+def metric_country_influence(t) -> DataFrame:
+    """Every region and income-group mean of the chart metrics given again without each of its countries."""
+    def influence(metric: str, rows: DataFrame, measure: str, years: list[int], weight: str | None) -> DataFrame:
+        value, w = F.col(measure), (F.col(weight) if weight else F.lit(1)).cast("long")
+        levels = F.explode(F.array(F.struct(F.lit("region").alias("level"), F.col("region").alias("entity")),
+                                   F.struct(F.lit("gavi").alias("level"), F.col("GAVI").alias("entity")))).alias("l")
+        mean = ["level", "entity", "year"]
+        known = rows.where(is_finite(value) & F.col("year").isin(years) & F.col("country").isNotNull())
+        per_country = (known.select(levels, "country", F.col("year").cast("int"), (value * w).alias("s"), w.alias("n"))
+                       .where("l.entity IS NOT NULL").groupBy("l.level", "l.entity", "year", "country")
+                       .agg(F.sum("s").alias("s"), F.sum("n").alias("n")))
+        total = per_country.groupBy(*mean).agg(F.sum("s").alias("all_s"), F.sum("n").alias("all_n"))
+        s, n, all_s, all_n = map(F.col, ("s", "n", "all_s", "all_n"))
+        return per_country.join(total, mean).select(
+            F.lit(metric).alias("metric"), *mean, "country", n.alias("n_rows"), (n / all_n).alias("weight"), (s / n).alias("country_value"),
+            (all_s / all_n).alias("value"), F.when(all_n > n, (all_s - s) / (all_n - n)).alias("value_without"))
+
+    return reduce(DataFrame.unionByName, (influence(metric, rows, measure, years, weight)
+                                          for metric, (rows, measure, years, weight, _) in publish.metric_inputs(t).items()))
+
+
+def missing_cell_reasons(t) -> DataFrame:
+    """Why each missing country value of the chart metrics is missing: the first table on the way that lacks it.
+
+    ``no_financing``: the country has no financing row that the metric starts from; ``no_source``: no
+    such row meets a row of the metric's other table; ``no_value``: none does with values on both
+    sides; ``excluded``: the values are there, but the metric leaves them out.
+    """
+    indicators = cut_lineage(macro.fiscal_indicators(macro.macro_panel(t.weo_release), t.coverage))
+    by_code, by_name = ["country_code", "year"], ["country", "year"]
+
+    def facts(types: list[str] | None = None) -> DataFrame:
+        return fin.facts(t.financing, types).where("country IS NOT NULL").groupBy("country", *by_code).agg(
+            F.max(F.col("expenditure").isNotNull()).alias("has_value"))
+
+    def source(rows: DataFrame, value: str, keys: list[str]) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.max(F.col(value).isNotNull()).alias("source_value"))
+
+    protection = t.protection.select(F.col("NAME").alias("country"), F.col("YEAR").alias("year"), "BOP")
+    health = t.health_finance.where(F.col("INDCODE").isin(fin.HEALTH_INDICATORS)).select(
+        F.col("COUNTRY").alias("country_code"), F.col("YEAR").alias("year"), "VALUE")
+    usd = source(indicators, "GGX_MinusInterestPayments_ConstantUSD_percapita_rebased", by_code)
+    valued = F.lit(True).alias("has_value")
+    met = {
+        "vaccine_spent": facts(["TEV"]).join(source(fin.surviving_infants(t.population), "infants", by_code), by_code, "left"),
+        "fin_sus": facts(["TEV"]).join(source(fin.facts(t.financing, ["GEV"]), "expenditure", by_code), by_code, "left"),
+        "gghed_gge": facts(fin.HEALTH_SHARE_TYPES).join(source(health, "VALUE", by_code), by_code, "left"),
+        "bop": facts().select(*by_name, valued).distinct().join(source(protection, "BOP", by_name), by_name, "left"),
+        "usd": facts().select("country_code", "country", valued).distinct().join(usd, "country_code"),
+    }
+    found = reduce(DataFrame.unionByName, (
+        rows.groupBy(*by_name).agg(F.max(F.col("source_value").isNotNull()).alias("has_source"),
+                                   F.max(F.col("has_value") & F.coalesce("source_value", F.lit(False))).alias("has_both"))
+        .select(F.lit(metric).alias("metric"), "*") for metric, rows in met.items()))
+    missing = publish.metric_comparators(t, indicators).where("level = 'country' AND value IS NULL").select(
+        "metric", F.col("entity").alias("country"), "year")
+    # Spending in dollars starts from the rows of all years, so a listed country always has some.
+    reason = (F.when(F.col("has_source").isNull() & (F.col("metric") != "usd"), "no_financing")
+              .when(~F.coalesce("has_source", F.lit(False)), "no_source").when(~F.col("has_both"), "no_value").otherwise("excluded"))
+    return missing.join(found, ["metric", *by_name], "left").select("metric", *by_name, reason.alias("reason"))
+
+
 def composition(rows: DataFrame, measure: str, years: list[int], weight: str | None = None) -> DataFrame:
     """Yearly means of regions and income groups, over all countries and over those with rows in both years."""
     value, w = F.col(measure), F.col(weight) if weight else F.lit(1)
