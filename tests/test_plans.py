@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from vaxpanel import jobs
+from vaxpanel.plans import financing as fin
 
 
 def _plan(df) -> str:
@@ -10,10 +11,13 @@ def _plan(df) -> str:
 
 
 def test_fin_sus_pushes_type_filter_and_prunes(spark, sf001):
-    plan = _plan(jobs.fin_sus_comparator(spark, sf001))
-    assert "PushedFilters: [IsNotNull(TYPE), In(TYPE, [GEV,TEV])" in plan or "In(TYPE, [GEV,TEV])" in plan
-    assert "UPDATED_AT" not in plan.split("ReadSchema")[1].split("\n")[0]
-    assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+    # The facts are read once, for the distinct rows that the metric stores and pairs.
+    scan = _plan(fin.share_facts(jobs.Sources(spark, sf001).financing))
+    assert "In(TYPE, [GEV,TEV])" in scan.split("PushedFilters")[1].split("\n")[0]
+    assert "UPDATED_AT" not in scan.split("ReadSchema")[1].split("\n")[0]
+    pairs = _plan(jobs.fin_sus_comparator(spark, sf001))
+    assert "FileScan" not in pairs
+    assert all("PythonUDF" not in plan and "ArrowEvalPython" not in plan for plan in (scan, pairs))
 
 
 def test_metric_plans_stay_on_the_jvm(spark, sf001):
