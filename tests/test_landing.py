@@ -10,8 +10,6 @@ import json
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
 from tests.builders import frame
 from vaxpanel import jobs
 from vaxpanel.plans import landing

@@ -9,7 +9,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests import fake_api
 from vaxpanel.operators.relational import join_on

@@ -8,7 +8,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.builders import fin_row, frame
 from vaxpanel import jobs, session, storage
