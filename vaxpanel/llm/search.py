@@ -3,8 +3,8 @@
 Queries and candidates are cut into blocks of bounded size and every query block
 meets every candidate block in one group, so memory does not grow with either
 side.  Inside a group the candidates are turned into postings, one list of
-(candidate, weight) per vector component.  Term after term, the non-zero query
-weights scatter their weighted postings into dense rows of scores.  Partition
+(candidate, weight) per vector component.  Term after term, the non-zero weights of
+a query scatter their weighted postings into one dense row of scores.  Partition
 selection keeps the k best of each block, and the best of all blocks are merged.
 
 Defined results: an id stands for one item.  If several different vectors carry
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CANDIDATES_PER_BLOCK = 4096
-QUERIES_PER_BLOCK = 1024
+QUERIES_PER_BLOCK = 8192
 
 
 def floor_scaled(vector: Column, scale: int) -> Column:
@@ -46,37 +46,34 @@ def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     return out
 
 
-def _best_of_same_id(scores: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Scores with one column per distinct id; ``ids`` is sorted."""
-    starts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
-    return (scores, ids) if len(starts) == len(ids) else (np.maximum.reduceat(scores, starts, axis=1), ids[starts])
-
-
 def block_top_k(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, candidates: np.ndarray,
                 k: int) -> Iterator[tuple[int, int, int]]:
     """(query id, candidate id, score) of the ``k`` best candidates of each query; ties to smaller ids."""
     order = np.argsort(ids, kind="stable")
     ids, candidates = ids[order], candidates[order]
-    scores = np.zeros((len(queries), len(candidates)), np.int64)
-    for term in range(candidates.shape[1]):
-        holders = np.flatnonzero(candidates[:, term])
-        weights = candidates[holders, term]
-        dense = len(holders) == len(candidates)
-        for q in np.flatnonzero(queries[:, term]):
-            if dense:
-                scores[q] += queries[q, term] * weights
+    postings = []
+    for weights in np.ascontiguousarray(candidates.T):
+        holders = np.flatnonzero(weights)
+        # Where many candidates have the term, adding zeros to the others costs less than looking up places.
+        postings.append((None, weights) if 4 * len(holders) > len(ids) else (holders, weights[holders]))
+    starts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
+    names = ids[starts]
+    for query_id, query in zip(query_ids, queries, strict=True):
+        scores = np.zeros(len(ids), np.int64)
+        for term in np.flatnonzero(query):
+            holders, weights = postings[term]
+            if holders is None:
+                scores += query[term] * weights
             else:
-                scores[q, holders] += queries[q, term] * weights
-    scores, ids = _best_of_same_id(scores, ids)
-    for query_id, row in zip(query_ids, scores, strict=True):
-        others = ids != query_id
-        row, names = (row, ids) if others.all() else (row[others], ids[others])
-        if len(row) > k:
-            least = np.partition(row, len(row) - k)[len(row) - k]
-            kept = np.flatnonzero(row >= least)
-            row, names = row[kept], names[kept]
-        for i in np.lexsort((names, -row))[:k]:
-            yield int(query_id), int(names[i]), int(row[i])
+                scores[holders] += query[term] * weights
+        # An id that several vectors carry has the best score of these.
+        best = scores if len(starts) == len(ids) else np.maximum.reduceat(scores, starts)
+        kept = np.flatnonzero(names != query_id)
+        if len(kept) > k:
+            others = best[kept]
+            kept = kept[others >= np.partition(others, len(kept) - k)[len(kept) - k]]
+        for i in kept[np.lexsort((names[kept], -best[kept]))[:k]]:
+            yield int(query_id), int(names[i]), int(best[i])
 
 
 def _blocks(rows: int, per_block: int) -> int:
