@@ -18,8 +18,10 @@ so a lossless filter comes first:
 3. Every document gets back which of its windows to remove.
 
 Documents are dealt into blocks of bounded size, which exchange packed arrays, and a
-block sends each distinct passage once, however many of its documents hold it.  What
-a task holds for one anchor grows with the number of different surroundings it has.
+block sends each distinct passage once, however many of its documents hold it.  An
+anchor that more than ``CROWDED_BLOCKS`` blocks have may stand in ever new surroundings.
+Its windows are therefore dealt one by one, by all their bytes, so that a task gets each
+of them at most once from a block.
 
 Defined results: null texts count as empty; rows with the same id never remove each
 other's text; rows without an id come after all others; an empty table gives an
@@ -33,13 +35,16 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEPTH = 50
 ANCHOR_BYTES = 24
 #: Text that one block of documents holds on average.
 BLOCK_BYTES = 4_000_000
+#: The windows of an anchor that more blocks have than this don't meet in one task.
+CROWDED_BLOCKS = 1000
 _SPREAD = DEPTH - ANCHOR_BYTES + 1
 _NO_ID = np.iinfo(np.int64).max
 _LOW = np.uint64(0xFFFFFFFF)
@@ -75,6 +80,17 @@ def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return first, np.r_[first[1:], len(named)] - 1, hashes[named[first]]
 
 
+def _dealt_singly(data: bytes, first: np.ndarray, last: np.ndarray, anchor: np.ndarray,
+                  crowded: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same runs of windows, but those of crowded anchors cut into single windows named by all their bytes."""
+    many = np.isin(anchor, crowded)
+    if not many.any():
+        return first, last, anchor
+    single = np.concatenate([np.arange(s, e + 1) for s, e in zip(first[many], last[many], strict=True)])
+    names = np.array([xxhash.xxh3_64_intdigest(data[s:s + DEPTH]) for s in single.tolist()], np.uint64)
+    return np.r_[first[~many], single], np.r_[last[~many], single], np.r_[anchor[~many], names]
+
+
 def repeated_windows(text: bytes, starts: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """Which windows of ``DEPTH`` bytes also belong to a smaller owner, by depth-limited radix sort."""
     words = _eight_bytes(text + bytes(8))
@@ -121,23 +137,25 @@ class _Block:
         own = [np.unique(values) for _, _, values in found] or [np.zeros(0, np.uint64)]
         values, holders = np.unique(np.concatenate(own), return_counts=True)
         self.values = values
-        several = holders > 1
+        several, crowded = holders > 1, np.zeros(len(values), bool)
         elsewhere = {} if received is None else _answers(received, step=1)
         for bucket, part in self.anchors_by_bucket():
             if bucket in elsewhere:
-                several[part] |= np.unpackbits(np.frombuffer(elsewhere[bucket], np.uint8), count=len(part)).astype(bool)
-        wanted = values[several]
+                marks = np.unpackbits(np.frombuffer(elsewhere[bucket], np.uint8), count=2 * len(part)).astype(bool)
+                several[part] |= marks[:len(part)]
+                crowded[part] = marks[len(part):]
+        wanted, crowded = values[several], values[crowded]
         every = np.concatenate([anchor for _, _, anchor in found] or [wanted])
         marks = np.split(np.isin(every, wanted), np.cumsum([len(anchor) for _, _, anchor in found])[:-1])
         #: Distinct passages in order of appearance: text -> (number, anchor, first document).
         self.passages: dict[bytes, tuple[int, int, int]] = {}
         #: Of each document the first windows and the numbers of its passages.
         self.held: list[tuple[np.ndarray, np.ndarray]] = []
-        for doc_id, data, (first, last, anchor), marked in zip(self.ids.tolist(), self.data, found, marks, strict=True):
-            at = np.flatnonzero(marked)
+        for doc_id, data, runs, marked in zip(self.ids.tolist(), self.data, found, marks, strict=True):
+            first, last, anchor = _dealt_singly(data, *(column[marked] for column in runs), crowded)
             numbers = [self.passages.setdefault(data[s:e + DEPTH], (len(self.passages), a, doc_id))[0]
-                       for s, e, a in zip(first[at].tolist(), last[at].tolist(), anchor[at].tolist(), strict=True)]
-            self.held.append((first[at], np.array(numbers, np.int64)))
+                       for s, e, a in zip(first.tolist(), last.tolist(), anchor.tolist(), strict=True)]
+            self.held.append((first, np.array(numbers, np.int64)))
 
     def anchors_by_bucket(self) -> Iterator[tuple[int, np.ndarray]]:
         return _by_bucket((self.values % np.uint64(self.buckets)).astype(np.int64))
@@ -170,13 +188,13 @@ def _send_anchors(docs: pa.Table, buckets: int) -> pa.Table:
                     for bucket, part in block.anchors_by_bucket()])
 
 
-def _find_repeated_anchors(received: pa.Table) -> pa.Table:
-    """For each block one bit for every anchor it sent: whether another block has it too."""
+def _find_repeated_anchors(received: pa.Table, crowded_blocks: int) -> pa.Table:
+    """For each block two rows of bits, one for every anchor it sent: whether another block, and whether very many have it."""
     parts = [np.frombuffer(p.as_py(), np.uint32) for p in received["packed"]]
     _, position, holders = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
-    several = np.split(holders[position] > 1, np.cumsum([len(p) for p in parts])[:-1])
-    return _packed([(block, bucket, 1, np.packbits(kept).tobytes()) for block, bucket, kept in zip(
-        received["block"].to_pylist(), received["bucket"].to_pylist(), several, strict=True) if kept.any()])
+    blocks = np.split(holders[position], np.cumsum([len(p) for p in parts])[:-1])
+    return _packed([(block, bucket, 1, np.packbits(np.r_[n > 1, n > crowded_blocks]).tobytes()) for block, bucket, n in zip(
+        received["block"].to_pylist(), received["bucket"].to_pylist(), blocks, strict=True) if (n > 1).any()])
 
 
 def _send_passages(docs: pa.Table, received: pa.Table, buckets: int) -> pa.Table:
@@ -259,14 +277,12 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = size // BLOCK_BYTES + 1
-
-    def key(column: Column) -> Column:
-        return F.pmod(F.xxhash64(column), F.lit(blocks))
-
-    blocked = texts.select(key(F.col("doc_id")).alias("block"), "doc_id", "text").groupBy("block")
+    blocks, crowded_blocks = size // BLOCK_BYTES + 1, CROWDED_BLOCKS
+    # The text takes part, so that rows without an id are spread out as well.
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))
+    blocked = texts.select(block.alias("block"), "doc_id", "text").groupBy("block")
     repeated = (blocked.applyInArrow(lambda t: _send_anchors(t, blocks), _PACKED)
-                .groupBy("bucket").applyInArrow(_find_repeated_anchors, _PACKED))
+                .groupBy("bucket").applyInArrow(lambda t: _find_repeated_anchors(t, crowded_blocks), _PACKED))
     marked = (blocked.cogroup(repeated.groupBy("block"))
               .applyInArrow(lambda t, r: _send_passages(t, r, blocks), _PACKED)
               .groupBy("bucket").applyInArrow(_sort_passages, _PACKED))
