@@ -399,6 +399,7 @@ def land_tables(pages: DataFrame, out_root: str) -> DataFrame:
         recs = landing.landed_records(pages, api_table, counted)
         if any(known == table for known, _ in done):
             recs = _records_of_changed_years(recs, counted, api_table, [year for _, year in new])
+        storage.merge_loads(spark, f"{out_root}/{table}", "YEAR")
         storage.write_loads(recs.hint("rebalance", "YEAR"), f"{out_root}/{table}", "YEAR")
         done.update(new)
         storage.write_version(spark.createDataFrame([(*key, mark) for key, mark in done.items()], MANIFEST_SCHEMA)
@@ -443,6 +444,8 @@ def extract_tables(spark: SparkSession, out_root: str, fetch: str, run_id: str,
     paged_api.register(spark)
     marks = f"{out_root}/_extracted/{run_id}"
     finished = {path.rsplit("/", 1)[-1] for path in storage.list_paths(spark, f"{marks}/*")}
+    for table, _ in API_TABLES.values():
+        storage.merge_loads(spark, f"{out_root}/{table}", "YEAR")
 
     def extract(table: str, year: int) -> None:
         requests = spark.read.format("paged_api").options(
@@ -458,7 +461,7 @@ def extract_tables(spark: SparkSession, out_root: str, fetch: str, run_id: str,
         job.result()
     return landing.stored_summary({
         api_table: read_landed(spark, out_root, table)
-        if storage.list_paths(spark, f"{out_root}/{table}/load=*/YEAR=*") else spark.createDataFrame([], SOURCES[table])
+        if storage.current_parts(spark, f"{out_root}/{table}", "YEAR") else spark.createDataFrame([], SOURCES[table])
         for api_table, (table, _) in API_TABLES.items()})
 
 
