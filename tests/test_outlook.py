@@ -35,6 +35,17 @@ def test_spending_is_compared_with_countries_of_like_income(spark):
     assert math.prod(got[c, 2020].ratio for c in "ABCD") == pytest.approx(1)
 
 
+def test_money_and_infants_share_a_change_of_spending_per_infant(spark):
+    rows = [fin_row("A", 2019, "TEV", 100.0), fin_row("A", 2021, "TEV", 300.0), fin_row("A", 2022, "TEV", 300.0),
+            fin_row("A", 2020, "TEV", None), fin_row("A", 2021, "GEV", 7.0), fin_row("B", 2021, "TEV", 5.0), fin_row("B", 2022, "TEV", 5.0)]
+    people = infants(spark, [("A", 2019, 10.0), ("A", 2020, 10.0), ("A", 2021, 10.0), ("A", 2022, 15.0), ("A", 2022, 25.0),
+                             ("B", 2021, 0.0), ("B", 2022, 5.0)])
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in outlook.spend_per_infant_drivers(financing(spark, rows), people).collect()}
+    assert set(got) == {("A", 2021, 2019), ("A", 2022, 2021)}
+    assert got["A", 2021, 2019] == pytest.approx((30, 20, 20, 0))
+    assert got["A", 2022, 2021] == pytest.approx((15, -15, 0, -15))
+
+
 def test_shares_around_a_change_of_income_group(spark):
     low, middle = "Gavi low income", "non-Gavi middle income"
 

@@ -353,6 +353,11 @@ def spend_against_income(spark: SparkSession, source_dir: str) -> DataFrame:
     return outlook.spend_against_income(src.financing, src.population, src.health_finance, src.gni_current, src.gni_constant)
 
 
+def spend_per_infant_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return outlook.spend_per_infant_drivers(src.financing, src.population)
+
+
 def spending_after_income_group_change(spark: SparkSession, source_dir: str) -> DataFrame:
     return outlook.spending_after_income_group_change(Sources(spark, source_dir).financing)
 

@@ -41,6 +41,33 @@ def spend_against_income(financing: DataFrame, population: DataFrame, health_fin
         "country_code", "country", "year", "TEV", "income", "expected", (F.col("TEV") / F.col("expected")).alias("ratio"), "elasticity")
 
 
+def spend_per_infant_drivers(financing: DataFrame, population: DataFrame) -> DataFrame:
+    """How far vaccine spending per infant moved because of the money, and how far because of the number of infants.
+
+    Compares each country's latest TEV value with that of the year before it that has both figures.
+    Each part is taken at the mean of the other figure's two values, so both add up to ``change``.
+    Several infant figures of one country-year count with their mean; figures that are null,
+    infinite or, for infants, not above 0 are left out.
+    """
+    spent = latest_revision(financing.where(F.col("TYPE") == "TEV"), count_as=None).select(
+        F.col("COUNTRY").alias("country_code"), F.col("YEAR").alias("year"), F.col("VALUE_TRANSFORMED").alias("spending"))
+    born = (fin.surviving_infants(population).where(is_finite("infants") & (F.col("infants") > 0))
+            .groupBy("country_code", "year").agg(F.avg("infants").alias("infants")))
+    in_order = Window.partitionBy("country_code").orderBy("year")
+    before = {f"previous_{c}": F.lag(c).over(in_order) for c in ("year", "spending", "share")}
+    steps = (spent.where(is_finite("spending")).join(born, ["country_code", "year"])
+             .withColumn("share", 1.0 / F.col("infants")).withColumns(before).where("previous_year IS NOT NULL"))
+
+    def moved(what: str, at: str):
+        return (F.col(what) - F.col(f"previous_{what}")) * (F.col(at) + F.col(f"previous_{at}")) / 2.0
+
+    return steps.select(
+        "country_code", F.col("year").cast("int"), F.col("previous_year").cast("int"),
+        (F.col("spending") * F.col("share")).alias("per_infant"),
+        (F.col("spending") * F.col("share") - F.col("previous_spending") * F.col("previous_share")).alias("change"),
+        moved("spending", "share").alias("from_spending"), moved("share", "spending").alias("from_infants"))
+
+
 def _latest_spending(financing: DataFrame) -> DataFrame:
     """Per code and year the latest TEV and GEV values, with name, region and income group of the TEV row."""
     latest = latest_revision(financing.where(F.col("TYPE").isin("TEV", "GEV")))

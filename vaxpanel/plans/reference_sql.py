@@ -370,6 +370,19 @@ p AS (SELECT *, LAG(year) OVER w AS previous_year, LAG(value) OVER w AS pv FROM
 SELECT country_code, year, value, previous_year, value - pv AS change,
   CASE WHEN pv <> 0 THEN 100 * (value - pv) / pv END AS pct_change FROM p"""
 
+SPEND_PER_INFANT_DRIVERS_SQL = f"""
+WITH v AS (SELECT t.COUNTRY AS country_code, t.YEAR AS year, t.VALUE_TRANSFORMED AS s, i.n
+           FROM ({latest_sql("TYPE = 'TEV'")}) t
+           JOIN (SELECT country_code, year, AVG(infants) AS n FROM ({INFANTS})
+                 WHERE isfinite(infants) AND infants > 0 GROUP BY country_code, year) i
+             ON i.country_code = t.COUNTRY AND i.year = t.YEAR
+           WHERE isfinite(t.VALUE_TRANSFORMED)),
+p AS (SELECT *, LAG(year) OVER w AS py, LAG(s) OVER w AS ps, LAG(n) OVER w AS pn FROM v
+      WINDOW w AS (PARTITION BY country_code ORDER BY year))
+SELECT country_code, year::INTEGER AS year, py::INTEGER AS previous_year, s / n AS per_infant, s / n - ps / pn AS change,
+  (s - ps) * (1 / n + 1 / pn) / 2 AS from_spending, (1 / n - 1 / pn) * (s + ps) / 2 AS from_infants
+FROM p WHERE py IS NOT NULL"""
+
 FIN_SUS_RATIO_OF_SUMS_SQL = f"""
 WITH l AS ({latest_sql("TYPE IN ('TEV', 'GEV') AND YEAR BETWEEN 2018 AND 2023")}),
 p AS (SELECT t.YEAR AS year, {lab('t.WHOREGIONC')} AS region, {lab('t.GAVI_INCOME_STATUS')} AS GAVI,
@@ -792,6 +805,7 @@ SQL = {
     "income_group_history": INCOME_GROUP_HISTORY_SQL,
     "revision_heavy_hitters": REVISION_HEAVY_HITTERS_SQL,
     "year_over_year_spend_change": YEAR_OVER_YEAR_SPEND_CHANGE_SQL,
+    "spend_per_infant_drivers": SPEND_PER_INFANT_DRIVERS_SQL,
     "fin_sus_ratio_of_sums": FIN_SUS_RATIO_OF_SUMS_SQL,
     "fin_sus_comparator": FIN_SUS_COMPARATOR_SQL,
     "government_share_detail": GOVERNMENT_SHARE_DETAIL_SQL,
