@@ -55,9 +55,9 @@ def test_top_k_equals_brute_force_with_ties_and_odd_vectors(spark, monkeypatch):
     assert search.top_k(vectors.limit(0), vectors).count() == 0
 
 
-@pytest.mark.parametrize("crowded_blocks", [1000, 2])
-def test_repeated_passages_equal_brute_force(docs, texts, monkeypatch, crowded_blocks):
-    monkeypatch.setattr(substring_dedup, "CROWDED_BLOCKS", crowded_blocks)
+@pytest.mark.parametrize("crowded", [10_000, 2])
+def test_repeated_passages_equal_brute_force(docs, texts, monkeypatch, crowded):
+    monkeypatch.setattr(substring_dedup, "CROWDED", crowded)
     monkeypatch.setattr(substring_dedup, "BLOCK_BYTES", 4000)
     data = {i: (t or "").encode() for i, t in texts.items()}
     first: dict[bytes, int] = {}

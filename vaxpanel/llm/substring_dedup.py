@@ -19,9 +19,9 @@ so a lossless filter comes first:
 
 Documents are dealt into blocks of bounded size, which exchange packed arrays, and a
 block sends each distinct passage once, however many of its documents hold it.  An
-anchor that more than ``CROWDED_BLOCKS`` blocks have may stand in ever new surroundings.
-Its windows are therefore dealt one by one, by all their bytes, so that a task gets each
-of them at most once from a block.
+anchor that very many documents hold may stand in ever new surroundings.  Its windows are
+therefore dealt one by one, by all their bytes, so that a task gets each of them at most
+once from a block.
 
 Defined results: null texts count as empty; rows with the same id never remove each
 other's text; rows without an id come after all others; an empty table gives an
@@ -43,8 +43,10 @@ DEPTH = 50
 ANCHOR_BYTES = 24
 #: Text that one block of documents holds on average.
 BLOCK_BYTES = 4_000_000
-#: The windows of an anchor that more blocks have than this don't meet in one task.
-CROWDED_BLOCKS = 1000
+#: A block counts once for an anchor it has, and once more for every so many documents that hold it.
+DOCUMENTS_COUNTED = 50
+#: The windows of an anchor that counts more often than this don't meet in one task.
+CROWDED = 10_000
 _SPREAD = DEPTH - ANCHOR_BYTES + 1
 _NO_ID = np.iinfo(np.int64).max
 _LOW = np.uint64(0xFFFFFFFF)
@@ -136,14 +138,14 @@ class _Block:
         found = [anchors(data) for data in self.data]
         own = [np.unique(values) for _, _, values in found] or [np.zeros(0, np.uint64)]
         values, holders = np.unique(np.concatenate(own), return_counts=True)
-        self.values = values
+        self.values, self.holders = values, holders
         several, crowded = holders > 1, np.zeros(len(values), bool)
         elsewhere = {} if received is None else _answers(received, step=1)
         for bucket, part in self.anchors_by_bucket():
             if bucket in elsewhere:
                 marks = np.unpackbits(np.frombuffer(elsewhere[bucket], np.uint8), count=2 * len(part)).astype(bool)
-                several[part] |= marks[:len(part)]
-                crowded[part] = marks[len(part):]
+                several[part] |= marks[::2]
+                crowded[part] = marks[1::2]
         wanted, crowded = values[several], values[crowded]
         every = np.concatenate([anchor for _, _, anchor in found] or [wanted])
         marks = np.split(np.isin(every, wanted), np.cumsum([len(anchor) for _, _, anchor in found])[:-1])
@@ -177,23 +179,24 @@ def _answers(received: pa.Table, step: int) -> dict[int, bytes]:
 
 
 def _send_anchors(docs: pa.Table, buckets: int) -> pa.Table:
-    """The distinct anchors of a block, one row for each bucket.
+    """The distinct anchors of a block, one row for each bucket, followed by those that count more than once.
 
     The upper half of each hash is enough: where two anchors of a bucket share it, a few
     passages more are compared.
     """
     block = _Block(docs, buckets)
     halves = (block.values >> np.uint64(32)).astype(np.uint32)
-    return _packed([(docs["block"][0].as_py(), bucket, 0, halves[part].tobytes())
+    more = block.holders // DOCUMENTS_COUNTED
+    return _packed([(docs["block"][0].as_py(), bucket, 0, np.r_[halves[part], np.repeat(halves[part], more[part])].tobytes())
                     for bucket, part in block.anchors_by_bucket()])
 
 
-def _find_repeated_anchors(received: pa.Table, crowded_blocks: int) -> pa.Table:
-    """For each block two rows of bits, one for every anchor it sent: whether another block, and whether very many have it."""
+def _find_repeated_anchors(received: pa.Table, crowded: int) -> pa.Table:
+    """For each block two bits for every anchor it sent: whether it came again, and whether it did so very often."""
     parts = [np.frombuffer(p.as_py(), np.uint32) for p in received["packed"]]
     _, position, holders = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
     blocks = np.split(holders[position], np.cumsum([len(p) for p in parts])[:-1])
-    return _packed([(block, bucket, 1, np.packbits(np.r_[n > 1, n > crowded_blocks]).tobytes()) for block, bucket, n in zip(
+    return _packed([(block, bucket, 1, np.packbits(np.stack([n > 1, n > crowded], axis=1)).tobytes()) for block, bucket, n in zip(
         received["block"].to_pylist(), received["bucket"].to_pylist(), blocks, strict=True) if (n > 1).any()])
 
 
@@ -277,12 +280,12 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks, crowded_blocks = size // BLOCK_BYTES + 1, CROWDED_BLOCKS
+    blocks, crowded = size // BLOCK_BYTES + 1, CROWDED
     # The text takes part, so that rows without an id are spread out as well.
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))
     blocked = texts.select(block.alias("block"), "doc_id", "text").groupBy("block")
     repeated = (blocked.applyInArrow(lambda t: _send_anchors(t, blocks), _PACKED)
-                .groupBy("bucket").applyInArrow(lambda t: _find_repeated_anchors(t, crowded_blocks), _PACKED))
+                .groupBy("bucket").applyInArrow(lambda t: _find_repeated_anchors(t, crowded), _PACKED))
     marked = (blocked.cogroup(repeated.groupBy("block"))
               .applyInArrow(lambda t, r: _send_passages(t, r, blocks), _PACKED)
               .groupBy("bucket").applyInArrow(_sort_passages, _PACKED))
