@@ -43,6 +43,26 @@ def test_government_share_of_a_hot_country_equals_brute_force(spark):
     assert {tuple(r) for r in weighted} == {("HOT", 600 * 450), ("B", 1)}
 
 
+def test_pairs_of_a_hot_country_are_added_up(spark):
+    inf = float("inf")
+    tev = [float(i % 397 + 1) for i in range(500)] + [None, 0.0, 0.0, inf, -3.0]
+    gev = [i * 0.37 for i in range(400)] + [1.11, None, inf, -2.0]
+    table = financing(spark, [fin_row("HOT", 2020, "TEV", v) for v in tev] + [fin_row("HOT", 2020, "GEV", v) for v in gev])
+
+    def share(t, g):
+        if t is None or g is None or (t == 0 and g == 0) or (abs(t) == inf and abs(g) == inf):
+            return None
+        return 0 if t == 0 or abs(g) == inf else round(g / t * 1e4)
+
+    pairs = [share(t, g) for t in tev for g in gev]
+    known = [p for p in pairs if p is not None]
+    rows = fin.government_share_pairs(table).collect()
+    assert len(rows) <= 3 * len(set(tev))  # and not one for each of the 160,000 pairs
+    assert sum(r["_w"] for r in rows) == len(pairs)
+    assert sum(r["_w"] for r in rows if r.share_pct is not None) == len(known)
+    assert sum(r["_w"] * round(r.share_pct * 100) for r in rows if r.share_pct is not None) == sum(known)
+
+
 def test_missing_groups_are_ranked_as_one_group(spark):
     rows = spark.createDataFrame([(None, 1.0), (None, 3.0), ("g", 2.0)], "g string, v double")
     assert {tuple(r) for r in rank_within(rows, ["g"], "v").select("g", "v", "rank").collect()} == {
