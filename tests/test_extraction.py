@@ -9,6 +9,7 @@ import pytest
 from tests import fake_api
 from vaxpanel import jobs
 from vaxpanel.sources.landed import read_landed
+from vaxpanel.sources.paged_api import PagedApiReader, TableYear
 
 
 def _requests(root):
@@ -45,3 +46,12 @@ def test_a_stopped_extraction_goes_on_with_unfinished_years(spark, tmp_path):
     assert len(_requests(source)) == before
     extract("second")
     assert {line.split()[1] for line in _requests(source)[before:]} == {"2020", "2021", "2022"}
+
+
+def test_each_page_is_passed_on_before_the_next_is_fetched(tmp_path):
+    fake_api.write_table(str(tmp_path), "REF_POPULATIONS", 2020, 25)
+    reader = PagedApiReader({"tables": "REF_POPULATIONS", "years": "2020", "page_size": "10",
+                             "fetch": "tests.fake_api:fetch", "fetch.root": str(tmp_path)})
+    batches = list(reader.read(TableYear("REF_POPULATIONS", 2020)))
+    assert [b.num_rows for b in batches] == [1, 1, 1, 1]
+    assert [b.to_pylist()[0]["skip"] for b in batches] == [0, 10, 20, 25]

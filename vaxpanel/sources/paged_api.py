@@ -4,6 +4,8 @@ Each (table, year) is one input partition.  The partition's reader asks for
 ``page_size`` records at offset ``skip`` (0, page_size, ...) until a page comes
 back empty, and yields one row per request, in the same layout as the recorded
 ``api_pages`` table, so landing works the same on live or recorded responses.
+Each row is a batch of its own: a page may take megabytes, and thousands of them
+would otherwise be gathered before the first one is passed on.
 The offset advances by the number of records received, not by the page size
 requested, so a server returning short pages loses nothing.  A failed request is
 repeated up to ``attempts`` times, after pauses that double from ``pause`` seconds on;
@@ -23,11 +25,16 @@ import importlib
 import json
 import time
 
+import pyarrow as pa
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from vaxpanel.schemas import API_PAGES
 
 DEFAULT_PAGE_SIZE = 10_000
+#: One request as a row of ``api_pages``.
+_REQUEST = pa.schema([("request_id", pa.int64()), ("run_id", pa.string()), ("table_name", pa.string()),
+                      ("year", pa.int32()), ("skip", pa.int64()), ("fetched_at", pa.timestamp("us", "UTC")),
+                      ("status", pa.int32()), ("body", pa.string())])
 
 
 class TableYear(InputPartition):
@@ -63,8 +70,9 @@ class PagedApiReader(DataSourceReader):
         base = int.from_bytes(digest.digest(), "big") << 16
         while True:
             status, body = fetch(partition.table, partition.year, skip, self.page_size, **self.fetch_args)
-            yield (base + request, self.run_id, partition.table, partition.year, skip,
+            row = (base + request, self.run_id, partition.table, partition.year, skip,
                    dt.datetime.now(dt.timezone.utc), status, body)
+            yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, _REQUEST, strict=True)], schema=_REQUEST)
             request += 1
             if status != 200 or body is None:
                 failures += 1
