@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from types import SimpleNamespace
 
 from tests.builders import fin_row, financing, frame, infants, panel_rows, weo
-from vaxpanel.plans import macro, movements
+from vaxpanel.plans import macro, movements, publish
 
 AS_OF = dt.datetime(2022, 1, 1)
 
@@ -51,3 +52,8 @@ def test_outlook_keeps_countries_without_a_value(spark):
     got = {r.country_code: (r.BOP, r.LCU) for r in movements.risk_opportunity(fin, cover, panel).collect()}
     # CCC has a single row in its year, which the breadth metric leaves out.
     assert got == {"AAA": (75.0, None), "BBB": (None, 105.0)}
+
+
+def test_only_the_wanted_metrics_are_built(spark):
+    tables = SimpleNamespace(financing=frame(spark, "financing", []), protection=frame(spark, "protection", []))
+    assert list(publish.metric_inputs(tables, metrics=["bop"])) == ["bop"]  # reads none of the other tables
