@@ -26,11 +26,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A few words give no language a high probability, so a low one alone drops nothing.
     If no document is labelled, every text with letters stays.
     """
-    name, score = unused("language", docs.columns), unused("score", docs.columns)
-    found = language.identify(docs, language.train(docs), language_column=name, score_column=score)
-    sure = F.col(score) >= SURE_LANGUAGE_SCORE
-    fits = language.letters_fit(F.when(~sure, F.col("text")), language.count_letters(docs))
-    return found.where(sure | fits).select(*docs.columns)
+    name, score, known = (unused(column, docs.columns) for column in ("language", "score", "known"))
+    found = language.identify(docs, language.train(docs), language_column=name, score_column=score,
+                              letters=language.count_letters(docs), sure_score=SURE_LANGUAGE_SCORE, known_column=known)
+    return found.where(F.col(known)).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

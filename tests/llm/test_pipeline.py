@@ -41,6 +41,22 @@ def test_all_texts_with_letters_stay_if_none_is_labelled(spark):
     assert [i for i, _ in _kept(corpus_pipeline.keep_known_languages, spark, rows)] == [1, 2]
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_texts_pass_through_one_python_step_for_their_language(spark):
+    docs = spark.createDataFrame([(1, "some words", "xx", "s", 10)], DOCUMENT)
+    plan = _plan(corpus_pipeline.keep_known_languages(spark, docs, ""))
+    assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan
+
+
+def test_mixing_does_not_shuffle_the_texts(spark):
+    docs = spark.createDataFrame([(i, "some words", "xx", "ab"[i % 2], 10) for i in range(9)], DOCUMENT)
+    plan = _plan(corpus_pipeline.mix_sources(spark, docs, ""))
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_all_stages_lead_from_documents_to_sequences(spark, tmp_path):
     """Columns whose names the stages might use themselves keep their values up to the last stage."""
     rng = random.Random(3)

@@ -21,9 +21,8 @@ from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -198,18 +197,29 @@ def train(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "te
 
 
 def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text", language_column: str = "lang_pred",
-             score_column: str = "score") -> DataFrame:
-    """``docs`` with the likeliest language of each text and its probability in two columns that it must not have yet."""
-    schema = T.StructType([*docs.schema, T.StructField(language_column, T.StringType()),
-                           T.StructField(score_column, T.DoubleType())])
+             score_column: str = "score", *, letters: LetterCounts | None = None, sure_score: float = 0.5,
+             known_column: str = "known") -> DataFrame:
+    """``docs`` with the likeliest language of each text and its probability in two columns that it must not have yet.
+
+    With ``letters``, a third column tells whether the text is in a labelled language: one of at
+    least ``sure_score``, or one that its letters belong to.
+    """
+    added = [T.StructField(language_column, T.StringType()), T.StructField(score_column, T.DoubleType())]
+    if letters is not None:
+        added.append(T.StructField(known_column, T.BooleanType()))
+    schema = T.StructType([*docs.schema, *added])
     at = docs.columns.index(text_column)
 
     def identified(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [model.predict(text.as_py()) for text in batch.column(at)]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array([f[0] for f in found], pa.string()),
-                 pa.array([f[1] for f in found], pa.float64())], names=schema.names)
+            texts = batch.column(at)
+            found = [model.predict(text.as_py()) for text in texts]
+            columns = [*batch.columns, pa.array([f[0] for f in found], pa.string()),
+                       pa.array([f[1] for f in found], pa.float64())]
+            if letters is not None:
+                columns.append(pa.array([score >= sure_score or letters.fit(text.as_py())
+                                         for text, (_, score) in zip(texts, found, strict=True)], pa.bool_()))
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return docs.mapInArrow(identified, schema)
 
@@ -263,12 +273,3 @@ def count_letters(labelled: DataFrame, text_column: str = "text", lang_column: s
     # Each letter counts once more than it was seen, so a language with few texts rules out little.
     there_are = int(_letters().sum())
     return LetterCounts(letters, np.log((counts + 1) * there_are / (counts.sum(axis=0) + there_are)))
-
-
-def letters_fit(text: Column, counts: LetterCounts) -> Column:
-    """Whether the letters of a text belong to a labelled language; false without letters."""
-    @F.pandas_udf(T.BooleanType())
-    def fit(texts: pd.Series) -> pd.Series:
-        return texts.map(counts.fit).astype(bool)
-
-    return fit(text)

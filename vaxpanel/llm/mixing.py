@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaxpanel.llm.names import unused
-from vaxpanel.session import cut_lineage
+from vaxpanel.session import cut_lineage, new_run_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 SEEDS = 32
@@ -105,7 +105,10 @@ def document_sizes(docs: DataFrame) -> DataFrame:
 
 def mix(docs: DataFrame, weight_cycle: Sequence[float] = (1, 2, 3), max_repeats: float = 3) -> DataFrame:
     """The mixed corpus: each row of ``docs`` as often as the mix takes it, with the columns of ``docs``."""
-    plan = cut_lineage(mixing_plan(document_sizes(docs), weight_cycle, max_repeats))
+    # Spark knows the size of a stored file, so a short plan is sent to the texts and they aren't shuffled by source.
+    path = new_run_dir(docs.sparkSession, "mixing_plan")
+    mixing_plan(document_sizes(docs), weight_cycle, max_repeats).write.parquet(path)
+    plan = docs.sparkSession.read.parquet(path)
     of, rate, seed, copy = (unused(name, docs.columns) for name in ("of", "rate", "seed", "copy"))
     chosen = plan.select(F.col("source").alias(of), F.col("rate").alias(rate), F.col("seed").alias(seed))
     copies = _copies(F.col(rate), docs["doc_id"], F.col(seed)).cast("int")
