@@ -73,3 +73,11 @@ def test_missing_keys_match_only_when_asked(spark):
     rows = spark.createDataFrame([(None, 1), ("k", 2)], "k string, v int")
     other = rows.withColumnRenamed("v", "w")
     assert join_on(rows, other, ["k"]).count() == 1 and join_on(rows, other, ["k"], null_safe=True).count() == 2
+
+
+def test_a_pair_is_divided_in_one_place(spark, capsys):
+    """Code generated from a division that is written out again and again is too large to be compiled."""
+    rows = [fin_row("B", 2020, "TEV", 8.0), fin_row("B", 2020, "GEV", 2.0)]
+    fin.government_share_detail(financing(spark, rows)).explain("extended")
+    optimized = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert 1 <= optimized.count("gev#") <= 20

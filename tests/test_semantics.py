@@ -193,3 +193,15 @@ def test_comparator_window(spark):
     series = {(r.level, r.entity): r.series for r in comparator_series(df, "v", list(range(2018, 2024))).collect()}
     assert series[("region", "R")] == {} and series[("gavi", "G")] == {}
     assert series[("country", "X")] == {str(y): None for y in range(2018, 2024)}
+
+
+def test_division_of_odd_values(spark):
+    inf = float("inf")
+    pairs = [(1.0, 0.0), (-1.0, 0.0), (0.0, 0.0), (None, 0.0), (1.0, None), (inf, 2.0), (-inf, 2.0), (inf, inf), (3.0, 2.0), (1e308, 1e-10)]
+    rows = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "i int, a double, b double")
+    want = {"keep": [inf, -inf, None, None, None, inf, -inf, None, 1.5, inf],
+            "null": [None, None, None, None, None, None, None, None, 1.5, None],
+            "zero": [0.0, 0.0, None, None, None, 0.0, 0.0, None, 1.5, 0.0]}
+    for policy, values in want.items():
+        got = rows.select("i", divide("a", "b", policy).alias("q")).orderBy("i").collect()
+        assert [r.q for r in got] == values
