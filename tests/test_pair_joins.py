@@ -81,3 +81,11 @@ def test_a_pair_is_divided_in_one_place(spark, capsys):
     fin.government_share_detail(financing(spark, rows)).explain("extended")
     optimized = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
     assert 1 <= optimized.count("gev#") <= 20
+
+
+def test_years_outside_the_window_are_not_paired_value_by_value(spark):
+    table = financing(spark, [fin_row("HOT", y, t, float(i + 1)) for y in (2016, 2020) for t in ("TEV", "GEV") for i in range(30)])
+    rows = fin.government_share_pairs(table, [2020]).groupBy("year").agg(
+        F.count("*").alias("n"), F.sum("_w").alias("w"), F.count("share_pct").alias("known")).collect()
+    assert {tuple(r) for r in rows} == {(2016, 1, 900, 0), (2020, 900, 900, 900)}
+    assert {r.entity for r in fin.fin_sus_comparator(table, [2018]).collect()} == {"Name HOT"}
