@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
+from tests.builders import fin_row, financing
 from vaxpanel import jobs
 from vaxpanel.plans import financing as fin
+from vaxpanel.plans import publish
 
 
 def _plan(df) -> str:
@@ -41,3 +45,16 @@ def test_latest_revision_is_an_aggregate(spark, sf001):
     from vaxpanel.plans import revisions
     plan = _plan(revisions.financing_latest_revision(jobs.Sources(spark, sf001).financing))
     assert "Window" not in plan and "Aggregate" in plan
+
+
+def test_metrics_read_only_their_columns_of_the_shared_facts(spark):
+    rows = [fin_row("A", 2020, "TEV", 8.0), fin_row("A", 2020, "TEV", 8.0), fin_row("A", 2020, "GEV", None)]
+    shared = publish.SharedFinancing(SimpleNamespace(financing=financing(spark, rows))).financing
+    assert {(r.TYPE, r.VALUE_TRANSFORMED, r[fin.ROW_WEIGHT]) for r in shared.collect()} == {("TEV", 8.0, 2), ("GEV", None, 1)}
+    assert "ReadSchema: struct<COUNTRY:string>" in _plan(shared.select("COUNTRY"))
+
+
+def test_distinct_spending_rows_are_not_grouped_again(spark):
+    rows = spark.createDataFrame([], "country_code string, country string, region string, GAVI string, year int, "
+                                     "vaccine string, expenditure double, _w long")
+    assert "Exchange" not in _plan(fin.share_sides(rows)[0])

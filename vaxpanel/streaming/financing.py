@@ -91,7 +91,8 @@ def fin_sus_stream(rows: DataFrame, root: str, checkpoint: str) -> None:
         if not touched:
             return  # nothing that the share is made of: the published result stays
         stored = sinks.read_log(spark, facts_path, new.schema, before=batch_id).drop("batch_id")
-        old = stored.where(F.col("year_group").isin(touched))
+        old = stored.where(F.col("year_group").isin(touched)).groupBy(
+            *[c for c in new.columns if c != "_w"]).agg(F.sum("_w").alias("_w"))
         new_tev, new_gev = fin.share_sides(new)
         old_tev, _ = fin.share_sides(old)
         _, all_gev = fin.share_sides(old.unionByName(new))
